@@ -51,7 +51,7 @@ def _utc_text(ms: Column, fmt: str) -> Column:
     ntz = F.make_timestamp_ntz(
         F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)
     )
-    return F.date_format(F.timestampadd("MILLISECOND", ms, ntz), fmt)
+    return F.date_format(F.timestamp_add("MILLISECOND", ms, ntz), fmt)
 
 
 def short_millis_text(ms: Column) -> Column:

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from framewatch.session import ship_package
 from framewatch.sources.archive import read_archive
 from framewatch.sources.messages import read_messages
 
@@ -15,10 +16,12 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ship_package(spark)
     return read_messages(spark, table_path(tables_dir, "frame_messages"))
 
 
 def archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ship_package(spark)
     return read_archive(spark, table_path(tables_dir, "frame_archive"))
 
 
@@ -27,4 +30,5 @@ def configs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recordings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.parquet(table_path(tables_dir, "recordings"))

@@ -64,3 +64,32 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED_FLAG = "spark.framewatch.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on every executor of the session.
+
+    Python UDFs refer to the package's functions by module name, so the
+    workers need the package on their path. The package is zipped once per
+    session and handed to ``SparkContext.addPyFile``.
+    """
+    sc = spark.sparkContext
+    if sc.getLocalProperty(_SHIPPED_FLAG) == "1" or spark.conf.get(_SHIPPED_FLAG, "0") == "1":
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="framewatch-pkg-")
+    archive = os.path.join(out_dir, "framewatch.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, dirs, files in os.walk(pkg_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    spark.conf.set(_SHIPPED_FLAG, "1")
