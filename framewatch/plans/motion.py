@@ -249,3 +249,71 @@ def camera_state(spark: SparkSession, tables_dir: str) -> DataFrame:
         return pd.Series([P.checksum(np.frombuffer(x, np.uint8)) for x in b])
 
     return last.select("camera_id", "s.ts_ms", "s.seq", "s.rows", "s.cols", chk("s.blurred").alias("blurred_checksum"))
+
+
+def named_snapshots(det: DataFrame) -> DataFrame:
+    """Motion frames with their snapshot file name and whether they win it.
+
+    Several motion frames can share a name (same camera, same millisecond);
+    the one with the highest (seq, partition) is written. The winner is found
+    with an aggregate per name, which combines map-side.
+    """
+    from framewatch.functions import columns as C
+
+    mot = motion_only(det).withColumn("file_name", C.snapshot_name(F.col("camera_id"), F.col("ts_ms")))
+    win = mot.groupBy("file_name").agg(
+        F.max(F.struct("seq", "partition", "topic")).alias("_w"), F.count("*").alias("n_frames")
+    )
+    j = mot.join(win, "file_name")
+    is_written = (F.col("_w.seq") == F.col("seq")) & (F.col("_w.partition") == F.col("partition")) & (
+        F.col("_w.topic") == F.col("topic")
+    )
+    return j.withColumn("is_written", is_written).drop("_w")
+
+
+def snapshot_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot file name of every motion frame, flagging the frame that is written."""
+    s = named_snapshots(detections(spark, tables_dir))
+    return s.select("camera_id", "ts_ms", "seq", "partition", "file_name", "is_written")
+
+
+def snapshot_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot names that more than one motion frame would write, and the kept frame."""
+    s = named_snapshots(detections(spark, tables_dir))
+    return s.where((F.col("n_frames") > 1) & F.col("is_written")).select(
+        "file_name", "n_frames", F.col("partition").alias("kept_partition"), F.col("seq").alias("kept_seq")
+    )
+
+
+def motion_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive motion frames per camera.
+
+    An episode starts at a motion frame whose predecessor is not a motion
+    frame; every motion frame belongs to the latest start at or before it,
+    found with a forward fill over the camera's order.
+    """
+    from framewatch.operators import scan as S
+
+    det = detections(spark, tables_dir)
+    motion = F.col("n_boxes") > 0
+    flags = det.select("camera_id", "ts_ms", *MESSAGE_IDS, "prev_topic", "prev_partition", "prev_seq", "n_boxes").withColumn(
+        "is_motion", motion
+    )
+    prev_motion = flags.where("is_motion").select(
+        F.col("topic").alias("prev_topic"), F.col("partition").alias("prev_partition"), F.col("seq").alias("prev_seq"),
+        F.lit(True).alias("prev_is_motion"),
+    )
+    mot = flags.where("is_motion").join(prev_motion, ["prev_topic", "prev_partition", "prev_seq"], "left")
+    start = F.when(F.col("prev_is_motion").isNull(), F.struct("ts_ms", "partition", "seq"))
+    filled = S.forward_fill(mot, "camera_id", list(MESSAGE_ORDER), start, "episode")
+    return filled.groupBy("camera_id", "episode").agg(
+        F.max("ts_ms").alias("end_ts_ms"), F.count("*").alias("n_frames"), F.max("n_boxes").cast("int").alias("max_boxes")
+    ).select(
+        "camera_id",
+        F.col("episode.partition").alias("start_partition"),
+        F.col("episode.seq").alias("start_seq"),
+        F.col("episode.ts_ms").alias("start_ts_ms"),
+        "end_ts_ms",
+        "n_frames",
+        "max_boxes",
+    )
