@@ -143,6 +143,15 @@ def frame_pairs(
         *[F.when(same, F.col(f"prev_{c}")).alias(f"prev_{c}") for c in prev_cols],
         "is_last",
     )
+    return attach_images(keyed, frames, ids, image)
+
+
+def attach_images(keyed: DataFrame, frames: DataFrame, ids: Sequence[str], image: str = "blurred") -> DataFrame:
+    """Join a frame's image and its predecessor's (``prev_<id>``) to ``keyed``.
+
+    Both joins are on unique frame ids; ``frames`` is hash-partitioned by
+    the id already, so only ``keyed`` moves.
+    """
     cur = keyed.join(frames.select(*ids, F.col(image).alias("image")), list(ids))
     prev_img = frames.select(
         *[F.col(c).alias(f"prev_{c}") for c in ids], F.col(image).alias("prev_image")

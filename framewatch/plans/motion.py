@@ -317,3 +317,40 @@ def motion_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "n_frames",
         "max_boxes",
     )
+
+
+def late_drop_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detector that skips frames not newer than the camera's stored frame.
+
+    Messages are taken in arrival order (broker time, partition, offset) as
+    if each were its own micro-batch. The stored frame when a message
+    arrives is the greatest (ts, seq, partition) among the camera's earlier
+    arrivals (a skipped frame never exceeds it), found with a prefix maximum
+    over arrival order. Kept frames are compared with the stored frame.
+    """
+    from framewatch.functions import columns as C
+    from framewatch.operators import scan as S
+    from framewatch.sources.messages import valid_events
+
+    msgs = tables.messages(spark, tables_dir)
+    blurred = D.unique_frames(D.blurred_frames(message_frames(msgs)), MESSAGE_IDS)
+    arrival = valid_events(msgs, "camera_id", "msg_ts").select(
+        *MESSAGE_IDS, C.epoch_ms(F.col("msg_ts")).alias("arrival_ms")
+    )
+    keys = blurred.select("camera_id", "ts_ms", *MESSAGE_IDS, "rows", "cols").join(arrival, list(MESSAGE_IDS))
+    rec = F.struct("ts_ms", "seq", "partition", "topic", "rows", "cols")
+    scanned = S.prefix_max(
+        keys, "camera_id", ["arrival_ms", "partition", "seq", "topic"], rec, "stored", time_col="arrival_ms"
+    )
+    me = F.struct("ts_ms", "seq", "partition", "topic")
+    stored_key = F.struct("stored.ts_ms", "stored.seq", "stored.partition", "stored.topic")
+    dropped = F.coalesce(me <= stored_key, F.lit(False))
+    comparable = ~dropped & (F.col("stored.rows") == F.col("rows")) & (F.col("stored.cols") == F.col("cols"))
+    keyed = scanned.select(
+        "camera_id", "ts_ms", *MESSAGE_IDS, "rows", "cols", dropped.alias("dropped"),
+        *[F.when(comparable, F.col(f"stored.{c}")).alias(f"prev_{c}") for c in MESSAGE_IDS],
+    )
+    det = D.compare_pairs(D.attach_images(keyed, blurred, MESSAGE_IDS))
+    return det.select(
+        "camera_id", "ts_ms", "seq", "partition", "dropped", "prev_seq", F.size("boxes").cast("int").alias("n_boxes")
+    )

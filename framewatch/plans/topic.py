@@ -19,6 +19,46 @@ from framewatch.sources.messages import MESSAGE_IDS, MESSAGE_ORDER, frame_events
 # Offsets per bucket when scanning one topic partition in offset order.
 OFFSET_BUCKET = 1 << 20
 
+# DuckDB statements of three queries below, over the table registered as
+# the view ``frame_messages``; the tests compare the Spark queries with them.
+REPEATED_OFFSETS_SQL = """
+SELECT topic, "partition", "offset", count(*) AS times
+FROM frame_messages
+GROUP BY topic, "partition", "offset"
+HAVING count(*) > 1
+"""
+
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM frame_messages),
+n AS (
+  SELECT topic, "partition", "offset",
+         lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt
+  FROM o
+)
+SELECT topic, "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS missing
+FROM n WHERE nxt - "offset" > 1
+"""
+
+PARTITION_LOAD_SQL = """
+WITH m AS (
+  SELECT DISTINCT topic, "partition", "offset", "key",
+         coalesce(octet_length(value), 0) AS vbytes, value IS NULL AS vnull
+  FROM frame_messages
+),
+k AS (SELECT topic, "partition", "key", count(*) AS n FROM m WHERE "key" IS NOT NULL GROUP BY ALL),
+kk AS (SELECT topic, "partition", count(*) AS n_keys, max(n) AS top_n FROM k GROUP BY ALL),
+t AS (
+  SELECT topic, "partition", count(*) AS n_messages, sum(vbytes) AS value_bytes,
+         count(*) FILTER (WHERE vnull) AS n_null_values,
+         min("offset") AS min_offset, max("offset") AS max_offset
+  FROM m GROUP BY ALL
+)
+SELECT t.topic, t."partition", t.n_messages, CAST(t.value_bytes AS BIGINT) AS value_bytes,
+       t.n_null_values, coalesce(kk.n_keys, 0) AS n_keys, t.min_offset, t.max_offset,
+       coalesce(kk.top_n, 0) / t.n_messages AS top_key_share
+FROM t LEFT JOIN kk USING (topic, "partition")
+"""
+
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frame_events(tables.messages(spark, tables_dir))
