@@ -232,23 +232,20 @@ def sample_motion_frames(spark: SparkSession, tables_dir: str, fraction: float =
 
 
 def camera_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The state the detector keeps per camera after all input."""
-    from framewatch.functions import pixels as P
-    from pyspark.sql import types as T
-    import pandas as pd
+    """The state the detector keeps per camera after all input.
+
+    ``max_by`` picks each camera's last frame with a map-side combine, so
+    a busy camera adds one image per task to the shuffle.
+    """
+    from framewatch.operators.frames import image_checksum
 
     frames = D.unique_frames(D.blurred_frames(message_frames(tables.messages(spark, tables_dir))), MESSAGE_IDS)
     last = frames.groupBy("camera_id").agg(
         F.max_by(F.struct("ts_ms", "seq", "rows", "cols", "blurred"), F.struct(*MESSAGE_ORDER)).alias("s")
     )
-
-    @F.pandas_udf(T.LongType())
-    def chk(b: pd.Series) -> pd.Series:
-        import numpy as np
-
-        return pd.Series([P.checksum(np.frombuffer(x, np.uint8)) for x in b])
-
-    return last.select("camera_id", "s.ts_ms", "s.seq", "s.rows", "s.cols", chk("s.blurred").alias("blurred_checksum"))
+    return last.select(
+        "camera_id", "s.ts_ms", "s.seq", "s.rows", "s.cols", image_checksum("s.blurred").alias("blurred_checksum")
+    )
 
 
 def named_snapshots(det: DataFrame) -> DataFrame:
