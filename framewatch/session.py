@@ -21,7 +21,9 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "framewatch") -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "framewatch", checkpoint_dir: str | None = None
+) -> SparkSession:
     """A local session for tests and timing runs, with the web UI off."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -32,6 +34,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "frame
     )
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -44,16 +48,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     set; on a cluster a missing setting is an error, because a machine-local
     folder is not visible to every executor.
     """
-    conf = spark.sparkContext.getConf()
-    root = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="framewatch-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="framewatch-"))
+        root = sc.getCheckpointDir()
     return root
 
 

@@ -22,11 +22,9 @@ def tables_dir(name: str) -> str:
 def spark():
     from framewatch.session import local_session
 
-    s = local_session(cores=4, shuffle_partitions=8, app="framewatch-tests")
-    if not s.sparkContext.getConf().get("spark.checkpoint.dir", None) and not s.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="framewatch-tests-")
-        s.conf.set("spark.checkpoint.dir", root)
-        s.sparkContext.setCheckpointDir(root)
+    s = local_session(
+        cores=4, shuffle_partitions=8, app="framewatch-tests", checkpoint_dir=tempfile.mkdtemp(prefix="framewatch-tests-")
+    )
     yield s
 
 
