@@ -351,3 +351,67 @@ def late_drop_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return det.select(
         "camera_id", "ts_ms", "seq", "partition", "dropped", "prev_seq", F.size("boxes").cast("int").alias("n_boxes")
     )
+
+
+# Cell size, in pixels, of the grid used to find overlapping boxes.
+TRACK_CELL = 64
+
+
+def box_tracks(spark: SparkSession, tables_dir: str, cell: int = TRACK_CELL) -> DataFrame:
+    """Tracks of moving objects: overlapping boxes of consecutive frames, linked.
+
+    A box is linked with every box of its frame's predecessor that shares a
+    pixel with it. Candidate pairs meet by a join on the predecessor's id
+    and a coarse grid cell both boxes cover, so only nearby boxes are
+    compared. Tracks are the connected components of the links; a track is
+    named by its first box in (ts, seq, partition, x, y) order.
+    """
+    from framewatch.operators.components import connected_components
+    from framewatch.session import checkpoint_root
+
+    checkpoint_root(spark)
+    det = detections(spark, tables_dir)
+    node = F.struct("ts_ms", "seq", "partition", "x", "y", "width", "height", "topic")
+    boxes = det.select(
+        "camera_id", "ts_ms", *MESSAGE_IDS, "prev_topic", "prev_partition", "prev_seq", F.explode("boxes").alias("b")
+    ).select("*", "b.x", "b.y", "b.width", "b.height").drop("b").withColumn("id", node)
+
+    def cells(df):
+        cx = F.sequence(F.floor(F.col("x") / cell), F.floor((F.col("x") + F.col("width") - 1) / cell))
+        cy = F.sequence(F.floor(F.col("y") / cell), F.floor((F.col("y") + F.col("height") - 1) / cell))
+        return df.withColumn("cx", F.explode(cx)).withColumn("cy", F.explode(cy))
+
+    cur = cells(boxes.where(F.col("prev_seq").isNotNull())).select(
+        "prev_topic", "prev_partition", "prev_seq", "cx", "cy",
+        F.col("id").alias("src"), F.col("x").alias("x1"), F.col("y").alias("y1"),
+        F.col("width").alias("w1"), F.col("height").alias("h1"),
+    )
+    prev = cells(boxes).select(
+        F.col("topic").alias("prev_topic"), F.col("partition").alias("prev_partition"), F.col("seq").alias("prev_seq"),
+        "cx", "cy", F.col("id").alias("dst"), "x", "y", "width", "height",
+    )
+    pairs = cur.join(prev, ["prev_topic", "prev_partition", "prev_seq", "cx", "cy"])
+    overlap = (
+        (F.col("x1") < F.col("x") + F.col("width"))
+        & (F.col("x") < F.col("x1") + F.col("w1"))
+        & (F.col("y1") < F.col("y") + F.col("height"))
+        & (F.col("y") < F.col("y1") + F.col("h1"))
+    )
+    edges = pairs.where(overlap).select("src", "dst").distinct()
+    labels = connected_components(boxes.select("id"), edges)
+    tracked = boxes.join(labels, "id")
+    return tracked.groupBy("camera_id", "component").agg(
+        F.max("ts_ms").alias("last_ts_ms"),
+        F.count("*").alias("n_boxes"),
+        F.count_distinct("topic", "partition", "seq").alias("n_frames"),
+    ).select(
+        "camera_id",
+        F.col("component.partition").alias("first_partition"),
+        F.col("component.seq").alias("first_seq"),
+        F.col("component.x").alias("first_x"),
+        F.col("component.y").alias("first_y"),
+        F.col("component.ts_ms").alias("first_ts_ms"),
+        "last_ts_ms",
+        "n_boxes",
+        "n_frames",
+    )
