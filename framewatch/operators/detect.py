@@ -72,13 +72,24 @@ def blurred_frames(frames: DataFrame) -> DataFrame:
     ).drop("pixels")
 
 
-def unique_frames(frames: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """One row per frame id, hash-partitioned by the id.
+def time_bucket(ts_ms, bucket_ms: int = BUCKET_MS):
+    return F.floor(ts_ms / F.lit(bucket_ms))
+
+
+def unique_frames(frames: DataFrame, ids: Sequence[str], bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """One row per frame id, hash-partitioned by the id, with its time bucket.
 
     Later joins on the id reuse this partitioning, so the images are shuffled
-    here once. Copies of a frame are equal in every column.
+    here once. Copies of a frame are equal in every column. The explicit
+    not-null filter on every key keeps all consumers of this table on one
+    plan (no consumer adds a filter of its own below the exchange), so Spark
+    computes and shuffles it once and reuses the exchange.
     """
-    return frames.repartition(*ids).distinct()
+    framed = frames.withColumn("_bucket", time_bucket(F.col("ts_ms"), bucket_ms))
+    cond = F.lit(True)
+    for c in ("camera_id", "ts_ms", "_bucket", "rows", "cols", *ids):
+        cond = cond & F.col(c).isNotNull()
+    return framed.where(cond).repartition(*ids).distinct()
 
 
 def with_predecessor(
@@ -96,12 +107,15 @@ def with_predecessor(
     """
     fields = list(dict.fromkeys(list(order) + list(ids) + ["rows", "cols"]))
     rec = F.struct(*[F.col(c) for c in fields])
-    base = keys.withColumn("_bucket", F.floor(F.col("ts_ms") / F.lit(bucket_ms)))
+    base = keys if "_bucket" in keys.columns else keys.withColumn("_bucket", time_bucket(F.col("ts_ms"), bucket_ms))
     w = Window.partitionBy("camera_id", "_bucket").orderBy(*order)
     inner = base.withColumn("_prev", F.lag(rec).over(w)).withColumn(
         "_has_next", F.lead(F.lit(True)).over(w).isNotNull()
     )
-    per_bucket = base.groupBy("camera_id", "_bucket").agg(F.max(rec).alias("_last"))
+    # The last row of each bucket summarises it; taking it from the window
+    # output (not from a second aggregate over the input) keeps one read of
+    # the frames.
+    per_bucket = inner.where(~F.col("_has_next")).select("camera_id", "_bucket", rec.alias("_last"))
     wb = Window.partitionBy("camera_id").orderBy("_bucket")
     carry = per_bucket.select(
         "camera_id",
@@ -112,7 +126,7 @@ def with_predecessor(
     joined = inner.join(carry, ["camera_id", "_bucket"])
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
     return joined.select(
-        *keys.columns,
+        *[c for c in keys.columns if c != "_bucket"],
         *[prev[c].alias(f"prev_{c}") for c in fields],
         (~F.col("_has_next") & F.col("_last_bucket")).alias("is_last"),
     )
@@ -135,7 +149,8 @@ def frame_pairs(
     ``image`` and ``prev_image``.
     """
     key_cols = list(dict.fromkeys(["camera_id", "ts_ms", *order, *ids, "rows", "cols"]))
-    keyed = with_predecessor(frames.select(*key_cols), order, ids, bucket_ms)
+    extra = ["_bucket"] if "_bucket" in frames.columns else []
+    keyed = with_predecessor(frames.select(*key_cols, *extra), order, ids, bucket_ms)
     same = (F.col("prev_rows") == F.col("rows")) & (F.col("prev_cols") == F.col("cols"))
     prev_cols = list(dict.fromkeys(["ts_ms", *ids]))
     keyed = keyed.select(
@@ -339,6 +354,6 @@ def detect_motion(
     ``frames`` holds valid frames with ``camera_id, ts_ms``, the id and order
     columns, ``rows, cols, type, pixels``; copies of a frame may repeat.
     """
-    blurred = unique_frames(blurred_frames(frames), ids)
+    blurred = unique_frames(blurred_frames(frames), ids, bucket_ms)
     pairs = frame_pairs(blurred, order, ids, bucket_ms)
     return compare_pairs(pairs, outputs, threshold, min_area)

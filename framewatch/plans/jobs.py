@@ -20,7 +20,7 @@ from framewatch.plans import tables
 from framewatch.session import new_work_dir
 from framewatch.sinks import files as W
 from framewatch.sources.archive import ARCHIVE_IDS, archive_rejects
-from framewatch.sources.messages import MESSAGE_IDS, MESSAGE_ORDER, frame_events
+from framewatch.sources.messages import MESSAGE_IDS, MESSAGE_ORDER, frame_events, valid_only
 
 DEFAULT_BACKFILL_DATES = ("2026-03-04", "2026-03-05")
 
@@ -36,7 +36,7 @@ def snapshot_frames(det: DataFrame, messages: DataFrame) -> DataFrame:
     pixels, so drawing and encoding are done once per written file.
     """
     named = M.named_snapshots(det).where("is_written")
-    px = frame_events(messages).where(F.col("reason").isNull()).select(
+    px = valid_only(frame_events(messages)).select(
         *MESSAGE_IDS, "rows", "cols", "type", "pixels"
     ).distinct()
     j = named.select("file_name", "camera_id", "ts_ms", *MESSAGE_IDS, "n_boxes", "boxes").join(px, list(MESSAGE_IDS))
@@ -68,7 +68,7 @@ def archive_frame_events(spark: SparkSession, tables_dir: str, out_dir: str | No
     """
     out_dir = _out(spark, out_dir, "frame-archive")
     ev = frame_events(tables.messages(spark, tables_dir))
-    good = ev.where(F.col("reason").isNull()).select(
+    good = valid_only(ev).select(
         "camera_id", "ts", "seq", "partition", "topic", "rows", "cols", "type", "pixels",
         W.event_date().alias("event_date"),
     ).distinct()
@@ -105,7 +105,7 @@ def detect_motion_archive_job(spark: SparkSession, tables_dir: str, out_dir: str
 
 def republished_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid events keyed by their payload camera id, numbered in time order per camera."""
-    ev = frame_events(tables.messages(spark, tables_dir)).where(F.col("reason").isNull()).select(
+    ev = valid_only(frame_events(tables.messages(spark, tables_dir))).select(
         "camera_id", "ts_ms", *MESSAGE_IDS, "value"
     ).distinct()
     keys = ev.select("camera_id", "ts_ms", *MESSAGE_IDS)

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from framewatch.operators import detect as D
 from framewatch.plans import tables
-from framewatch.sources.messages import MESSAGE_IDS, MESSAGE_ORDER, frame_events
+from framewatch.sources.messages import MESSAGE_IDS, MESSAGE_ORDER, frame_events, valid_only
 
 
 def message_frames(messages: DataFrame) -> DataFrame:
     """Valid frame events with decoded pixels (copies of an offset may repeat)."""
-    return frame_events(messages).where(F.col("reason").isNull()).select(
+    return valid_only(frame_events(messages)).select(
         "camera_id", "ts_ms", *MESSAGE_IDS, "rows", "cols", "type", "pixels"
     )
 
