@@ -148,27 +148,35 @@ def frame_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return det.select("partition", "seq", "camera_id", "ts_ms", F.col("n_boxes").cast("int").alias("n_boxes"))
 
 
+# Offsets per block of the detections table; a merge rewrites only the
+# blocks it touches.
+DETECTION_BLOCK = 1 << 16
+
+
 def merge_detections(
     spark: SparkSession,
     tables_dir: str,
-    table_root: str | None = None,
+    table_path: str | None = None,
     offset_ranges: list[tuple[int, int]] | None = None,
 ) -> DataFrame:
     """Upsert per-frame detections into a table keyed by (partition, seq).
 
     Detections are computed over all input, so every frame meets its true
     predecessor; each ``[start, end)`` offset range is then merged in turn
-    (all offsets when no range is given). Merging a range again replaces its
-    rows.
+    (all offsets when no range is given). The table is partitioned by topic
+    partition and offset block, and a merge rewrites only the blocks of the
+    rows it brings, replacing rows of the same key.
     """
-    table_root = _out(spark, table_root, "detections-table")
-    det = frame_detections(spark, tables_dir)
+    table_path = table_path or os.path.join(new_work_dir(spark, "detections-table"), "detections")
+    det = frame_detections(spark, tables_dir).withColumn(
+        "block", F.floor(F.col("seq") / DETECTION_BLOCK).cast("bigint")
+    )
     for lo, hi in offset_ranges or [(None, None)]:
         part = det
         if lo is not None:
             part = part.where((F.col("seq") >= lo) & (F.col("seq") < hi))
-        W.merge_by_key(part, table_root, ["partition", "seq"])
-    return spark.read.parquet(W.current_version(table_root))
+        W.merge_into_blocks(part, table_path, ["partition", "seq"], ["partition", "block"], new_work_dir(spark, "merge-staging"))
+    return spark.read.parquet(table_path).select("partition", "seq", "camera_id", "ts_ms", "n_boxes")
 
 
 def backfill_detections_by_date(

@@ -113,6 +113,28 @@ def merge_by_key(updates: DataFrame, table_root: str, keys: list[str]) -> str:
     return version
 
 
+def merge_into_blocks(updates: DataFrame, table_path: str, keys: list[str], blocks: list[str], staging_dir: str) -> None:
+    """Upsert ``updates`` into a table partitioned by the ``blocks`` columns.
+
+    Only the blocks that hold an updated key are touched: their current
+    rows are read (a semi-join on the partition columns, which dynamic
+    partition pruning turns into a scan of those blocks only), merged with
+    the updates (rows of an updated key are replaced) and staged in
+    ``staging_dir``; the staged blocks then replace the old ones with a
+    dynamic partition overwrite. The cost follows the size of the update,
+    not of the table.
+    """
+    spark = updates.sparkSession
+    merged = updates
+    if _exists(spark, table_path):
+        touched = updates.select(*blocks).distinct()
+        old = spark.read.parquet(table_path).join(touched, blocks, "left_semi")
+        kept = old.join(updates.select(*keys), keys, "left_anti")
+        merged = kept.unionByName(updates.select(*kept.columns))
+    merged.write.mode("overwrite").partitionBy(*blocks).parquet(staging_dir)
+    overwrite_partitions(spark.read.parquet(staging_dir), table_path, blocks)
+
+
 def current_version(table_root: str) -> str | None:
     pointer = os.path.join(table_root, "_current")
     if not os.path.exists(pointer):

@@ -47,12 +47,14 @@ def test_snapshot_names_stay_inside_the_folder(spark):
 
 def test_merge_replaces_reprocessed_ranges(spark, work_dir):
     d = tables_dir("sf0.01")
-    once = JB.merge_detections(spark, d, os.path.join(work_dir, "once"))
+    once = sorted(JB.merge_detections(spark, d, os.path.join(work_dir, "once")).collect())
     twice = JB.merge_detections(
         spark, d, os.path.join(work_dir, "twice"), offset_ranges=[(0, 120100), (120050, 10**12), (120000, 120060)]
-    )
-    assert sorted(once.collect()) == sorted(twice.collect())
-    assert once.count() == once.select("partition", "seq").distinct().count()
+    ).collect()
+    assert sorted(twice) == once
+    again = JB.merge_detections(spark, d, os.path.join(work_dir, "twice"), offset_ranges=[(120010, 120020)]).collect()
+    assert sorted(again) == once
+    assert len({(r.partition, r.seq) for r in once}) == len(once)
 
 
 def test_backfill_overwrites_only_chosen_days(spark, work_dir):
