@@ -415,3 +415,37 @@ def box_tracks(spark: SparkSession, tables_dir: str, cell: int = TRACK_CELL) ->
         "n_boxes",
         "n_frames",
     )
+
+
+def predecessor_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frames whose stream predecessor differs from their batch predecessor.
+
+    A stream compares each frame with the camera's last processed frame,
+    which follows arrival order (broker time, partition, offset); a batch run
+    compares it with the previous frame in event-time order. Late arrivals
+    make the two differ, and this lists where, so the effect of late data on
+    streamed detections can be sized. Both predecessors are found with the
+    bucketed two-level window, one bucketed on event time and one on arrival.
+    """
+    from framewatch.functions import columns as C
+    from framewatch.sources.messages import valid_events
+
+    v = valid_events(tables.messages(spark, tables_dir), "camera_id", "ts_ms", "rows", "cols", "msg_ts").withColumn(
+        "arrival_ms", C.epoch_ms(F.col("msg_ts"))
+    )
+    by_time = D.with_predecessor(v.drop("msg_ts"), MESSAGE_ORDER, MESSAGE_IDS).select(
+        *MESSAGE_IDS, "camera_id", "ts_ms", F.col("prev_seq").alias("batch_prev_seq"),
+        F.col("prev_partition").alias("batch_prev_partition"),
+    )
+    arrival = v.drop("msg_ts").withColumnRenamed("ts_ms", "event_ms").withColumnRenamed("arrival_ms", "ts_ms")
+    by_arrival = D.with_predecessor(arrival, ("ts_ms", "partition", "seq", "topic"), MESSAGE_IDS).select(
+        *MESSAGE_IDS, F.col("prev_seq").alias("stream_prev_seq"), F.col("prev_partition").alias("stream_prev_partition")
+    )
+    j = by_time.join(by_arrival, list(MESSAGE_IDS))
+    differs = ~F.col("batch_prev_seq").eqNullSafe(F.col("stream_prev_seq")) | ~F.col("batch_prev_partition").eqNullSafe(
+        F.col("stream_prev_partition")
+    )
+    return j.where(differs).select(
+        "camera_id", "ts_ms", "seq", "partition", "batch_prev_seq", "batch_prev_partition",
+        "stream_prev_seq", "stream_prev_partition",
+    )

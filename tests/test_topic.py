@@ -171,3 +171,28 @@ def test_offset_gaps_in_crafted_partition(spark, work_dir):
     got = sorted(tuple(r) for r in TP.offset_gaps(spark, work_dir).collect())
     assert got == [("t", 0, 7, 8, 2), ("t", 0, 11, 13, 3)]
     assert [tuple(r) for r in TP.repeated_offsets(spark, work_dir).collect()] == [("t", 0, 14, 2)]
+
+
+def test_predecessor_drift_against_two_walks(spark):
+    from framewatch.plans import motion as M
+
+    d = tables_dir("odd")
+    frames = brute.valid_frames(os.path.join(d, "frame_messages.parquet"))
+    by_cam = defaultdict(list)
+    for f in frames:
+        by_cam[f["camera_id"]].append(f)
+
+    def prevs(fs, key):
+        out, last = {}, None
+        for f in sorted(fs, key=key):
+            out[(f["partition"], f["seq"])] = None if last is None else (last["seq"], last["partition"])
+            last = f
+        return out
+
+    expected = set()
+    for fs in by_cam.values():
+        a = prevs(fs, brute.message_order)
+        b = prevs(fs, lambda f: (f["msg_ts"], f["partition"], f["seq"], f["topic"]))
+        expected |= {k for k in a if a[k] != b[k]}
+    got = {(r.partition, r.seq) for r in M.predecessor_drift(spark, d).collect()}
+    assert got == expected
