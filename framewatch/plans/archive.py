@@ -19,6 +19,20 @@ from framewatch.sources.archive import ARCHIVE_IDS, ARCHIVE_ORDER, valid_archive
 
 FRAME_COLS = ("ts_ms", "rows", "cols", "type", "pixels")
 
+# DuckDB statement of latest_frames over the view ``frame_archive``.
+LATEST_FRAMES_SQL = """
+WITH a AS (
+  SELECT DISTINCT camera_id, epoch_us(ts) // 1000 AS ts_ms, seq, "rows", "cols", "type",
+         CAST(octet_length(pixels) AS BIGINT) AS pixel_len
+  FROM frame_archive
+  WHERE pixels IS NOT NULL AND "rows" > 0 AND "cols" > 0 AND "type" IN (0, 16, 24)
+    AND octet_length(pixels) = CAST("rows" AS BIGINT) * "cols" * ("type" // 8 + 1)
+)
+SELECT camera_id, ts_ms, seq, "rows", "cols", "type", pixel_len
+FROM (SELECT *, row_number() OVER (PARTITION BY camera_id ORDER BY ts_ms DESC, seq DESC) AS rn FROM a)
+WHERE rn = 1
+"""
+
 
 def _frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid_archive(tables.archive(spark, tables_dir), *FRAME_COLS)
@@ -38,7 +52,7 @@ def archive_detections(spark: SparkSession, tables_dir: str, outputs=("boxes",),
 
 
 def detect_motion_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Detections of every valid archive frame (see ``sinks.tables`` for the written job)."""
+    """Detections of every valid archive frame (``plans.jobs.detect_motion_archive_job`` writes them)."""
     det = archive_detections(spark, tables_dir)
     return det.select("camera_id", "ts_ms", "seq", "prev_seq", "boxes", (F.col("n_boxes") > 0).alias("motion"))
 

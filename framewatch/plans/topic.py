@@ -60,6 +60,105 @@ FROM t LEFT JOIN kk USING (topic, "partition")
 """
 
 
+# DuckDB statement of the valid frame events, one row per (topic, partition,
+# offset): the six case-sensitive fields with usable types, a date-time
+# timestamp read as UTC, positive shape, a known type and base64 data (line
+# breaks removed, padding optional) of exactly rows * cols * channels bytes.
+# The queries below start from it.
+VALID_EVENTS_SQL = r"""
+WITH m AS (
+  SELECT DISTINCT topic, "partition", "offset", "key", value, "timestamp" AS msg_ts FROM frame_messages
+), p AS (
+  SELECT *, TRY(decode(value)) AS v FROM m
+), f AS (
+  SELECT *,
+    CASE WHEN json_type(v, '$.cameraId') = 'VARCHAR' THEN json_extract_string(v, '$.cameraId') END AS camera_id,
+    CASE WHEN json_type(v, '$.timestamp') = 'VARCHAR' THEN json_extract_string(v, '$.timestamp') END AS ts_text,
+    CASE WHEN json_type(v, '$.rows') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(v, '$.rows') AS INTEGER) END AS "rows",
+    CASE WHEN json_type(v, '$.cols') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(v, '$.cols') AS INTEGER) END AS "cols",
+    CASE WHEN json_type(v, '$.type') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(v, '$.type') AS INTEGER) END AS "type",
+    CASE WHEN json_type(v, '$.data') = 'VARCHAR'
+         THEN replace(replace(json_extract_string(v, '$.data'), chr(13), ''), chr(10), '') END AS data
+  FROM p WHERE json_valid(v) AND json_type(v) = 'OBJECT'
+), t AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(ts_text, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?Z?')
+         THEN epoch_us(TRY_CAST(replace(rtrim(ts_text, 'Z'), 'T', ' ') AS TIMESTAMP)) // 1000 END AS ts_ms,
+    TRY(from_base64(data || repeat('=', (4 - length(data) % 4) % 4))) AS pixels
+  FROM f
+), valid AS (
+  SELECT topic, "partition", "offset" AS seq, "key", msg_ts, camera_id, ts_ms, "rows", "cols", "type"
+  FROM t
+  WHERE camera_id <> '' AND ts_ms IS NOT NULL AND "rows" > 0 AND "cols" > 0 AND "type" IN (0, 16, 24)
+    AND octet_length(pixels) = CAST("rows" AS BIGINT) * "cols" * ("type" // 8 + 1)
+)
+"""
+
+FRAME_COUNTS_SQL = VALID_EVENTS_SQL + """
+SELECT camera_id, count(*) AS n_frames, min(ts_ms) AS first_ts_ms, max(ts_ms) AS last_ts_ms
+FROM valid GROUP BY camera_id
+"""
+
+OBSERVED_FRAME_RATE_SQL = VALID_EVENTS_SQL + """
+SELECT camera_id, count(*) AS n_frames, min(ts_ms) AS first_ts_ms, max(ts_ms) AS last_ts_ms,
+       CASE WHEN count(*) > 1 AND max(ts_ms) <> min(ts_ms)
+            THEN (count(*) - 1) * 1000.0 / (max(ts_ms) - min(ts_ms)) END AS fps
+FROM valid GROUP BY camera_id
+"""
+
+INGEST_LATENCY_SQL = VALID_EVENTS_SQL + """
+SELECT camera_id, count(*) AS n_frames, min(lat) AS min_latency_ms, max(lat) AS max_latency_ms,
+       avg(lat) AS avg_latency_ms
+FROM (SELECT camera_id, epoch_us(msg_ts) // 1000 - ts_ms AS lat FROM valid) GROUP BY camera_id
+"""
+
+GROUP_BY_CAMERA_SQL = VALID_EVENTS_SQL + """
+SELECT camera_id, count(*) AS n_frames, count(DISTINCT decode("key")) AS n_keys,
+       count(*) FILTER (WHERE "key" IS NULL) AS n_null_keys, count(DISTINCT "partition") AS n_partitions
+FROM valid GROUP BY camera_id
+"""
+
+ORDER_FRAMES_SQL = VALID_EVENTS_SQL + """
+SELECT camera_id, ts_ms, seq, "partition",
+       row_number() OVER (PARTITION BY camera_id ORDER BY ts_ms, seq, "partition", topic) AS frame_no
+FROM valid
+"""
+
+PAIR_FRAMES_SQL = VALID_EVENTS_SQL + """
+SELECT camera_id, ts_ms, seq, "partition", prev_ts_ms, prev_seq, prev_partition,
+       CASE WHEN prev_seq IS NOT NULL THEN prev_rows = "rows" AND prev_cols = "cols" END AS same_size
+FROM (
+  SELECT *,
+    lag(ts_ms) OVER w AS prev_ts_ms, lag(seq) OVER w AS prev_seq, lag("partition") OVER w AS prev_partition,
+    lag("rows") OVER w AS prev_rows, lag("cols") OVER w AS prev_cols
+  FROM valid WINDOW w AS (PARTITION BY camera_id ORDER BY ts_ms, seq, "partition", topic)
+)
+"""
+
+FRAME_SIZE_CHANGES_SQL = VALID_EVENTS_SQL + """
+SELECT camera_id, ts_ms, seq, "partition", prev_rows, prev_cols, "rows", "cols"
+FROM (
+  SELECT *, lag(seq) OVER w AS prev_seq, lag("rows") OVER w AS prev_rows, lag("cols") OVER w AS prev_cols
+  FROM valid WINDOW w AS (PARTITION BY camera_id ORDER BY ts_ms, seq, "partition", topic)
+)
+WHERE prev_seq IS NOT NULL AND (prev_rows <> "rows" OR prev_cols <> "cols")
+"""
+
+FRAME_GAPS_SQL = VALID_EVENTS_SQL + """
+SELECT camera_id, prev_ts_ms, ts_ms, seq, "partition", ts_ms - prev_ts_ms AS gap
+FROM (
+  SELECT *, lag(ts_ms) OVER (PARTITION BY camera_id ORDER BY ts_ms, seq, "partition", topic) AS prev_ts_ms
+  FROM valid
+)
+WHERE ts_ms - prev_ts_ms > 60000
+"""
+
+APPROX_DISTINCT_CAMERAS_HOURLY_SQL = VALID_EVENTS_SQL + """
+SELECT (ts_ms // 3600000) * 3600000 AS hour_start_ms, count(DISTINCT camera_id) AS approx_cameras
+FROM valid GROUP BY 1
+"""
+
+
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frame_events(tables.messages(spark, tables_dir))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import brute
 from conftest import tables_dir
+from framewatch.plans import archive as AR
 from framewatch.plans import collector as CO
 from framewatch.plans import topic as TP
 from framewatch.schemas import MESSAGE_SCHEMA
@@ -120,7 +121,7 @@ def test_late_frames_against_arrival_walk(spark):
 
 def _duck(name):
     con = duckdb.connect()
-    for t in ("frame_messages", "collector_configs"):
+    for t in ("frame_messages", "collector_configs", "frame_archive"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(tables_dir(name), t + '.parquet')}')")
     return con
 
@@ -133,6 +134,17 @@ def _duck(name):
         (TP.offset_gaps, TP.OFFSET_GAPS_SQL),
         (TP.partition_load, TP.PARTITION_LOAD_SQL),
         (CO.manifest_errors, CO.MANIFEST_ERRORS_SQL),
+        (CO.camera_manifest, CO.CAMERA_MANIFEST_SQL),
+        (TP.frame_counts, TP.FRAME_COUNTS_SQL),
+        (TP.observed_frame_rate, TP.OBSERVED_FRAME_RATE_SQL),
+        (TP.ingest_latency, TP.INGEST_LATENCY_SQL),
+        (TP.group_by_camera, TP.GROUP_BY_CAMERA_SQL),
+        (TP.order_frames, TP.ORDER_FRAMES_SQL),
+        (TP.pair_frames, TP.PAIR_FRAMES_SQL),
+        (TP.frame_size_changes, TP.FRAME_SIZE_CHANGES_SQL),
+        (TP.frame_gaps, TP.FRAME_GAPS_SQL),
+        (TP.approx_distinct_cameras_hourly, TP.APPROX_DISTINCT_CAMERAS_HOURLY_SQL),
+        (AR.latest_frames, AR.LATEST_FRAMES_SQL),
     ],
 )
 def test_queries_equal_their_sql(spark, name, query, sql):
