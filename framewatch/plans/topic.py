@@ -87,7 +87,7 @@ WITH m AS (
     TRY(from_base64(data || repeat('=', (4 - length(data) % 4) % 4))) AS pixels
   FROM f
 ), valid AS (
-  SELECT topic, "partition", "offset" AS seq, "key", msg_ts, camera_id, ts_ms, "rows", "cols", "type"
+  SELECT topic, "partition", "offset" AS seq, "key", msg_ts, camera_id, ts_ms, "rows", "cols", "type", pixels
   FROM t
   WHERE camera_id <> '' AND ts_ms IS NOT NULL AND "rows" > 0 AND "cols" > 0 AND "type" IN (0, 16, 24)
     AND octet_length(pixels) = CAST("rows" AS BIGINT) * "cols" * ("type" // 8 + 1)
@@ -153,6 +153,88 @@ FROM (
 WHERE ts_ms - prev_ts_ms > 60000
 """
 
+LATE_FRAMES_SQL = VALID_EVENTS_SQL + """
+SELECT camera_id, ts_ms, seq, "partition", newest.ts_ms AS newest_ts_ms, newest.ts_ms - ts_ms AS lateness_ms
+FROM (
+  SELECT *, max({'ts_ms': ts_ms, 'seq': seq, 'partition': "partition"}) OVER (
+      PARTITION BY camera_id ORDER BY msg_ts, "partition", seq, topic
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+  FROM valid
+)
+WHERE newest > {'ts_ms': ts_ms, 'seq': seq, 'partition': "partition"}
+"""
+
+DEDUPE_REDELIVERED_EVENTS_SQL = VALID_EVENTS_SQL + """
+SELECT camera_id, ts_ms, first.seq AS seq, first."partition" AS "partition", copies
+FROM (
+  SELECT camera_id, ts_ms, min({'partition': "partition", 'seq': seq}) AS first, count(*) AS copies
+  FROM valid GROUP BY camera_id, ts_ms, "rows", "cols", "type", pixels
+)
+"""
+
+# Every message that is not a valid event, with the first check it fails.
+QUARANTINE_BAD_EVENTS_SQL = r"""
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "key", value FROM frame_messages),
+p AS (SELECT *, TRY(decode(value)) AS v FROM m),
+o AS (SELECT *, is_obj, CASE WHEN is_obj THEN v END AS vo
+      FROM (SELECT *, coalesce(json_valid(v) AND json_type(CASE WHEN json_valid(v) THEN v END) = 'OBJECT', false) AS is_obj FROM p)),
+f AS (
+  SELECT *,
+    CASE WHEN json_type(vo, '$.cameraId') = 'VARCHAR' THEN json_extract_string(vo, '$.cameraId') END AS camera_id,
+    CASE WHEN json_type(vo, '$.timestamp') = 'VARCHAR' THEN json_extract_string(vo, '$.timestamp') END AS ts_text,
+    CASE WHEN json_type(vo, '$.rows') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(vo, '$.rows') AS INTEGER) END AS "rows",
+    CASE WHEN json_type(vo, '$.cols') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(vo, '$.cols') AS INTEGER) END AS "cols",
+    CASE WHEN json_type(vo, '$.type') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(vo, '$.type') AS INTEGER) END AS "type",
+    CASE WHEN json_type(vo, '$.data') = 'VARCHAR'
+         THEN replace(replace(json_extract_string(vo, '$.data'), chr(13), ''), chr(10), '') END AS data
+  FROM o
+), t AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(ts_text, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?Z?')
+         THEN epoch_us(TRY_CAST(replace(rtrim(ts_text, 'Z'), 'T', ' ') AS TIMESTAMP)) // 1000 END AS ts_ms,
+    TRY(from_base64(data || repeat('=', (4 - length(data) % 4) % 4))) AS pixels
+  FROM f
+), r AS (
+  SELECT "partition", "offset", TRY(decode("key")) AS "key",
+    CASE
+      WHEN value IS NULL OR octet_length(value) = 0 THEN 'null_value'
+      WHEN NOT is_obj THEN 'not_json'
+      WHEN camera_id IS NULL OR camera_id = '' OR ts_text IS NULL OR "rows" IS NULL OR "cols" IS NULL
+           OR "type" IS NULL OR data IS NULL THEN 'missing_field'
+      WHEN ts_ms IS NULL THEN 'bad_timestamp'
+      WHEN "rows" <= 0 OR "cols" <= 0 THEN 'bad_shape'
+      WHEN "type" NOT IN (0, 16, 24) THEN 'bad_type'
+      WHEN pixels IS NULL THEN 'bad_base64'
+      WHEN octet_length(pixels) <> CAST("rows" AS BIGINT) * "cols" * ("type" // 8 + 1) THEN 'length_mismatch'
+    END AS reason
+  FROM t
+)
+SELECT "partition", "offset", "key", reason FROM r WHERE reason IS NOT NULL
+"""
+
+KEY_MISMATCHES_SQL = r"""
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "key", value FROM frame_messages),
+p AS (SELECT *, TRY(decode(value)) AS v FROM m),
+c AS (
+  SELECT "partition", "offset" AS seq, TRY(decode("key")) AS key_text,
+         CASE WHEN json_type(v, '$.cameraId') = 'VARCHAR' THEN json_extract_string(v, '$.cameraId') END AS camera_id
+  FROM p WHERE json_valid(v) AND json_type(v) = 'OBJECT'
+)
+SELECT "partition", seq, key_text AS "key", camera_id FROM c
+WHERE camera_id <> '' AND (key_text IS NULL OR key_text <> camera_id)
+"""
+
+UNKNOWN_EVENT_FIELDS_SQL = r"""
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "key", value FROM frame_messages),
+p AS (SELECT *, TRY(decode(value)) AS v FROM m),
+k AS (
+  SELECT DISTINCT topic, "partition", "offset", TRY(decode("key")) AS key_text, unnest(json_keys(v)) AS field
+  FROM p WHERE json_valid(v) AND json_type(v) = 'OBJECT'
+)
+SELECT field, count(*) AS n_messages, count(DISTINCT key_text) AS n_cameras FROM k
+WHERE field NOT IN ('cameraId', 'timestamp', 'rows', 'cols', 'type', 'data') GROUP BY field
+"""
+
 APPROX_DISTINCT_CAMERAS_HOURLY_SQL = VALID_EVENTS_SQL + """
 SELECT (ts_ms // 3600000) * 3600000 AS hour_start_ms, count(DISTINCT camera_id) AS approx_cameras
 FROM valid GROUP BY 1

@@ -145,6 +145,11 @@ def _duck(name):
         (TP.frame_gaps, TP.FRAME_GAPS_SQL),
         (TP.approx_distinct_cameras_hourly, TP.APPROX_DISTINCT_CAMERAS_HOURLY_SQL),
         (AR.latest_frames, AR.LATEST_FRAMES_SQL),
+        (TP.late_frames, TP.LATE_FRAMES_SQL),
+        (TP.dedupe_redelivered_events, TP.DEDUPE_REDELIVERED_EVENTS_SQL),
+        (TP.key_mismatches, TP.KEY_MISMATCHES_SQL),
+        (TP.unknown_event_fields, TP.UNKNOWN_EVENT_FIELDS_SQL),
+        (TP.quarantine_bad_events, TP.QUARANTINE_BAD_EVENTS_SQL),
     ],
 )
 def test_queries_equal_their_sql(spark, name, query, sql):
