@@ -54,9 +54,7 @@ def export_motion_snapshots(spark: SparkSession, tables_dir: str, out_dir: str |
         F.col("cols").alias("width"), F.col("rows").alias("height"),
         F.col("n_boxes").cast("int").alias("n_boxes"), F.col("a.png").alias("content"),
     )
-    written = W.write_files(snaps, out_dir)
-    meta = snaps.drop("content").join(written.select("file_name"), "file_name")
-    meta.write.mode("overwrite").parquet(meta_dir)
+    W.write_files(snaps, out_dir).drop("bytes").write.mode("overwrite").parquet(meta_dir)
     return spark.read.parquet(meta_dir)
 
 

@@ -17,15 +17,20 @@ from pyspark.sql import types as T
 
 
 def write_files(df: DataFrame, out_dir: str, name_col: str = "file_name", content_col: str = "content") -> DataFrame:
-    """Write one file per row into ``out_dir`` and return (file_name, bytes) rows.
+    """Write one file per row into ``out_dir``; return the other columns plus ``bytes``.
 
     The folder must be on storage that every executor mounts. Each file is
     written to a unique temporary name in the same folder and renamed over
     the final name, so a retried task or a replayed batch leaves one intact
-    file. A failed write raises and fails the task.
+    file. A failed write raises and fails the task. The returned rows carry
+    every input column except the content, so callers get the index of what
+    was written from the same pass.
     """
     os.makedirs(out_dir, exist_ok=True)
     root = os.path.realpath(out_dir)
+    keep = [f for f in df.schema.fields if f.name != content_col]
+    out_schema = T.StructType(keep + [T.StructField("bytes", T.LongType())])
+    keep_names = [f.name for f in keep]
 
     def write(batches):
         for pdf in batches:
@@ -39,11 +44,11 @@ def write_files(df: DataFrame, out_dir: str, name_col: str = "file_name", conten
                     fh.write(content)
                 os.replace(tmp, final)
                 sizes.append(len(content))
-            yield pd.DataFrame({name_col: pdf[name_col], "bytes": pd.Series(sizes, dtype="int64")})
+            out = pdf[keep_names].copy()
+            out["bytes"] = pd.Series(sizes, dtype="int64", index=out.index)
+            yield out
 
-    return df.select(name_col, content_col).mapInPandas(
-        write, T.StructType([T.StructField(name_col, T.StringType()), T.StructField("bytes", T.LongType())])
-    )
+    return df.mapInPandas(write, out_schema)
 
 
 def write_messages(df: DataFrame, path: str | None = None, fmt: str = "parquet", options: dict | None = None) -> None:

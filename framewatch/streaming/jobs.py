@@ -100,7 +100,8 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str, snapshots: bool
         if snapshots:
             mot = det.where(F.col("n_boxes") > 0).withColumn("file_name", C.snapshot_name(F.col("camera_id"), F.col("ts_ms")))
             drawn = mot.withColumn("a", FR.annotate(with_png=True)("pixels", "rows", "cols", "type", "boxes"))
-            W.write_files(drawn.select("file_name", F.col("a.png").alias("content")), os.path.join(out_dir, "snapshots")).count()
+            written = W.write_files(drawn.select("file_name", F.col("a.png").alias("content")), os.path.join(out_dir, "snapshots"))
+            written.write.mode("overwrite").parquet(os.path.join(out_dir, "snapshot-index", f"batch={batch_id}"))
     finally:
         batch.unpersist()
 
