@@ -65,9 +65,11 @@ def test_crafted_bad_messages(spark):
         (b"c", v.encode() if v is not None else None, "t", 0, i, None, 0) for i, (v, _) in enumerate(values)
     ]
     df = spark.createDataFrame(rows, MESSAGE_SCHEMA)
-    got = {r.seq: (r.reason, r.ts_ms) for r in frame_events(df).collect()}
+    rows_out = frame_events(df).collect()
+    got = {r.seq: (r.reason, r.ts_ms) for r in rows_out}
     for i, (_, reason) in enumerate(values):
         assert got[i][0] == reason, (i, got[i])
+    assert all(r.is_valid == (r.reason is None) for r in rows_out)
     assert got[11][1] == 1772619302470
     assert got[12][1] == 1772619302470
 
