@@ -119,3 +119,54 @@ def test_regions_and_boxes_agree(spark):
         "camera_id", "seq", "b.x", "b.y", "b.width", "b.height", "b.area"
     )
     assert sorted(boxes.collect()) == sorted(kept.select("camera_id", "seq", "x", "y", "width", "height", "area").collect())
+
+
+def test_motion_episodes_against_walk(spark):
+    d = tables_dir("sf0.01")
+    frames = brute.valid_frames(os.path.join(d, "frame_messages.parquet"))
+    det = brute.detect(frames, brute.message_order)
+    by_cam = {}
+    for f in frames:
+        by_cam.setdefault(f["camera_id"], []).append(f)
+    expected = set()
+    for cam, fs in by_cam.items():
+        fs.sort(key=brute.message_order)
+        run = []
+        for f in fs + [None]:
+            boxes = det[(f["partition"], f["seq"], cam)][1] if f is not None else []
+            if boxes:
+                run.append((f, len(boxes)))
+                continue
+            if run:
+                first = run[0][0]
+                expected.add((cam, first["partition"], first["seq"], first["ts_ms"], run[-1][0]["ts_ms"], len(run), max(n for _, n in run)))
+            run = []
+    got = {tuple(r) for r in M.motion_episodes(spark, d).collect()}
+    assert got == expected
+
+
+def test_late_drop_against_arrival_walk(spark):
+    from framewatch.functions import pixels as P
+
+    d = tables_dir("odd")
+    frames = brute.valid_frames(os.path.join(d, "frame_messages.parquet"))
+    by_cam = {}
+    for f in frames:
+        by_cam.setdefault(f["camera_id"], []).append(f)
+    expected = {}
+    for cam, fs in by_cam.items():
+        fs.sort(key=lambda f: (f["msg_ts"], f["partition"], f["seq"], f["topic"]))
+        stored = None
+        for f in fs:
+            key = brute.message_order(f)
+            if stored is not None and key <= brute.message_order(stored[0]):
+                expected[(f["partition"], f["seq"])] = (True, None, 0)
+                continue
+            cur = P.blurred_gray(f["pixels"], f["rows"], f["cols"], f["type"])
+            if stored is not None and (stored[0]["rows"], stored[0]["cols"]) == (f["rows"], f["cols"]):
+                expected[(f["partition"], f["seq"])] = (False, stored[0]["seq"], len(P.motion_boxes(stored[1], cur)))
+            else:
+                expected[(f["partition"], f["seq"])] = (False, None, 0)
+            stored = (f, cur)
+    got = {(r.partition, r.seq): (r.dropped, r.prev_seq, r.n_boxes) for r in M.late_drop_detections(spark, d).collect()}
+    assert got == expected
