@@ -215,3 +215,33 @@ def test_predecessor_drift_against_two_walks(spark):
         expected |= {k for k in a if a[k] != b[k]}
     got = {(r.partition, r.seq) for r in M.predecessor_drift(spark, d).collect()}
     assert got == expected
+
+
+def test_camera_downtime_against_walk(spark):
+    d = tables_dir("sf0.01")
+    cur = {}
+    for c in _rows("sf0.01", "collector_configs"):
+        k = (c["written_at"], c["config_id"])
+        if c["site"] not in cur or k > cur[c["site"]][0]:
+            cur[c["site"]] = (k, c)
+    listed = set()
+    for _, c in cur.values():
+        ids = c["camera_ids"].rstrip(",").split(",")
+        listed |= {(c["site"], i.strip(" ")) for i in ids}
+    frames = brute.valid_frames(os.path.join(d, "frame_messages.parquet"))
+    lo, hi = min(f["ts_ms"] for f in frames), max(f["ts_ms"] for f in frames)
+    by_cam = defaultdict(list)
+    for f in frames:
+        by_cam[f["camera_id"]].append(f)
+    expected = set()
+    for site, cam in listed:
+        fs = sorted(by_cam.get(cam, []), key=brute.message_order)
+        if not fs:
+            expected.add((site, cam, lo, hi, hi - lo))
+            continue
+        times = [lo] + [f["ts_ms"] for f in fs] + [hi]
+        for a, b in zip(times, times[1:]):
+            if b - a > 60_000:
+                expected.add((site, cam, a, b, b - a))
+    got = {tuple(r) for r in CO.camera_downtime(spark, d).collect()}
+    assert got == expected
