@@ -57,14 +57,6 @@ def blurred_gray_udf(pixels: pd.Series, rows: pd.Series, cols: pd.Series, type_:
     )
 
 
-@F.pandas_udf(T.BinaryType())
-def gray_udf(pixels: pd.Series, rows: pd.Series, cols: pd.Series, type_: pd.Series) -> pd.Series:
-    """Gray image of each frame (one byte per pixel)."""
-    return pd.Series(
-        [P.gray(P.as_image(p, int(r), int(c), int(t))).tobytes() for p, r, c, t in zip(pixels, rows, cols, type_)]
-    )
-
-
 def blurred_frames(frames: DataFrame) -> DataFrame:
     """Replace ``pixels`` by the blurred gray image ``blurred``."""
     return frames.withColumn(

@@ -19,7 +19,7 @@ from framewatch.plans import motion as M
 from framewatch.plans import tables
 from framewatch.session import new_work_dir
 from framewatch.sinks import files as W
-from framewatch.sources.archive import ARCHIVE_IDS, archive_rejects
+from framewatch.sources.archive import archive_rejects
 from framewatch.sources.messages import MESSAGE_IDS, MESSAGE_ORDER, frame_events, valid_only
 
 DEFAULT_BACKFILL_DATES = ("2026-03-04", "2026-03-05")

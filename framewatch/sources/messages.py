@@ -178,7 +178,3 @@ def valid_events(messages: DataFrame, *cols: str) -> DataFrame:
     keep = list(dict.fromkeys(list(MESSAGE_IDS) + list(cols)))
     return valid_only(frame_events(messages)).select(*keep).distinct()
 
-
-def one_per_offset(messages: DataFrame) -> DataFrame:
-    """Messages with repeated (topic, partition, offset) copies removed."""
-    return messages.distinct()

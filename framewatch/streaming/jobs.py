@@ -27,9 +27,6 @@ from framewatch.streaming import detector as SD
 
 log = logging.getLogger("framewatch.streaming")
 
-DETECTION_COLS = ("camera_id", "ts_ms", "seq", "partition", "prev_seq", "n_boxes", "boxes")
-
-
 def _source(spark: SparkSession, tables_dir: str, max_files: int | None = 1) -> DataFrame:
     ship_package(spark)
     return read_message_stream(spark, tables.table_path(tables_dir, "frame_messages"), max_per_trigger=max_files)

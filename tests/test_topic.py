@@ -40,6 +40,9 @@ def test_quarantine_reasons(spark, name):
             expected[(r["partition"], r["offset"])] = reason
     got = {(r.partition, r.offset): r.reason for r in TP.quarantine_bad_events(spark, tables_dir(name)).collect()}
     assert got == expected
+    from framewatch.sources.messages import REJECT_REASONS
+
+    assert set(got.values()) <= set(REJECT_REASONS)
 
 
 def test_crafted_bad_messages(spark):
