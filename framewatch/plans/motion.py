@@ -14,9 +14,12 @@ from framewatch.plans import tables
 from framewatch.sources.messages import MESSAGE_IDS, MESSAGE_ORDER, frame_events, valid_only
 
 
-def message_frames(messages: DataFrame) -> DataFrame:
-    """Valid frame events with decoded pixels (copies of an offset may repeat)."""
-    return valid_only(frame_events(messages)).select(
+def message_frames(messages: DataFrame, strict: bool = False) -> DataFrame:
+    """Valid frame events with decoded pixels (copies of an offset may repeat).
+
+    With ``strict`` an invalid message fails the job instead of being skipped.
+    """
+    return valid_only(frame_events(messages, strict)).select(
         "camera_id", "ts_ms", *MESSAGE_IDS, "rows", "cols", "type", "pixels"
     )
 
@@ -27,6 +30,7 @@ def detections_of(
     min_area: float = D.MIN_AREA,
     bucket_ms: int = D.BUCKET_MS,
     outputs=("boxes",),
+    strict: bool = False,
 ) -> DataFrame:
     """One row per valid frame event with its kept boxes.
 
@@ -35,7 +39,7 @@ def detections_of(
     prev_seq`` (null for a first frame or after a size change), ``is_last``,
     ``boxes`` and ``n_boxes``.
     """
-    det = D.detect_motion(message_frames(messages), MESSAGE_ORDER, MESSAGE_IDS, threshold, min_area, bucket_ms, outputs)
+    det = D.detect_motion(message_frames(messages, strict), MESSAGE_ORDER, MESSAGE_IDS, threshold, min_area, bucket_ms, outputs)
     if "boxes" in outputs:
         det = det.withColumn("n_boxes", F.size("boxes"))
     return det

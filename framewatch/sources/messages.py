@@ -99,12 +99,14 @@ def _reason(value_text: Column, keys: Column, e: Column, ts: Column, pixels: Col
     )
 
 
-def frame_events(messages: DataFrame) -> DataFrame:
+def frame_events(messages: DataFrame, strict: bool = False) -> DataFrame:
     """Parse every message into typed event columns plus a reject reason.
 
     Output columns: the message columns with ``offset`` as ``seq`` and the
     key as text, then ``camera_id, ts_text, rows, cols, type, data, ts,
-    ts_ms, pixels``, ``reason`` (null for a valid event) and ``is_valid``. ``ts`` is the
+    ts_ms, pixels``, ``reason`` (null for a valid event) and ``is_valid``.
+    With ``strict`` the first invalid message a task meets fails the job
+    (``raise_error`` in the executor) instead of going to the rejects. ``ts`` is the
     event time cut to milliseconds. One output row per input row; repeated
     offsets are not removed here.
     """
@@ -140,7 +142,15 @@ def frame_events(messages: DataFrame) -> DataFrame:
     )
     df = df.withColumn("ts", F.timestamp_millis("ts_ms"))
     reason = _reason(F.col("value_text"), F.col("json_keys"), F.col("e"), F.col("ts_ms"), F.col("pixels"))
-    return df.withColumn("reason", reason).withColumn("is_valid", _is_valid()).drop("e")
+    df = df.withColumn("reason", reason)
+    valid = _is_valid()
+    if strict:
+        message = F.concat(
+            F.lit("invalid frame event at topic "), F.col("topic"), F.lit(" partition "), F.col("partition").cast("string"),
+            F.lit(" offset "), F.col("seq").cast("string"), F.lit(": "), F.col("reason"),
+        )
+        valid = F.when(F.col("reason").isNotNull(), F.raise_error(message)).otherwise(F.lit(True))
+    return df.withColumn("is_valid", valid).drop("e")
 
 
 def _is_valid() -> Column:
@@ -167,7 +177,7 @@ def valid_only(events: DataFrame) -> DataFrame:
     return events.where(F.col("is_valid"))
 
 
-def valid_events(messages: DataFrame, *cols: str) -> DataFrame:
+def valid_events(messages: DataFrame, *cols: str, strict: bool = False) -> DataFrame:
     """Valid frame events, one row per (topic, partition, offset).
 
     ``cols`` picks the columns to keep (``topic, partition, seq`` are always
@@ -176,5 +186,5 @@ def valid_events(messages: DataFrame, *cols: str) -> DataFrame:
     map-side combine.
     """
     keep = list(dict.fromkeys(list(MESSAGE_IDS) + list(cols)))
-    return valid_only(frame_events(messages)).select(*keep).distinct()
+    return valid_only(frame_events(messages, strict)).select(*keep).distinct()
 

@@ -248,3 +248,22 @@ def test_camera_downtime_against_walk(spark):
                 expected.add((site, cam, a, b, b - a))
     got = {tuple(r) for r in CO.camera_downtime(spark, d).collect()}
     assert got == expected
+
+
+def test_strict_mode_raises_on_bad_input(spark):
+    # Messages and configurations made up for the test.
+    from framewatch.sources import configs as CF
+    from framewatch.sources.messages import valid_events
+
+    good = '{"cameraId":"c","timestamp":"2026-03-04 10:15:02","rows":1,"cols":1,"type":0,"data":"AQ=="}'
+    df = spark.createDataFrame([(b"c", good.encode(), "t", 0, 1, None, 0), (b"c", b"not json", "t", 0, 2, None, 0)], MESSAGE_SCHEMA)
+    assert valid_events(df, "camera_id").count() == 1
+    with pytest.raises(Exception, match="invalid frame event at topic t partition 0 offset 2: not_json"):
+        valid_events(df, "camera_id", strict=True).collect()
+    cfg = spark.createDataFrame(
+        [(1, "s", "a,b", "x", "t", None)],
+        "config_id long, site string, camera_ids string, camera_urls string, topic string, written_at timestamp",
+    )
+    assert CF.manifest(cfg).count() == 0
+    with pytest.raises(Exception, match="cannot be paired in config 1"):
+        CF.manifest(cfg, strict=True).collect()
