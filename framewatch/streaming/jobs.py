@@ -157,6 +157,22 @@ def camera_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("camera_id", "ts_ms", "seq", "partition", "rows", "cols", "type")
 
 
+def start_camera_status_console(messages: DataFrame, checkpoint: str, trigger: str | None = None):
+    """Start printing each camera's last frame of every micro-batch to the console.
+
+    The same status as :func:`camera_status`, on Spark's ``console`` sink in
+    update mode. Returns the running ``StreamingQuery``.
+    """
+    det = SD.detect_motion_stream(messages, output_mode="update").where("batch_last")
+    status = det.select("camera_id", "ts_ms", "seq", "partition", "rows", "cols", "type")
+    writer = status.writeStream.outputMode("update").format("console").option("truncate", False).option(
+        "checkpointLocation", checkpoint
+    )
+    if trigger:
+        writer = writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
 def motion_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One alert per motion frame appended to a sink, exactly once across restarts."""
     work = new_work_dir(spark, "alerts")

@@ -69,3 +69,22 @@ def test_backfill_overwrites_only_chosen_days(spark, work_dir):
     assert sorted(got.collect()) == sorted(full.where(F.col("day").isin("2026-03-04", "2026-03-05")).collect())
     after = spark.read.parquet(path).where(~F.col("day").isin("2026-03-04", "2026-03-05")).count()
     assert before == after > 0
+
+
+def test_snapshots_read_back_through_spark_image_source(spark, work_dir):
+    from framewatch.sources.images import read_image_frames
+
+    rng = np.random.default_rng(4)
+    cam_dir = os.path.join(work_dir, "cam-7")
+    os.makedirs(cam_dir)
+    # Random frames made up for the test, written as PNG snapshots would be.
+    imgs = [rng.integers(0, 256, (6, 9, 3), dtype=np.uint8) for _ in range(3)]
+    for i, img in enumerate(imgs):
+        with open(os.path.join(cam_dir, f"f{i}.png"), "wb") as fh:
+            fh.write(P.encode_png(img))
+    rows = read_image_frames(spark, work_dir, start_ms=1000, fps=4.0).orderBy("frame_index").collect()
+    assert [(r.camera_id, r.frame_index, r.ts_ms, r.rows, r.cols, r.type) for r in rows] == [
+        ("cam-7", 0, 1000, 6, 9, 16), ("cam-7", 1, 1250, 6, 9, 16), ("cam-7", 2, 1500, 6, 9, 16)
+    ]
+    for r, img in zip(rows, imgs):
+        assert bytes(r.pixels) == img.tobytes()

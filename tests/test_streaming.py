@@ -85,3 +85,18 @@ def test_restart_resumes_from_checkpoint(spark, work_dir):
 def test_equal_times_follow_offsets(spark, work_dir):
     got = _run_batches(spark, work_dir, [[_message("a", 10, 2, True), _message("a", 10, 1, False)]])
     assert got == {("a", 1): (None, 0), ("a", 2): (1, 1)}
+
+
+def test_console_status_sink_runs(spark, work_dir):
+    from framewatch.streaming.jobs import start_camera_status_console
+
+    src = os.path.join(work_dir, "src")
+    spark.createDataFrame([_message("a", 10, 1, False), _message("a", 20, 2, True)], MESSAGE_SCHEMA).write.parquet(
+        os.path.join(src, "b0")
+    )
+    q = start_camera_status_console(
+        read_message_stream(spark, os.path.join(src, "*", "*.parquet"), max_per_trigger=None), os.path.join(work_dir, "ck")
+    )
+    q.processAllAvailable()
+    q.stop()
+    assert q.lastProgress["numInputRows"] == 2
