@@ -232,8 +232,7 @@ def compare_pairs(
                     boxes.append(
                         [
                             {k2: r[k2] for k2 in ("x", "y", "width", "height", "area")}
-                            for r in P.outer_regions(mask)
-                            if r["area"] > min_area
+                            for r in P.outer_regions(mask, min_area=min_area)
                         ]
                     )
                 if want_mask:
