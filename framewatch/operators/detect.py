@@ -157,8 +157,14 @@ def attach_images(keyed: DataFrame, frames: DataFrame, ids: Sequence[str], image
     """Join a frame's image and its predecessor's (``prev_<id>``) to ``keyed``.
 
     Both joins are on unique frame ids; ``frames`` is hash-partitioned by
-    the id already, so only ``keyed`` moves.
+    the id already, so only ``keyed`` moves. ``keyed`` comes out of the
+    per-camera windows; it is hashed by frame id into an explicit number of
+    partitions first (small rows, no images), so the comparison that follows
+    is spread evenly over tasks whether Spark broadcasts an image side or
+    not, and AQE does not merge these CPU-heavy partitions into a few.
     """
+    n = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = keyed.repartition(n, *ids)
     cur = keyed.join(frames.select(*ids, F.col(image).alias("image")), list(ids))
     prev_img = frames.select(
         *[F.col(c).alias(f"prev_{c}") for c in ids], F.col(image).alias("prev_image")
