@@ -289,31 +289,34 @@ def snapshot_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def motion_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of consecutive motion frames per camera.
 
-    An episode starts at a motion frame whose predecessor is not a motion
-    frame; every motion frame belongs to the latest start at or before it,
-    found with a forward fill over the camera's order.
+    Every frame carries, by a forward fill over the camera's order, the key
+    of the last frame without motion at or before it; the motion frames that
+    share that anchor form one episode. A camera's first frame never has
+    motion, so every episode has an anchor. The detections are read once.
     """
     from framewatch.operators import scan as S
 
+    from framewatch.session import checkpoint_root
+
+    checkpoint_root(spark)
     det = detections(spark, tables_dir)
-    motion = F.col("n_boxes") > 0
-    flags = det.select("camera_id", "ts_ms", *MESSAGE_IDS, "prev_topic", "prev_partition", "prev_seq", "n_boxes").withColumn(
-        "is_motion", motion
-    )
-    prev_motion = flags.where("is_motion").select(
-        F.col("topic").alias("prev_topic"), F.col("partition").alias("prev_partition"), F.col("seq").alias("prev_seq"),
-        F.lit(True).alias("prev_is_motion"),
+    calm = F.when(F.col("n_boxes") == 0, F.struct("ts_ms", "seq", "partition", "topic"))
+    # The forward fill reads its input in two branches; a reliable checkpoint
+    # of these small per-frame rows (in the shared checkpoint folder) makes
+    # the detector run once and cuts the lineage.
+    flags = det.select("camera_id", "ts_ms", *MESSAGE_IDS, "n_boxes").checkpoint()
+    filled = S.forward_fill(flags, "camera_id", list(MESSAGE_ORDER), calm, "anchor")
+    episodes = filled.where(F.col("n_boxes") > 0).groupBy("camera_id", "anchor").agg(
+        F.min(F.struct("ts_ms", "seq", "partition")).alias("start"),
+        F.max("ts_ms").alias("end_ts_ms"),
+        F.count("*").alias("n_frames"),
+        F.max("n_boxes").cast("int").alias("max_boxes"),
     )
-    mot = flags.where("is_motion").join(prev_motion, ["prev_topic", "prev_partition", "prev_seq"], "left")
-    start = F.when(F.col("prev_is_motion").isNull(), F.struct("ts_ms", "partition", "seq"))
-    filled = S.forward_fill(mot, "camera_id", list(MESSAGE_ORDER), start, "episode")
-    return filled.groupBy("camera_id", "episode").agg(
-        F.max("ts_ms").alias("end_ts_ms"), F.count("*").alias("n_frames"), F.max("n_boxes").cast("int").alias("max_boxes")
-    ).select(
+    return episodes.select(
         "camera_id",
-        F.col("episode.partition").alias("start_partition"),
-        F.col("episode.seq").alias("start_seq"),
-        F.col("episode.ts_ms").alias("start_ts_ms"),
+        F.col("start.partition").alias("start_partition"),
+        F.col("start.seq").alias("start_seq"),
+        F.col("start.ts_ms").alias("start_ts_ms"),
         "end_ts_ms",
         "n_frames",
         "max_boxes",
@@ -376,9 +379,11 @@ def box_tracks(spark: SparkSession, tables_dir: str, cell: int = TRACK_CELL) ->
     checkpoint_root(spark)
     det = detections(spark, tables_dir)
     node = F.struct("ts_ms", "seq", "partition", "x", "y", "width", "height", "topic")
+    # The boxes feed three branches (links from, links to, labels); a
+    # reliable checkpoint of these small rows makes the detector run once.
     boxes = det.select(
         "camera_id", "ts_ms", *MESSAGE_IDS, "prev_topic", "prev_partition", "prev_seq", F.explode("boxes").alias("b")
-    ).select("*", "b.x", "b.y", "b.width", "b.height").drop("b").withColumn("id", node)
+    ).select("*", "b.x", "b.y", "b.width", "b.height").drop("b").withColumn("id", node).checkpoint()
 
     def cells(df):
         cx = F.sequence(F.floor(F.col("x") / cell), F.floor((F.col("x") + F.col("width") - 1) / cell))
