@@ -126,7 +126,7 @@ def test_late_frames_against_arrival_walk(spark):
 
 def _duck(name):
     con = duckdb.connect()
-    for t in ("frame_messages", "collector_configs", "frame_archive"):
+    for t in ("frame_messages", "collector_configs", "frame_archive", "recordings"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(tables_dir(name), t + '.parquet')}')")
     return con
 
@@ -140,6 +140,8 @@ def _duck(name):
         (TP.partition_load, TP.PARTITION_LOAD_SQL),
         (CO.manifest_errors, CO.MANIFEST_ERRORS_SQL),
         (CO.camera_manifest, CO.CAMERA_MANIFEST_SQL),
+        (CO.stamp_frames, CO.STAMP_FRAMES_SQL),
+        (CO.recording_rejects, CO.RECORDING_REJECTS_SQL),
         (TP.frame_counts, TP.FRAME_COUNTS_SQL),
         (TP.observed_frame_rate, TP.OBSERVED_FRAME_RATE_SQL),
         (TP.ingest_latency, TP.INGEST_LATENCY_SQL),
