@@ -19,6 +19,56 @@ from framewatch.sources.archive import ARCHIVE_IDS, ARCHIVE_ORDER, valid_archive
 
 FRAME_COLS = ("ts_ms", "rows", "cols", "type", "pixels")
 
+# DuckDB statements of the gray and blur steps, pixel by pixel, over the
+# view ``frame_archive``: every valid frame is expanded into one row per
+# pixel (bytes read from the hex text of the pixels), gray is the fixed-point
+# BT.601 sum, and the blur joins each pixel with its 3x3 neighbours (weights
+# (2 - |dx|)(2 - |dy|), borders mirrored without repeating the edge).
+ARCHIVE_GRAY_PIXELS_SQL = r"""
+WITH a AS (
+  SELECT DISTINCT camera_id, seq, epoch_us(ts) // 1000 AS ts_ms, "rows", "cols", "type" // 8 + 1 AS ch, hex(pixels) AS hx
+  FROM frame_archive
+  WHERE pixels IS NOT NULL AND "rows" > 0 AND "cols" > 0 AND "type" IN (0, 16, 24)
+    AND octet_length(pixels) = CAST("rows" AS BIGINT) * "cols" * ("type" // 8 + 1)
+), px AS (
+  SELECT camera_id, seq, ts_ms, "rows", "cols", ch, hx, unnest(range(0, "rows" * "cols")) AS p FROM a
+), g AS (
+  SELECT camera_id, seq, ts_ms, "rows", "cols", p,
+    CASE WHEN ch = 1 THEN CAST(('0x' || substr(hx, 2 * p + 1, 2)) AS INTEGER)
+         ELSE (1868 * CAST(('0x' || substr(hx, 2 * (p * ch) + 1, 2)) AS INTEGER)
+             + 9617 * CAST(('0x' || substr(hx, 2 * (p * ch + 1) + 1, 2)) AS INTEGER)
+             + 4899 * CAST(('0x' || substr(hx, 2 * (p * ch + 2) + 1, 2)) AS INTEGER) + 8192) >> 14 END AS gray
+  FROM px
+)
+"""
+
+GRAY_FRAMES_SQL = ARCHIVE_GRAY_PIXELS_SQL + r"""SELECT camera_id, seq, "rows", "cols", CAST(sum(gray) AS BIGINT) AS gray_sum, CAST(sum((p + 1) * gray) AS BIGINT) AS gray_checksum
+FROM g GROUP BY camera_id, seq, "rows", "cols"
+"""
+
+BLUR_FRAMES_SQL = ARCHIVE_GRAY_PIXELS_SQL + r"""
+, k AS (
+  SELECT dx, dy, (2 - abs(dx)) * (2 - abs(dy)) AS w FROM range(-1, 2) a(dx), range(-1, 2) b(dy)
+), n AS (
+  SELECT g.camera_id, g.seq, g."rows", g."cols", g.p, k.w,
+    CASE WHEN g."cols" = 1 THEN 0
+         WHEN g.p % g."cols" + k.dx < 0 THEN -(g.p % g."cols" + k.dx)
+         WHEN g.p % g."cols" + k.dx >= g."cols" THEN 2 * g."cols" - 2 - (g.p % g."cols" + k.dx)
+         ELSE g.p % g."cols" + k.dx END AS nx,
+    CASE WHEN g."rows" = 1 THEN 0
+         WHEN g.p // g."cols" + k.dy < 0 THEN -(g.p // g."cols" + k.dy)
+         WHEN g.p // g."cols" + k.dy >= g."rows" THEN 2 * g."rows" - 2 - (g.p // g."cols" + k.dy)
+         ELSE g.p // g."cols" + k.dy END AS ny
+  FROM g, k
+), b AS (
+  SELECT n.camera_id, n.seq, n."rows", n."cols", n.p, (sum(n.w * v.gray) + 8) >> 4 AS blurred
+  FROM n JOIN g v ON v.camera_id = n.camera_id AND v.seq = n.seq AND v.p = n.ny * n."cols" + n.nx
+  GROUP BY n.camera_id, n.seq, n."rows", n."cols", n.p
+)
+SELECT camera_id, seq, "rows", "cols", CAST(sum((p + 1) * blurred) AS BIGINT) AS blur_checksum
+FROM b GROUP BY camera_id, seq, "rows", "cols"
+"""
+
 # DuckDB statement of latest_frames over the view ``frame_archive``.
 LATEST_FRAMES_SQL = """
 WITH a AS (

@@ -152,6 +152,8 @@ def _duck(name):
         (TP.frame_gaps, TP.FRAME_GAPS_SQL),
         (TP.approx_distinct_cameras_hourly, TP.APPROX_DISTINCT_CAMERAS_HOURLY_SQL),
         (AR.latest_frames, AR.LATEST_FRAMES_SQL),
+        (AR.gray_frames, AR.GRAY_FRAMES_SQL),
+        (AR.blur_frames, AR.BLUR_FRAMES_SQL),
         (TP.late_frames, TP.LATE_FRAMES_SQL),
         (TP.dedupe_redelivered_events, TP.DEDUPE_REDELIVERED_EVENTS_SQL),
         (TP.key_mismatches, TP.KEY_MISMATCHES_SQL),
