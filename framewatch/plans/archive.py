@@ -69,6 +69,41 @@ SELECT camera_id, seq, "rows", "cols", CAST(sum((p + 1) * blurred) AS BIGINT) AS
 FROM b GROUP BY camera_id, seq, "rows", "cols"
 """
 
+# Each valid frame with a predecessor of equal size (previous valid frame in
+# (ts, seq) order), joined pixel by pixel with it: ``delta`` is the absolute
+# difference of the blurred images.
+ARCHIVE_DELTA_PIXELS_SQL = BLUR_FRAMES_SQL[: BLUR_FRAMES_SQL.rindex("SELECT camera_id")] + r"""
+, fr AS (
+  SELECT camera_id, seq, ts_ms, "rows", "cols",
+         lag(seq) OVER w AS prev_seq, lag("rows") OVER w AS prev_rows, lag("cols") OVER w AS prev_cols
+  FROM a WINDOW w AS (PARTITION BY camera_id ORDER BY ts_ms, seq)
+), d AS (
+  SELECT fr.camera_id, fr.seq, fr.ts_ms, fr."rows", fr."cols", fr.prev_seq, x.p, abs(x.blurred - y.blurred) AS delta
+  FROM fr
+  JOIN b x ON x.camera_id = fr.camera_id AND x.seq = fr.seq
+  JOIN b y ON y.camera_id = fr.camera_id AND y.seq = fr.prev_seq AND y.p = x.p
+  WHERE fr.prev_seq IS NOT NULL AND fr.prev_rows = fr."rows" AND fr.prev_cols = fr."cols"
+)
+"""
+
+THRESHOLD_FRAMES_SQL = ARCHIVE_DELTA_PIXELS_SQL + r"""
+SELECT camera_id, seq, prev_seq, count(*) FILTER (WHERE delta > 20) AS changed_pixels,
+       CAST(coalesce(sum(p + 1) FILTER (WHERE delta > 20), 0) AS BIGINT) AS mask_checksum
+FROM d GROUP BY camera_id, seq, prev_seq
+"""
+
+FRAME_DELTAS_SQL = ARCHIVE_DELTA_PIXELS_SQL + r"""
+SELECT camera_id, seq, prev_seq, CAST(sum(delta) AS BIGINT) AS delta_sum, CAST(max(delta) AS INTEGER) AS delta_max,
+       CAST(sum((p + 1) * delta) AS BIGINT) AS delta_checksum
+FROM d GROUP BY camera_id, seq, prev_seq
+"""
+
+CHANGED_PIXEL_RATIO_SQL = ARCHIVE_DELTA_PIXELS_SQL + r"""
+SELECT camera_id, seq, ts_ms, count(*) FILTER (WHERE delta > 20) AS changed_pixels,
+       count(*) FILTER (WHERE delta > 20) / (CAST(any_value("rows") AS BIGINT) * any_value("cols")) AS ratio
+FROM d GROUP BY camera_id, seq, ts_ms
+"""
+
 # DuckDB statement of latest_frames over the view ``frame_archive``.
 LATEST_FRAMES_SQL = """
 WITH a AS (

@@ -154,6 +154,9 @@ def _duck(name):
         (AR.latest_frames, AR.LATEST_FRAMES_SQL),
         (AR.gray_frames, AR.GRAY_FRAMES_SQL),
         (AR.blur_frames, AR.BLUR_FRAMES_SQL),
+        (AR.threshold_frames, AR.THRESHOLD_FRAMES_SQL),
+        (AR.frame_deltas, AR.FRAME_DELTAS_SQL),
+        (AR.changed_pixel_ratio, AR.CHANGED_PIXEL_RATIO_SQL),
         (TP.late_frames, TP.LATE_FRAMES_SQL),
         (TP.dedupe_redelivered_events, TP.DEDUPE_REDELIVERED_EVENTS_SQL),
         (TP.key_mismatches, TP.KEY_MISMATCHES_SQL),
