@@ -69,6 +69,27 @@ SELECT camera_id, seq, "rows", "cols", CAST(sum((p + 1) * blurred) AS BIGINT) AS
 FROM b GROUP BY camera_id, seq, "rows", "cols"
 """
 
+MEAN_BRIGHTNESS_SQL = ARCHIVE_GRAY_PIXELS_SQL + r"""
+SELECT camera_id, seq, ts_ms, sum(gray) / count(*) AS mean_gray, min(gray) AS min_gray, max(gray) AS max_gray
+FROM g GROUP BY camera_id, seq, ts_ms
+"""
+
+# DuckDB statement of encode_frame_events: the six-field JSON text with the
+# millisecond timestamp and plain base64.
+ENCODE_FRAME_EVENTS_SQL = r"""
+WITH a AS (
+  SELECT DISTINCT camera_id, seq, epoch_us(ts) // 1000 AS ts_ms, "rows", "cols", "type", pixels
+  FROM frame_archive
+  WHERE pixels IS NOT NULL AND "rows" > 0 AND "cols" > 0 AND "type" IN (0, 16, 24)
+    AND octet_length(pixels) = CAST("rows" AS BIGINT) * "cols" * ("type" // 8 + 1)
+)
+SELECT camera_id, seq,
+       '{"cameraId":' || to_json(camera_id) || ',"timestamp":"'
+       || strftime(make_timestamp(ts_ms * 1000), '%Y-%m-%d %H:%M:%S.%g') || '","rows":' || "rows"
+       || ',"cols":' || "cols" || ',"type":' || "type" || ',"data":"' || to_base64(pixels) || '"}' AS value
+FROM a
+"""
+
 # Each valid frame with a predecessor of equal size (previous valid frame in
 # (ts, seq) order), joined pixel by pixel with it: ``delta`` is the absolute
 # difference of the blurred images.
