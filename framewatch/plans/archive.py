@@ -90,6 +90,15 @@ SELECT camera_id, seq,
 FROM a
 """
 
+# Archived frames republished as keyed events numbered in (ts, seq) order.
+REPLAY_ARCHIVE_TO_TOPIC_SQL = ENCODE_FRAME_EVENTS_SQL[: ENCODE_FRAME_EVENTS_SQL.rindex("SELECT camera_id, seq,")] + r"""
+SELECT camera_id AS "key", camera_id, seq, row_number() OVER (PARTITION BY camera_id ORDER BY ts_ms, seq) AS order_in_camera,
+       '{"cameraId":' || to_json(camera_id) || ',"timestamp":"'
+       || strftime(make_timestamp(ts_ms * 1000), '%Y-%m-%d %H:%M:%S.%g') || '","rows":' || "rows"
+       || ',"cols":' || "cols" || ',"type":' || "type" || ',"data":"' || to_base64(pixels) || '"}' AS value
+FROM a
+"""
+
 # Each valid frame with a predecessor of equal size (previous valid frame in
 # (ts, seq) order), joined pixel by pixel with it: ``delta`` is the absolute
 # difference of the blurred images.

@@ -87,7 +87,7 @@ WITH m AS (
     TRY(from_base64(data || repeat('=', (4 - length(data) % 4) % 4))) AS pixels
   FROM f
 ), valid AS (
-  SELECT topic, "partition", "offset" AS seq, "key", msg_ts, camera_id, ts_ms, "rows", "cols", "type", pixels
+  SELECT topic, "partition", "offset" AS seq, "key", value, msg_ts, camera_id, ts_ms, "rows", "cols", "type", pixels
   FROM t
   WHERE camera_id <> '' AND ts_ms IS NOT NULL AND "rows" > 0 AND "cols" > 0 AND "type" IN (0, 16, 24)
     AND octet_length(pixels) = CAST("rows" AS BIGINT) * "cols" * ("type" // 8 + 1)
@@ -153,6 +153,18 @@ FROM (
 WHERE ts_ms - prev_ts_ms > 60000
 """
 
+DECODE_FRAMES_SQL = VALID_EVENTS_SQL + """
+SELECT "partition", seq, camera_id, ts_ms, "rows", "cols", "type", pixels FROM valid
+"""
+
+# The republished topic: payload camera id as key, original value bytes,
+# numbered per camera in (ts, seq, partition) order.
+WRITE_FRAME_EVENTS_SQL = VALID_EVENTS_SQL + """
+SELECT encode(camera_id) AS "key", value, "partition" AS src_partition, seq AS src_offset,
+       row_number() OVER (PARTITION BY camera_id ORDER BY ts_ms, seq, "partition", topic) AS order_in_camera
+FROM valid
+"""
+
 LATE_FRAMES_SQL = VALID_EVENTS_SQL + """
 SELECT camera_id, ts_ms, seq, "partition", newest.ts_ms AS newest_ts_ms, newest.ts_ms - ts_ms AS lateness_ms
 FROM (

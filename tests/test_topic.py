@@ -159,6 +159,7 @@ def _duck(name):
         (AR.changed_pixel_ratio, AR.CHANGED_PIXEL_RATIO_SQL),
         (AR.mean_brightness, AR.MEAN_BRIGHTNESS_SQL),
         (AR.encode_frame_events, AR.ENCODE_FRAME_EVENTS_SQL),
+        (TP.decode_frames, TP.DECODE_FRAMES_SQL),
         (TP.late_frames, TP.LATE_FRAMES_SQL),
         (TP.dedupe_redelivered_events, TP.DEDUPE_REDELIVERED_EVENTS_SQL),
         (TP.key_mismatches, TP.KEY_MISMATCHES_SQL),
