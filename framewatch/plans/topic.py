@@ -165,6 +165,36 @@ SELECT encode(camera_id) AS "key", value, "partition" AS src_partition, seq AS s
 FROM valid
 """
 
+# Shape and byte lengths of every JSON-object message with the shape fields.
+FRAME_GEOMETRY_SQL = r"""
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", value FROM frame_messages),
+p AS (SELECT *, TRY(decode(value)) AS v FROM m),
+o AS (SELECT *, CASE WHEN coalesce(json_valid(v), false) AND json_type(CASE WHEN json_valid(v) THEN v END) = 'OBJECT' THEN v END AS vo FROM p),
+f AS (
+  SELECT "partition", "offset" AS seq,
+    CASE WHEN json_type(vo, '$.rows') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(vo, '$.rows') AS INTEGER) END AS "rows",
+    CASE WHEN json_type(vo, '$.cols') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(vo, '$.cols') AS INTEGER) END AS "cols",
+    CASE WHEN json_type(vo, '$.type') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(vo, '$.type') AS INTEGER) END AS "type",
+    CASE WHEN json_type(vo, '$.data') = 'VARCHAR'
+         THEN replace(replace(json_extract_string(vo, '$.data'), chr(13), ''), chr(10), '') END AS data
+  FROM o WHERE vo IS NOT NULL
+), g AS (
+  SELECT *, CASE WHEN "type" IN (0, 16, 24) THEN CAST("type" // 8 + 1 AS INTEGER) END AS channels,
+         CAST(octet_length(TRY(from_base64(data || repeat('=', (4 - length(data) % 4) % 4)))) AS BIGINT) AS actual_bytes
+  FROM f WHERE "rows" IS NOT NULL AND "cols" IS NOT NULL AND "type" IS NOT NULL AND data IS NOT NULL
+)
+SELECT "partition", seq, "rows", "cols", "type", channels,
+       CAST("rows" AS BIGINT) * "cols" * channels AS expected_bytes, actual_bytes,
+       coalesce(CAST("rows" AS BIGINT) * "cols" * channels = actual_bytes, false) AS matches
+FROM g
+"""
+
+HEAVY_HITTER_CAMERAS_SQL = VALID_EVENTS_SQL + """
+, c AS (SELECT camera_id, count(*) AS approx_frames FROM valid GROUP BY camera_id),
+n AS (SELECT sum(approx_frames) AS n FROM c)
+SELECT camera_id, approx_frames, approx_frames / n AS share FROM c, n WHERE approx_frames >= 0.01 * n
+"""
+
 LATE_FRAMES_SQL = VALID_EVENTS_SQL + """
 SELECT camera_id, ts_ms, seq, "partition", newest.ts_ms AS newest_ts_ms, newest.ts_ms - ts_ms AS lateness_ms
 FROM (

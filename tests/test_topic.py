@@ -160,6 +160,10 @@ def _duck(name):
         (AR.mean_brightness, AR.MEAN_BRIGHTNESS_SQL),
         (AR.encode_frame_events, AR.ENCODE_FRAME_EVENTS_SQL),
         (TP.decode_frames, TP.DECODE_FRAMES_SQL),
+        (TP.frame_geometry, TP.FRAME_GEOMETRY_SQL),
+        (TP.heavy_hitter_cameras, TP.HEAVY_HITTER_CAMERAS_SQL),
+        (CO.unconfigured_cameras, CO.UNCONFIGURED_CAMERAS_SQL),
+        (CO.config_revisions, CO.CONFIG_REVISIONS_SQL),
         (TP.late_frames, TP.LATE_FRAMES_SQL),
         (TP.dedupe_redelivered_events, TP.DEDUPE_REDELIVERED_EVENTS_SQL),
         (TP.key_mismatches, TP.KEY_MISMATCHES_SQL),
