@@ -20,6 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from framewatch.functions import columns as C
 from framewatch.operators import frames as FR
 from framewatch.plans import tables
+from framewatch.plans.topic import VALID_EVENTS_SQL
 from framewatch.session import new_work_dir, ship_package
 from framewatch.sinks import files as W
 from framewatch.sources.messages import frame_events, read_message_stream
@@ -27,6 +28,39 @@ from framewatch.streaming import detector as SD
 
 log = logging.getLogger("framewatch.streaming")
 
+# DuckDB statements of the stream jobs' results over the whole topic read in
+# one micro-batch; they equal the batch statements of the same questions.
+FRAME_COUNTS_STREAM_SQL = VALID_EVENTS_SQL + """
+SELECT camera_id, count(*) AS n_frames, max(ts_ms) AS last_ts_ms FROM valid GROUP BY camera_id
+"""
+
+CAMERA_STATUS_SQL = VALID_EVENTS_SQL + """
+SELECT camera_id, ts_ms, seq, "partition", "rows", "cols", "type" FROM (
+  SELECT *, row_number() OVER (PARTITION BY camera_id ORDER BY ts_ms DESC, seq DESC, "partition" DESC, topic DESC) AS rn FROM valid
+) WHERE rn = 1
+"""
+
+UPSERT_CAMERA_STATUS_SQL = VALID_EVENTS_SQL + """
+SELECT camera_id, ts_ms, seq, "partition", n_frames FROM (
+  SELECT *, row_number() OVER (PARTITION BY camera_id ORDER BY ts_ms DESC, seq DESC, "partition" DESC, topic DESC) AS rn,
+         count(*) OVER (PARTITION BY camera_id) AS n_frames
+  FROM valid
+) WHERE rn = 1
+"""
+
+DEDUPE_EVENTS_STREAM_SQL = VALID_EVENTS_SQL + """
+SELECT camera_id, ts_ms, first.seq AS seq, first."partition" AS "partition"
+FROM (
+  SELECT camera_id, ts_ms, min({'partition': "partition", 'seq': seq}) AS first
+  FROM valid GROUP BY camera_id, ts_ms, "rows", "cols", "type", pixels
+)
+"""
+
+READ_FRAME_EVENTS_SQL = """
+SELECT DISTINCT "key", value, topic, "partition", "offset", CAST("timestamp" AS TIMESTAMP) AS "timestamp", "timestampType"
+FROM frame_messages
+"""
+
 def _source(spark: SparkSession, tables_dir: str, max_files: int | None = 1) -> DataFrame:
     ship_package(spark)
     return read_message_stream(spark, tables.table_path(tables_dir, "frame_messages"), max_per_trigger=max_files)

@@ -100,3 +100,20 @@ def test_console_status_sink_runs(spark, work_dir):
     q.processAllAvailable()
     q.stop()
     assert q.lastProgress["numInputRows"] == 2
+
+
+@pytest.mark.parametrize(
+    "name", ["frame_counts_stream", "camera_status", "upsert_camera_status", "dedupe_events_stream", "read_frame_events"]
+)
+def test_stream_results_equal_their_sql(spark, name):
+    import duckdb
+
+    from conftest import tables_dir
+    from framewatch.streaming import jobs as ST
+
+    d = tables_dir("odd")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW frame_messages AS SELECT * FROM read_parquet('{os.path.join(d, 'frame_messages.parquet')}')")
+    want = sorted((tuple(r) for r in con.execute(getattr(ST, name.upper() + "_SQL")).fetchall()), key=repr)
+    got = sorted((tuple(r) for r in getattr(ST, name)(spark, d).collect()), key=repr)
+    assert got == want
