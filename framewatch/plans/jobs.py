@@ -17,6 +17,7 @@ from framewatch.operators import scan as S
 from framewatch.plans import archive as AR
 from framewatch.plans import motion as M
 from framewatch.plans import tables
+from framewatch.plans.topic import VALID_EVENTS_SQL
 from framewatch.session import new_work_dir
 from framewatch.sinks import files as W
 from framewatch.sources.archive import archive_rejects
@@ -24,6 +25,11 @@ from framewatch.sources.messages import MESSAGE_IDS, MESSAGE_ORDER, frame_events
 
 DEFAULT_BACKFILL_DATES = ("2026-03-04", "2026-03-05")
 
+# DuckDB statement of the frames archive_frame_events writes.
+ARCHIVE_FRAME_EVENTS_SQL = VALID_EVENTS_SQL + """
+SELECT camera_id, make_timestamp(ts_ms * 1000) AS ts, seq, "partition", "rows", "cols", "type", pixels FROM valid
+"""
+
 
 def _out(spark: SparkSession, path: str | None, name: str) -> str:
     return path or new_work_dir(spark, name)

@@ -165,6 +165,30 @@ SELECT encode(camera_id) AS "key", value, "partition" AS src_partition, seq AS s
 FROM valid
 """
 
+# Every distinct message parsed with the fixed schema; fields that are absent
+# or of the wrong JSON type are null, and so are all fields of a value that
+# is not a JSON object.
+PARSE_FRAME_EVENTS_SQL = r"""
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", value FROM frame_messages),
+p AS (SELECT *, TRY(decode(value)) AS v FROM m),
+o AS (SELECT *, CASE WHEN coalesce(json_valid(v), false) AND json_type(CASE WHEN json_valid(v) THEN v END) = 'OBJECT' THEN v END AS vo FROM p),
+f AS (
+  SELECT "partition", "offset" AS seq,
+    CASE WHEN json_type(vo, '$.cameraId') = 'VARCHAR' THEN json_extract_string(vo, '$.cameraId') END AS camera_id,
+    CASE WHEN json_type(vo, '$.timestamp') = 'VARCHAR' THEN json_extract_string(vo, '$.timestamp') END AS ts_text,
+    CASE WHEN json_type(vo, '$.rows') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(vo, '$.rows') AS INTEGER) END AS "rows",
+    CASE WHEN json_type(vo, '$.cols') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(vo, '$.cols') AS INTEGER) END AS "cols",
+    CASE WHEN json_type(vo, '$.type') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(vo, '$.type') AS INTEGER) END AS "type",
+    CASE WHEN json_type(vo, '$.data') = 'VARCHAR' THEN json_extract_string(vo, '$.data') END AS data
+  FROM o
+)
+SELECT "partition", seq, camera_id,
+       CASE WHEN regexp_full_match(ts_text, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?Z?')
+            THEN epoch_us(TRY_CAST(replace(rtrim(ts_text, 'Z'), 'T', ' ') AS TIMESTAMP)) // 1000 END AS ts_ms,
+       "rows", "cols", "type", data
+FROM f
+"""
+
 # Shape and byte lengths of every JSON-object message with the shape fields.
 FRAME_GEOMETRY_SQL = r"""
 WITH m AS (SELECT DISTINCT topic, "partition", "offset", value FROM frame_messages),

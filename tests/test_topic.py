@@ -161,6 +161,7 @@ def _duck(name):
         (AR.encode_frame_events, AR.ENCODE_FRAME_EVENTS_SQL),
         (TP.decode_frames, TP.DECODE_FRAMES_SQL),
         (TP.frame_geometry, TP.FRAME_GEOMETRY_SQL),
+        (TP.parse_frame_events, TP.PARSE_FRAME_EVENTS_SQL),
         (TP.heavy_hitter_cameras, TP.HEAVY_HITTER_CAMERAS_SQL),
         (CO.unconfigured_cameras, CO.UNCONFIGURED_CAMERAS_SQL),
         (CO.config_revisions, CO.CONFIG_REVISIONS_SQL),
@@ -172,8 +173,8 @@ def _duck(name):
     ],
 )
 def test_queries_equal_their_sql(spark, name, query, sql):
-    got = sorted(tuple(r) for r in query(spark, tables_dir(name)).collect())
-    want = sorted(tuple(r) for r in _duck(name).execute(sql).fetchall())
+    got = sorted((tuple(r) for r in query(spark, tables_dir(name)).collect()), key=repr)
+    want = sorted((tuple(r) for r in _duck(name).execute(sql).fetchall()), key=repr)
     assert len(got) == len(want)
     for a, b in zip(got, want):
         assert len(a) == len(b)
