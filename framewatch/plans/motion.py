@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from framewatch.operators import detect as D
 from framewatch.plans import tables
+from framewatch.plans.topic import VALID_EVENTS_SQL
 from framewatch.sources.messages import MESSAGE_IDS, MESSAGE_ORDER, frame_events, valid_only
 
 
@@ -426,6 +427,21 @@ def box_tracks(spark: SparkSession, tables_dir: str, cell: int = TRACK_CELL) ->
     )
 
 
+# DuckDB statement of predecessor_drift over the view ``frame_messages``.
+PREDECESSOR_DRIFT_SQL = VALID_EVENTS_SQL + r"""
+, w AS (
+  SELECT camera_id, ts_ms, seq, "partition",
+         lag(seq) OVER (PARTITION BY camera_id ORDER BY ts_ms, seq, "partition", topic) AS batch_prev_seq,
+         lag("partition") OVER (PARTITION BY camera_id ORDER BY ts_ms, seq, "partition", topic) AS batch_prev_partition,
+         lag(seq) OVER (PARTITION BY camera_id ORDER BY msg_ts, "partition", seq, topic) AS stream_prev_seq,
+         lag("partition") OVER (PARTITION BY camera_id ORDER BY msg_ts, "partition", seq, topic) AS stream_prev_partition
+  FROM valid
+)
+SELECT * FROM w
+WHERE batch_prev_seq IS DISTINCT FROM stream_prev_seq OR batch_prev_partition IS DISTINCT FROM stream_prev_partition
+"""
+
+
 def predecessor_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frames whose stream predecessor differs from their batch predecessor.
 
