@@ -236,6 +236,35 @@ def sample_motion_frames(spark: SparkSession, tables_dir: str, fraction: float =
     )
 
 
+def _camera_state_sql() -> str:
+    from framewatch.plans import archive as AR
+
+    gray_rest = AR.ARCHIVE_GRAY_PIXELS_SQL[AR.ARCHIVE_GRAY_PIXELS_SQL.index("px AS ("):].rstrip()
+    blur_ctes = AR.BLUR_FRAMES_SQL[len(AR.ARCHIVE_GRAY_PIXELS_SQL) : AR.BLUR_FRAMES_SQL.rindex("SELECT camera_id")]
+    return (
+        VALID_EVENTS_SQL
+        + """
+, a AS (
+  SELECT camera_id, seq, ts_ms, "rows", "cols", "type" // 8 + 1 AS ch, hex(pixels) AS hx FROM (
+    SELECT *, row_number() OVER (PARTITION BY camera_id ORDER BY ts_ms DESC, seq DESC, "partition" DESC, topic DESC) AS rn
+    FROM valid
+  ) WHERE rn = 1
+), """
+        + gray_rest
+        + blur_ctes
+        + """
+SELECT b.camera_id, a.ts_ms, b.seq, b."rows", b."cols", CAST(sum((b.p + 1) * b.blurred) AS BIGINT) AS blurred_checksum
+FROM b JOIN a ON a.camera_id = b.camera_id
+GROUP BY b.camera_id, a.ts_ms, b.seq, b."rows", b."cols"
+"""
+    )
+
+
+# DuckDB statement of camera_state: each camera's last valid frame, its gray
+# image and blur recomputed pixel by pixel as in the archive statements.
+CAMERA_STATE_SQL = _camera_state_sql()
+
+
 def camera_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The state the detector keeps per camera after all input.
 
