@@ -170,3 +170,25 @@ def test_late_drop_against_arrival_walk(spark):
             stored = (f, cur)
     got = {(r.partition, r.seq): (r.dropped, r.prev_seq, r.n_boxes) for r in M.late_drop_detections(spark, d).collect()}
     assert got == expected
+
+
+def test_row_order_and_partition_count_do_not_matter(spark):
+    from framewatch.plans import tables
+
+    d = tables_dir("odd")
+    msgs = tables.messages(spark, d)
+
+    def run(df):
+        return sorted(
+            (r.partition, r.seq, r.prev_seq, tuple(tuple(b) for b in r.boxes), r.is_last)
+            for r in M.detections_of(df).collect()
+        )
+
+    base = run(msgs)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        shuffled = run(msgs.repartition(5).orderBy(F.rand(7)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert shuffled == base
