@@ -6,20 +6,61 @@ returns the operator's result, with long texts reduced to counts and digests.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewatch.llm import repeats, simhash
+from framewatch.llm import mixing, packing, quality, repeats, simhash
+from framewatch.llm.bpe import Vocabulary, token_count
 from framewatch.plans.tables import table_path
 from framewatch.session import checkpoint_root, ship_package
 
 
+#: Vocabulary file inside the folder that TOKENIZER_DIR names.
+VOCABULARY = "byte_bpe_50k.json"
+TOKEN_LIMIT = 512
+
+
+def _vocabulary(folder: str | None = None) -> Vocabulary:
+    return Vocabulary.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY))
+
+
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     ship_package(spark)
     checkpoint_root(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's text statistics and whether it is kept."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
+    counts = [f"stats.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    return quality.judge(docs).select("doc_id", *counts, "base_failed", "kept")
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mixture of all sources takes."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    mixed = mixing.mix(docs, ["doc_id", "size"])
+    return mixed.select("doc_id", "size", "source_size", "target", mixing.taken_words(F.col("takes")).alias("taken"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of tokens of each document, and whether a model's limit is passed."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes")
+    counted = docs.select("doc_id", size, token_count(spark, _vocabulary(), F.col("text")).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    pieces = packing.token_pieces(_table(spark, tables_dir, "documents"), _vocabulary()).checkpoint()
+    packed = packing.pack(pieces).withColumnRenamed("id", "doc_id")
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint and its group of near-duplicates."""
     groups = simhash.near_duplicates(_table(spark, tables_dir, "documents"))
