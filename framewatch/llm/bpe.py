@@ -138,13 +138,17 @@ class Vocabulary:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text; none for null. Special strings are single tokens."""
-        cuts = [[part for piece in _pieces(t or "") for part in self._split(piece)] for t in texts]
-        if len(self._known) > _CACHED:
-            self._known.clear()
-        new = sorted(w for w in set().union(*cuts) if w not in self._known)
+        if len(self._known) > _CACHED or not self._known:
+            self._known = {s: i.to_bytes(4, "little") for s, i in self.special.items()}
+        words = [[part for piece in _pieces(t or "") for part in self._split(piece)] for t in texts]
+        ids = [list(map(self._known.get, w)) for w in words]
+        gaps = [[i for i, x in enumerate(found) if x is None] if None in found else [] for found in ids]
+        new = sorted({w[i] for w, missing in zip(words, gaps) for i in missing})
         self._known.update(zip(new, self.encode_words([w.encode() for w in new])))
-        self._known.update({s: i.to_bytes(4, "little") for s, i in self.special.items()})
-        return [b"".join(map(self._known.__getitem__, c)) for c in cuts]
+        for w, found, missing in zip(words, ids, gaps):
+            for i in missing:
+                found[i] = self._known[w[i]]
+        return [b"".join(found) for found in ids]
 
     def count(self, texts: list[str | None]) -> list[int]:
         """Number of tokens of each text."""

@@ -13,7 +13,7 @@ Everything runs as built-in column functions.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,43 +29,56 @@ GROUP_DOCS = 300  # documents for limits of a group's own
 RATES = {"symbol_rate": 0.15, "capital_rate": 0.3, "dup_line_rate": 0.3, "repeat_rate": 0.2, "word_length": 3.0}
 
 
-def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with a struct column ``stats`` of counts over the whole text; zeros for null and empty texts.
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body names it.
+
+    A plain column would be computed again for every element wherever the
+    optimizer moves an expression that uses it inside a lambda.
+    """
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
-    ``n_repeat_words`` counts the words that lie in a 3-word window found twice
-    or more in the text. Where window hashes repeat, they are sorted with their
-    positions, so equal ones meet; each repeated window then covers the words up to
-    the next one, three at most.
+
+def _repeated_words(words: Column) -> Column:
+    """Number of words that lie in a 3-word window found twice or more.
+
+    Where window hashes repeat, they are sorted with their positions, so equal
+    ones meet; each repeated window then covers the words up to the next one, three
+    at most.
     """
+    starts = F.when(F.size(words) >= 3, F.sequence(F.lit(0), F.size(words) - 3)).otherwise(F.array().cast("array<int>"))
+    hashes = F.transform(starts, lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))
+
+    def again(windows: Column) -> Column:
+        same = lambda w, i: F.coalesce(w["h"] == F.get(windows, i)["h"], F.lit(False))
+        return F.sort_array(F.transform(F.filter(windows, lambda w, i: same(w, i + 1) | same(w, i - 1)), lambda w: w["i"]))
+
+    def covered(places: Column) -> Column:
+        start = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(-3).alias("last"))
+        step = lambda a, i: F.struct((a["n"] + F.least(i - a["last"], F.lit(3))).alias("n"), i.alias("last"))
+        return F.aggregate(places, start, step)["n"]
+
+    placed = lambda h: F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i"))))
+    some = lambda h: covered(_let(placed(h), again))
+    return _let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0).cast("bigint")).otherwise(some(h)))
+
+
+def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with a struct column ``stats`` of counts over the whole text; zeros for null and empty texts."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    n, words = F.size("_words"), F.col("_words")
-    starts = F.when(n >= 3, F.sequence(F.lit(0), n - 3)).otherwise(F.array().cast("array<int>"))
-    window = lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
-    placed = F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    unique = F.size(F.array_distinct("_windows")) == F.size("_windows")
-    hash_at = lambda i: F.get(F.col("_sorted"), i)["h"]
-    again = F.filter("_sorted", lambda w, i: (w["h"] == hash_at(i + 1)) | F.coalesce(w["h"] == hash_at(i - 1), F.lit(False)))
-    places = (
-        docs.withColumn("_words", F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
-        .withColumn("_windows", F.transform(starts, window))
-        .withColumn("_sorted", F.when(~unique, placed).otherwise(F.array().cast("array<struct<h:bigint,i:int>>")))
-        .withColumn("_places", F.sort_array(F.transform(again, lambda w: w["i"])))
-    )
-    covered = F.aggregate(
-        "_places", F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(-3).alias("last")),
-        lambda a, i: F.struct((a["n"] + F.least(i - a["last"], F.lit(3))).alias("n"), i.alias("last")),
-    )["n"]
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD))
-    stats = F.struct(
-        F.size("_words").cast("bigint").alias("n_words"),
-        F.char_length(F.array_join("_words", "")).cast("bigint").alias("word_chars"),
+    of_lines = lambda x: F.struct(F.size(x).cast("bigint").alias("n"), F.size(F.array_distinct(x)).cast("bigint").alias("distinct"))
+    stats = lambda words, line: F.struct(
+        F.size(words).cast("bigint").alias("n_words"),
+        F.char_length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
-        (F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint").alias("n_dup_lines"),
-        covered.alias("n_repeat_words"),
+        (line["n"] - line["distinct"]).alias("n_dup_lines"),
+        _repeated_words(words).alias("n_repeat_words"),
         F.regexp_count(text, F.lit(r"\p{Lu}")).cast("bigint").alias("n_capitals"),
-        F.size(lines).cast("bigint").alias("n_lines"),
+        line["n"].alias("n_lines"),
     )
-    return places.select(*[c for c in docs.columns if c != "stats"], stats.alias("stats"))
+    words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+    counted = _let(words, lambda w: _let(_let(lines, of_lines), lambda line: stats(w, line)))
+    return docs.select(*[c for c in docs.columns if c != "stats"], counted.alias("stats"))
 
 
 def _rates() -> dict[str, Column]:
@@ -79,24 +92,26 @@ def _rates() -> dict[str, Column]:
     }
 
 
-def usual_rates(passed: DataFrame, lang_col: str = "lang", source_col: str = "source") -> DataFrame:
+def usual_rates(judged: DataFrame, lang_col: str = "lang", source_col: str = "source") -> DataFrame:
     """``(_lang, _source, _usual)``: low decile and median of every rate for each language and source.
 
-    ``passed`` has the column ``stats``. A group of fewer than ``GROUP_DOCS``
-    documents has its language's values, or those of all documents where the
-    language is as small. Null is a language or source like any other.
+    ``judged`` has the columns ``stats`` and ``base_failed``; texts that fail the fixed
+    rules don't count. A group of fewer than ``GROUP_DOCS`` documents has its
+    language's values, or those of all documents where the language is as small.
+    Null is a language or source like any other.
     """
     rates = _rates()
-    groups = passed.groupBy(F.col(lang_col).alias("_lang"), F.col(source_col).alias("_source")).agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(c).alias(r) for r, c in rates.items()]
+    counted = lambda c: F.when(~F.col("base_failed"), c)
+    groups = judged.groupBy(F.col(lang_col).alias("_lang"), F.col(source_col).alias("_source")).agg(
+        F.count(counted(F.lit(1))).alias("n"), *[F.kll_sketch_agg_double(counted(c)).alias(r) for r, c in rates.items()]
     )
     lang, everything = Window.partitionBy("_lang"), Window.partitionBy()
 
     def usual(rate: str) -> Column:
         merged = F.kll_merge_agg_double(rate)
         sketch = F.when(F.col("n") >= GROUP_DOCS, F.col(rate)).when(F.sum("n").over(lang) >= GROUP_DOCS, merged.over(lang))
-        quantiles = F.kll_sketch_get_quantile_double(sketch.otherwise(merged.over(everything)), F.array(F.lit(0.1), F.lit(0.5)))
-        return quantiles.alias(rate)
+        some = F.when(F.sum("n").over(everything) > 0, sketch.otherwise(merged.over(everything)))
+        return F.kll_sketch_get_quantile_double(some, F.array(F.lit(0.1), F.lit(0.5))).alias(rate)
 
     return groups.select("_lang", "_source", F.struct(*map(usual, rates)).alias("_usual"))
 
@@ -113,11 +128,12 @@ def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sourc
     stats = F.col("stats")
     failed = (stats["n_words"] < MIN_WORDS) | (100 * stats["n_repeat_words"] > MAX_REPEATED * stats["n_words"])
     judged = text_statistics(docs, text_col).withColumn("base_failed", failed)
-    usual = usual_rates(judged.where(~F.col("base_failed")), lang_col, source_col)
+    usual = usual_rates(judged, lang_col, source_col)
     same = F.col(lang_col).eqNullSafe(F.col("_lang")) & F.col(source_col).eqNullSafe(F.col("_source"))
     outside = []
     for rate, value in _rates().items():
         low, middle = F.col("_usual")[rate][0], F.col("_usual")[rate][1]
         outside.append(F.abs(value - middle) > F.greatest(REACH * (middle - low), F.lit(RATES[rate])))
-    kept = ~F.col("base_failed") & ~F.coalesce(reduce(Column.__or__, outside), F.lit(False))
+    # One value, not a conjunction: a filter on part of it would compute the statistics a second time.
+    kept = F.greatest(F.col("base_failed"), *outside) == F.lit(False)
     return judged.join(usual, same, "left").withColumn("kept", kept).drop("_lang", "_source", "_usual")

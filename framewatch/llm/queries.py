@@ -11,10 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewatch.llm import mixing, packing, quality, repeats, simhash
+from framewatch.llm import mixing, packing, quality, repeats, simhash, vectors, warc
 from framewatch.llm.bpe import Vocabulary, token_count
+from framewatch.llm.html_text import page_text
 from framewatch.plans.tables import table_path
-from framewatch.session import checkpoint_root, ship_package
+from framewatch.session import checkpoint_root, new_work_dir, ship_package
 
 
 #: Vocabulary file inside the folder that TOKENIZER_DIR names.
@@ -32,6 +33,12 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each page."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", page_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
 def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's text statistics and whether it is kept."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
@@ -42,7 +49,7 @@ def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mixture of all sources takes."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
-    mixed = mixing.mix(docs, ["doc_id", "size"])
+    mixed = mixing.mix(docs.checkpoint(), ["doc_id", "size"])
     return mixed.select("doc_id", "size", "source_size", "target", mixing.taken_words(F.col("takes")).alias("taken"))
 
 
@@ -54,6 +61,21 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's near-duplicates by count, and the one that stands for its group."""
+    linked = vectors.linked_vectors(_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
+    return linked.withColumnRenamed("id", "vec_id").withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captures of all pages, read back from the archives that they were written to."""
+    path = f"{new_work_dir(spark, 'archives')}/warc"
+    warc.write_archives(warc.records(_table(spark, tables_dir, "pages")), path)
+    ids = {c: F.col(c).cast("bigint") for c in ("page_id", "refers_to")}
+    columns = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "part", "place")
+    return warc.capture_history(spark, path).withColumns(ids).select(*columns)
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     pieces = packing.token_pieces(_table(spark, tables_dir, "documents"), _vocabulary()).checkpoint()
