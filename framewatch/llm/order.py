@@ -1,4 +1,4 @@
-"""Running totals within a key that may hold most of all rows."""
+"""Running totals within a key that may hold most of all rows, and samples of a bounded size."""
 
 from __future__ import annotations
 
@@ -25,3 +25,8 @@ def running_total(df: DataFrame, key: str, order: list[str], value: Column, out:
     inner = rows.withColumn("_inner", F.coalesce(F.sum("_value").over(before), F.lit(0)))
     joined = inner.join(F.broadcast(base), F.col(key).eqNullSafe(F.col("_key")) & (F.col("_bucket") == F.col("_of")))
     return joined.withColumn(out, F.col("_inner") + F.col("_base")).drop("_value", "_bucket", "_key", "_of", "_inner", "_base")
+
+
+def in_sample(hash64: Column, wanted: int, total: int) -> Column:
+    """Whether a row is one of about ``wanted`` of ``total`` rows, chosen by a 64-bit hash of its identity."""
+    return hash64 <= F.lit(min((1 << 63) - 1, (wanted << 64) // max(total, 1) - (1 << 63)))

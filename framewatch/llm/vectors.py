@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from framewatch.llm.order import in_sample
 from framewatch.operators.components import connected_components
 
 MIN_COSINE = 0.9
@@ -131,9 +132,9 @@ def linked_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "e
     if total == 0:
         return keyed.select("id", F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"))
 
-    sample = distinct.orderBy("key").limit(AXES_SAMPLE).select("v").collect()
-    points = _unit([np.pad(np.array(r.v, "<f8"), (0, dims - len(r.v))).tobytes() for r in sample], dims)
-    axes = np.linalg.eigh(np.cov(points.T).reshape(dims, dims) if len(points) > 1 else np.eye(dims))[1][:, ::-1][:, :AXES]
+    sample = distinct.where(in_sample(F.col("key.a"), AXES_SAMPLE, total)).select("v").collect()
+    points = _unit([np.pad(np.array(r.v, "<f8"), (0, dims - len(r.v))).tobytes() for r in sample], dims) if len(sample) > 1 else np.eye(dims)
+    axes = np.linalg.eigh(np.cov(points.T).reshape(dims, dims) if dims > 1 else np.eye(1))[1][:, ::-1][:, :AXES]
     eps = float(np.sqrt(max(0.0, 2 - 2 * cosine)))
     size = max(BLOCK, -(-total // MAX_BLOCKS))
 

@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framewatch.llm.order import in_sample
+
 MIN_SHARED = 100  # bytes of a payload from which copies are revisits
 RANGE = 20_000  # captures merged together, on average
 SAMPLE = 10_000  # captures whose keys divide the range
@@ -179,10 +181,10 @@ def capture_history(spark: SparkSession, path: str) -> DataFrame:
 
     captures = files.mapInArrow(runs, f"run string, {CAPTURE}").checkpoint()
     total = captures.count()
-    spread = captures.orderBy(F.xxhash64("page_id", "url")).limit(SAMPLE).select("url_key", "captured", "page_id").collect()
+    spread = captures.where(in_sample(F.xxhash64("page_id", "url"), SAMPLE, total)).select("url_key", "captured", "page_id").collect()
     keys = sorted((r.url_key, r.captured, r.page_id or "") for r in spread)
-    parts = min(-(-total // RANGE), len(keys))
-    edges = [keys[i * len(keys) // parts] for i in range(1, parts)]
+    parts = min(-(-total // RANGE), len(keys) + 1)
+    edges = [keys[(i * len(keys) - 1) // parts] for i in range(1, parts)]
     after = [F.struct(*map(F.lit, e)) <= F.struct("url_key", "captured", F.coalesce("page_id", F.lit(""))) for e in edges]
     part = F.lit(0) if not after else F.aggregate(F.array(*after), F.lit(0), lambda n, x: n + x.cast("int"))
     fields = F.struct(*_NAMES)
