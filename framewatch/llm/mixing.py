@@ -153,7 +153,7 @@ def mix(
     width = F.lit(block_words)
     spans = placed.where("at IS NOT NULL").select("s", "at", "size")
     first, last = F.floor(F.col("at") / width), F.floor((F.col("at") + F.col("size") - 1) / width)
-    pieces = spans.select("*", F.explode(F.sequence(first, last)).alias("block")).join(drawn, ["s", "block"])
+    pieces = spans.select("*", F.explode(F.sequence(first, last)).alias("block")).join(drawn.hint("merge"), ["s", "block"])
     start = F.greatest(F.col("block") * width - F.col("at"), F.lit(0))
     end = F.least((F.col("block") + 1) * width - F.col("at"), F.col("size"))
     takes = pieces.groupBy(F.col("s").alias("_s"), F.col("at").alias("_at")).agg(
