@@ -17,8 +17,8 @@ def channels(type_col: Column) -> Column:
 
 
 def expected_bytes(rows: Column, cols: Column, type_col: Column) -> Column:
-    """rows * cols * channels as a 64-bit integer."""
-    return rows.cast("bigint") * cols.cast("bigint") * channels(type_col).cast("bigint")
+    """rows * cols * channels as a 64-bit integer, null where it does not fit one."""
+    return F.try_multiply(rows.cast("bigint") * cols.cast("bigint"), channels(type_col).cast("bigint"))
 
 
 def epoch_ms(ts: Column) -> Column:
@@ -42,16 +42,11 @@ def parse_event_ts(text: Column) -> Column:
 
 def millis_text(ms: Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss.SSS' of epoch milliseconds, in UTC."""
-    return _utc_text(ms, "yyyy-MM-dd HH:mm:ss.SSS")
-
-
-def _utc_text(ms: Column, fmt: str) -> Column:
-    # timestamp_ntz holds wall-clock time with no zone, so formatting it does
-    # not depend on the session time zone.
-    ntz = F.make_timestamp_ntz(
-        F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)
-    )
-    return F.date_format(F.timestamp_add("MILLISECOND", ms, ntz), fmt)
+    # A zone-free timestamp cast to text keeps its wall-clock time; date_format
+    # would take it through the session time zone.
+    start = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    text = F.timestamp_add("MILLISECOND", ms, start).cast("string")
+    return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 3), 3, "0"))
 
 
 def short_millis_text(ms: Column) -> Column:
@@ -59,23 +54,22 @@ def short_millis_text(ms: Column) -> Column:
 
     At least one fraction digit is kept: '.0', '.12', '.345'.
     """
-    full = _utc_text(ms, "yyyy-MM-dd HH:mm:ss.SSS")
-    trimmed = F.regexp_replace(full, "0+$", "")
+    trimmed = F.regexp_replace(millis_text(ms), "0+$", "")
     return F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
 
 
 def split_list(text: Column) -> Column:
     """Comma-separated list with trailing empty items dropped and items trimmed.
 
-    Null text gives null.
+    Null text gives null, and text of commas only an empty list.
     """
     items = F.split(F.regexp_replace(text, ",+$", ""), ",", -1)
-    return F.transform(items, lambda s: F.trim(s))
+    return F.when(text.rlike("^,+$"), F.array().cast("array<string>")).otherwise(F.transform(items, lambda s: F.trim(s)))
 
 
 def list_size(text: Column) -> Column:
     """Number of items of a comma-separated list, null for null text."""
-    return F.size(F.split(F.regexp_replace(text, ",+$", ""), ",", -1)).cast("int")
+    return F.when(text.isNotNull(), F.size(split_list(text))).cast("int")
 
 
 def safe_name(text: Column) -> Column:

@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from framewatch.functions import columns as C
 from framewatch.schemas import EVENT_FIELDS, EVENT_SCHEMA, MESSAGE_SCHEMA
@@ -79,6 +80,15 @@ def read_message_stream(
     return reader.schema(MESSAGE_SCHEMA).options(**opts).load(stream_path(path))
 
 
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """Each (topic, partition, offset) of a message stream once, however late it is read again.
+
+    There is no watermark, so no message is ever dropped as late. The state
+    store keeps one key for every message read.
+    """
+    return messages.dropDuplicates(["topic", "partition", "offset"])
+
+
 def _reason(value_text: Column, keys: Column, e: Column, ts: Column, pixels: Column) -> Column:
     missing = F.lit(False)
     for f in EVENT_FIELDS:
@@ -95,7 +105,7 @@ def _reason(value_text: Column, keys: Column, e: Column, ts: Column, pixels: Col
         .when((e["rows"] <= 0) | (e["cols"] <= 0), F.lit("bad_shape"))
         .when(~e["type"].isin(0, 16, 24), F.lit("bad_type"))
         .when(pixels.isNull(), F.lit("bad_base64"))
-        .when(F.octet_length(pixels).cast("bigint") != exp, F.lit("length_mismatch"))
+        .when(~F.octet_length(pixels).cast("bigint").eqNullSafe(exp), F.lit("length_mismatch"))
     )
 
 
@@ -111,9 +121,12 @@ def frame_events(messages: DataFrame, strict: bool = False) -> DataFrame:
     offsets are not removed here.
     """
     value_text = messages["value"].cast("string")
-    # An explicit option keeps the optimizer from splitting the parse into
-    # one from_json per field, so each value is parsed once.
-    e = F.from_json(value_text, EVENT_SCHEMA, {"mode": "PERMISSIVE"})
+    # The parser stops at the end of the first object. As the only item of a
+    # list, a value with anything after its object is not accepted. An explicit option
+    # keeps the optimizer from splitting the parse into one from_json per field,
+    # so each value is parsed once.
+    listed = F.concat(F.lit("["), value_text, F.lit("]"))
+    items = F.from_json(listed, ArrayType(EVENT_SCHEMA), {"mode": "PERMISSIVE"})
     df = messages.select(
         F.col("key").cast("string").alias("key_text"),
         "key",
@@ -123,12 +136,15 @@ def frame_events(messages: DataFrame, strict: bool = False) -> DataFrame:
         F.col("offset").alias("seq"),
         F.col("timestamp").alias("msg_ts"),
         value_text.alias("value_text"),
-        F.json_object_keys(value_text).alias("json_keys"),
-        e.alias("e"),
+        F.when(F.json_array_length(listed) == 1, F.json_object_keys(value_text)).alias("json_keys"),
+        items.alias("items"),
     )
+    df = df.withColumn("e", F.when(F.size("items") == 1, F.col("items")[0])).drop("items")
     raw_ts = C.parse_event_ts(F.col("e.timestamp"))
     ts_ms = C.epoch_ms(raw_ts)
-    pixels = F.try_to_binary(F.regexp_replace(F.col("e.data"), "[\r\n]", ""), F.lit("base64"))
+    # Line breaks are allowed in the data; the decoder would skip other white space too.
+    spaced = F.col("e.data").rlike(r"[^\S\r\n]")
+    pixels = F.when(~spaced, F.try_to_binary(F.regexp_replace(F.col("e.data"), "[\r\n]", ""), F.lit("base64")))
     df = df.select(
         "*",
         F.col("e.cameraId").alias("camera_id"),

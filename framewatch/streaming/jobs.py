@@ -23,7 +23,7 @@ from framewatch.plans import tables
 from framewatch.plans.topic import VALID_EVENTS_SQL
 from framewatch.session import new_work_dir, ship_package
 from framewatch.sinks import files as W
-from framewatch.sources.messages import frame_events, read_message_stream
+from framewatch.sources.messages import first_deliveries, frame_events, read_message_stream
 from framewatch.streaming import detector as SD
 
 log = logging.getLogger("framewatch.streaming")
@@ -72,6 +72,11 @@ def _run(query_builder, checkpoint: str):
     return q
 
 
+def _printed(df: DataFrame) -> str:
+    """All rows as a text table; one row for each camera."""
+    return df._jdf.showString(df.count(), 0, False)
+
+
 def run_detector(
     messages: DataFrame,
     sink_dir: str,
@@ -98,9 +103,9 @@ def detect_motion_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def idle_camera_timeout_stream(spark: SparkSession, tables_dir: str, idle_timeout_ms: int = 600_000) -> DataFrame:
-    """Detector whose per-camera state expires after ``idle_timeout_ms`` without frames.
+    """Detector that forgets a camera's frame after ``idle_timeout_ms`` without frames.
 
-    A camera whose state expired starts a new baseline: its next frame has no
+    After such a gap a camera starts a new baseline: its next frame has no
     predecessor and no boxes.
     """
     work = new_work_dir(spark, "idle-stream")
@@ -127,7 +132,7 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str, snapshots: bool
         ).parquet(os.path.join(out_dir, "rejects", f"batch={batch_id}"))
         status = det.where("batch_last").select("camera_id", "ts_ms", "seq", "partition", "rows", "cols", "type")
         status.write.mode("overwrite").parquet(os.path.join(out_dir, "status", f"batch={batch_id}"))
-        log.info("batch %s camera status:\n%s", batch_id, status._jdf.showString(50, 0, False))
+        log.info("batch %s camera status:\n%s", batch_id, _printed(status))
         if snapshots:
             mot = det.where(F.col("n_boxes") > 0).withColumn("file_name", C.snapshot_name(F.col("camera_id"), F.col("ts_ms")))
             drawn = mot.withColumn("a", FR.annotate(with_png=True)("pixels", "rows", "cols", "type", "boxes"))
@@ -145,7 +150,7 @@ def _processor_stream(messages: DataFrame) -> DataFrame:
         "prev_seq", "n_boxes", "boxes", "batch_last", "pixels",
         F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("reason"),
     )
-    rej = frame_events(messages).where(F.col("reason").isNotNull()).select(
+    rej = frame_events(first_deliveries(messages)).where(F.col("reason").isNotNull()).select(
         F.lit("reject").alias("kind"),
         F.lit(None).cast("string").alias("camera_id"), F.lit(None).cast("bigint").alias("ts_ms"),
         "seq", "partition", "topic",
@@ -177,30 +182,35 @@ def process_frame_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def camera_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each camera's last processed frame of every micro-batch, printed in update mode."""
+    """Each camera's last processed frame, printed after every micro-batch.
+
+    Returns the frame of the last micro-batch that had any of the camera.
+    """
     work = new_work_dir(spark, "status")
-    det = SD.detect_motion_stream(_source(spark, tables_dir), output_mode="update").where("batch_last")
+    det = SD.detect_motion_stream(_source(spark, tables_dir)).where("batch_last")
     status = det.select("camera_id", "ts_ms", "seq", "partition", "rows", "cols", "type")
     out = os.path.join(work, "status")
 
     def emit(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
-        log.info("camera status, batch %s:\n%s", batch_id, df._jdf.showString(50, 0, False))
+        log.info("camera status, batch %s:\n%s", batch_id, _printed(df))
 
-    _run(status.writeStream.outputMode("update").foreachBatch(emit), os.path.join(work, "checkpoint"))
-    return spark.read.parquet(out).select("camera_id", "ts_ms", "seq", "partition", "rows", "cols", "type")
+    _run(status.writeStream.outputMode("append").foreachBatch(emit), os.path.join(work, "checkpoint"))
+    frame = F.struct("ts_ms", "seq", "partition", "rows", "cols", "type")
+    last = spark.read.parquet(out).groupBy("camera_id").agg(F.max_by(frame, "batch").alias("frame"))
+    return last.select("camera_id", "frame.*")
 
 
 def start_camera_status_console(messages: DataFrame, checkpoint: str, trigger: str | None = None):
     """Start printing each camera's last frame of every micro-batch to the console.
 
     The same status as :func:`camera_status`, on Spark's ``console`` sink in
-    update mode. Returns the running ``StreamingQuery``.
+    append mode. Returns the running ``StreamingQuery``.
     """
-    det = SD.detect_motion_stream(messages, output_mode="update").where("batch_last")
+    det = SD.detect_motion_stream(messages).where("batch_last")
     status = det.select("camera_id", "ts_ms", "seq", "partition", "rows", "cols", "type")
-    writer = status.writeStream.outputMode("update").format("console").option("truncate", False).option(
-        "checkpointLocation", checkpoint
+    writer = status.writeStream.outputMode("append").format("console").options(
+        truncate=False, numRows=1_000_000_000, checkpointLocation=checkpoint
     )
     if trigger:
         writer = writer.trigger(processingTime=trigger)
@@ -224,11 +234,11 @@ def read_frame_events(spark: SparkSession, tables_dir: str, max_files: int = 1)
     """The topic read as a stream from the earliest offsets, one row per offset.
 
     Micro-batches are bounded (files per trigger here, offsets per trigger on
-    Kafka). Copies of one offset within the watermark delay are dropped.
+    Kafka). Further copies of an offset are dropped.
     """
     work = new_work_dir(spark, "messages")
     msgs = _source(spark, tables_dir, max_files)
-    uniq = msgs.withWatermark("timestamp", "1 hour").dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+    uniq = first_deliveries(msgs)
     sink = os.path.join(work, "messages")
     _run(uniq.writeStream.format("parquet").option("path", sink).outputMode("append"), os.path.join(work, "checkpoint"))
     return spark.read.parquet(sink)
@@ -243,12 +253,11 @@ def frame_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     work = new_work_dir(spark, "frame-counts")
     ev = SD.stream_frames(_source(spark, tables_dir)).drop("pixels")
-    uniq = ev.withWatermark("msg_ts", "1 hour").dropDuplicatesWithinWatermark(["topic", "partition", "seq"])
-    totals = uniq.groupBy("camera_id").agg(F.count("*").alias("n_frames"), F.max("ts_ms").alias("last_ts_ms"))
+    totals = ev.groupBy("camera_id").agg(F.count("*").alias("n_frames"), F.max("ts_ms").alias("last_ts_ms"))
     out = os.path.join(work, "totals")
 
     def emit(df: DataFrame, batch_id: int) -> None:
-        log.info("frame counts, batch %s:\n%s", batch_id, df._jdf.showString(50, 0, False))
+        log.info("frame counts, batch %s:\n%s", batch_id, _printed(df))
         df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
 
     _run(totals.writeStream.outputMode("update").foreachBatch(emit), os.path.join(work, "checkpoint"))
@@ -300,15 +309,11 @@ _FIRST_COPY = T.StructType(
 def _first_copy(key, batches, state: GroupState):
     import pandas as pd
 
-    if state.hasTimedOut:
-        state.remove()
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
     if state.exists:
         return
+    pdf = pd.concat(list(batches), ignore_index=True)
     first = pdf.sort_values(["partition", "seq"], kind="stable").iloc[[0]]
     state.update((True,))
-    state.setTimeoutTimestamp(int(first["ts_ms"].iloc[0]) + 600_000)
     yield first[["camera_id", "ts_ms", "seq", "partition"]]
 
 
@@ -316,17 +321,15 @@ def dedupe_events_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Producer-retry copies dropped on the stream: each frame passes once.
 
     Copies share camera, time, shape and a SHA-256 of the pixels. The first
-    copy to arrive passes (the least (partition, seq) within a micro-batch);
-    the key is remembered until the event-time watermark is 10 minutes past
-    the frame, which bounds the state.
+    copy to arrive passes (the least (partition, seq) within a micro-batch). Frames
+    may be late by any time, so the state keeps the key of every frame.
     """
     work = new_work_dir(spark, "dedupe-stream")
     ev = SD.stream_frames(_source(spark, tables_dir)).select(
         "camera_id", "ts_ms", "rows", "cols", "type", F.sha2("pixels", 256).alias("digest"), "partition", "seq",
-        F.timestamp_millis("ts_ms").alias("ts"),
-    ).withWatermark("ts", "10 minutes")
+    )
     out = ev.groupBy("camera_id", "ts_ms", "rows", "cols", "type", "digest").applyInPandasWithState(
-        _first_copy, _FIRST_COPY, _SEEN_STATE, "append", GroupStateTimeout.EventTimeTimeout
+        _first_copy, _FIRST_COPY, _SEEN_STATE, "append", GroupStateTimeout.NoTimeout
     )
     sink = os.path.join(work, "frames")
     _run(out.writeStream.format("parquet").option("path", sink).outputMode("append"), os.path.join(work, "checkpoint"))

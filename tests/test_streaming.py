@@ -37,13 +37,13 @@ def _message(cam: str, ts_s: int, offset: int, on: bool):
     return (cam.encode(), value, "t", 0, offset, None, 0)
 
 
-def _run_batches(spark, work_dir, batches, late="process"):
+def _run_batches(spark, work_dir, batches, **how):
     src = os.path.join(work_dir, "src")
     sink = os.path.join(work_dir, "sink")
     ck = os.path.join(work_dir, "ck")
     for i, batch in enumerate(batches):
         spark.createDataFrame(batch, MESSAGE_SCHEMA).coalesce(1).write.parquet(os.path.join(src, f"b{i:03d}"))
-        run_detector(read_message_stream(spark, os.path.join(src, "*", "*.parquet"), max_per_trigger=None), sink, ck, late=late)
+        run_detector(read_message_stream(spark, os.path.join(src, "*", "*.parquet"), max_per_trigger=None), sink, ck, **how)
         time.sleep(0.05)
     rows = spark.read.parquet(sink).collect()
     return {(r.camera_id, r.seq): (r.prev_seq, r.n_boxes) for r in rows}
@@ -54,6 +54,12 @@ def test_pairs_continue_across_batches(spark, work_dir):
     assert got == {("a", 1): (None, 0), ("a", 2): (1, 1)}
 
 
+def test_a_long_gap_starts_a_new_baseline(spark, work_dir):
+    batches = [[_message("a", 10, 1, False), _message("a", 30, 2, True)], [_message("a", 35, 3, False), _message("a", 50, 4, True)]]
+    got = _run_batches(spark, work_dir, batches, idle_timeout_ms=10_000)
+    assert got == {("a", 1): (None, 0), ("a", 2): (None, 0), ("a", 3): (2, 1), ("a", 4): (None, 0)}
+
+
 def test_disorder_within_a_batch_is_sorted(spark, work_dir):
     batch = [_message("a", 20, 1, True), _message("a", 10, 2, False), _message("a", 30, 3, True)]
     got = _run_batches(spark, work_dir, [batch])
@@ -117,3 +123,34 @@ def test_stream_results_equal_their_sql(spark, name):
     want = sorted((tuple(r) for r in con.execute(getattr(ST, name.upper() + "_SQL")).fetchall()), key=repr)
     got = sorted((tuple(r) for r in getattr(ST, name)(spark, d).collect()), key=repr)
     assert got == want
+
+
+@pytest.mark.parametrize(
+    "name", ["frame_counts_stream", "upsert_camera_status", "dedupe_events_stream", "read_frame_events", "detect_motion_stream"]
+)
+def test_micro_batches_lose_and_repeat_nothing(spark, work_dir, name):
+    """One file per partition, then messages of every partition read again in a later file."""
+    import duckdb
+
+    from conftest import tables_dir
+    from framewatch.streaming import jobs as ST
+
+    source = os.path.join(tables_dir("sf0.001"), "frame_messages.parquet")
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(source).coalesce(1)
+    table = os.path.join(work_dir, "frame_messages.parquet")
+    for part in (messages.where(f"partition = {i}") for i in range(3)):
+        part.write.mode("append").parquet(table)
+        time.sleep(1.1)  # files are read in the order of their times
+    messages.where("offset % 4 = 0").write.mode("append").parquet(table)
+    got = getattr(ST, name)(spark, work_dir).collect()
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW frame_messages AS SELECT * FROM read_parquet('{source}')")
+    if name == "detect_motion_stream":
+        want = con.execute(ST.VALID_EVENTS_SQL + 'SELECT "partition", seq FROM valid').fetchall()
+        got = [(r.partition, r.seq) for r in got]
+    elif name == "dedupe_events_stream":  # which copy comes first depends on the files
+        want = [r[:2] for r in con.execute(ST.DEDUPE_EVENTS_STREAM_SQL).fetchall()]
+        got = [(r.camera_id, r.ts_ms) for r in got]
+    else:
+        want = con.execute(getattr(ST, name.upper() + "_SQL")).fetchall()
+    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)

@@ -60,6 +60,10 @@ def test_crafted_bad_messages(spark):
         ('{"cameraId":"c","timestamp":"2026-03-04 10:15:02","rows":1,"cols":1,"type":8,"data":"AQ=="}', "bad_type"),
         ('{"cameraId":"c","timestamp":"2026-03-04 10:15:02","rows":1,"cols":1,"type":0,"data":"AQ!!ID"}', "bad_base64"),
         ('{"cameraId":"c","timestamp":"2026-03-04 10:15:02","rows":2,"cols":1,"type":0,"data":"AQ=="}', "length_mismatch"),
+        ('{"cameraId":"c","timestamp":"2026-03-04 10:15:02","rows":2147483647,"cols":2147483647,"type":24,"data":"AQ=="}', "length_mismatch"),
+        ('{"cameraId":"c","timestamp":"2026-03-04 10:15:02","rows":1,"cols":1,"type":0,"data":"A Q=="}', "bad_base64"),
+        (ok + " xyz", "not_json"),
+        (ok + "," + ok, "not_json"),
         (ok, None),
         ('{"cameraId":"c","timestamp":"2026-03-04T10:15:02.47Z","rows":1,"cols":2,"type":0,"data":"AQ\\r\\nI=","x":1}', None),
         ('{"cameraId":"c","timestamp":"2026-03-04 10:15:02.0","rows":1,"cols":1,"type":16,"data":"AQID"}', None),
@@ -73,8 +77,8 @@ def test_crafted_bad_messages(spark):
     for i, (_, reason) in enumerate(values):
         assert got[i][0] == reason, (i, got[i])
     assert all(r.is_valid == (r.reason is None) for r in rows_out)
-    assert got[11][1] == 1772619302470
-    assert got[12][1] == 1772619302470
+    assert got[15][1] == 1772619302470
+    assert got[16][1] == 1772619302470
 
 
 @pytest.mark.parametrize("name", ["odd", "sf0.01"])
@@ -282,3 +286,28 @@ def test_strict_mode_raises_on_bad_input(spark):
     assert CF.manifest(cfg).count() == 0
     with pytest.raises(Exception, match="cannot be paired in config 1"):
         CF.manifest(cfg, strict=True).collect()
+
+
+def test_time_text_is_utc_in_any_session_zone(spark):
+    from framewatch.functions import columns as C
+
+    times = spark.createDataFrame([(1772937000000,), (1772937000470,), (-1,)], "ms long")  # 02:30, skipped by New York's clocks
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [tuple(r) for r in times.select(C.millis_text(times["ms"]), C.short_millis_text(times["ms"])).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [
+        ("2026-03-08 02:30:00.000", "2026-03-08 02:30:00.0"),
+        ("2026-03-08 02:30:00.470", "2026-03-08 02:30:00.47"),
+        ("1969-12-31 23:59:59.999", "1969-12-31 23:59:59.999"),
+    ]
+
+
+def test_lists_of_commas_only_are_empty(spark):
+    from framewatch.functions import columns as C
+
+    lists = spark.createDataFrame([(",,,",), ("",), ("a, b,,",), (",a",), (None,)], "text string")
+    got = [tuple(r) for r in lists.select(C.split_list(lists["text"]), C.list_size(lists["text"])).collect()]
+    assert got == [([], 0), ([""], 1), (["a", "b"], 2), (["", "a"], 2), (None, None)]
