@@ -19,11 +19,12 @@ when one camera sends a large share of all frames:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -166,10 +167,15 @@ def attach_images(keyed: DataFrame, frames: DataFrame, ids: Sequence[str], image
     n = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = keyed.repartition(n, *ids)
     cur = keyed.join(frames.select(*ids, F.col(image).alias("image")), list(ids))
-    prev_img = frames.select(
-        *[F.col(c).alias(f"prev_{c}") for c in ids], F.col(image).alias("prev_image")
-    )
-    return cur.join(prev_img, [f"prev_{c}" for c in ids], "left")
+    # A frame without a predecessor looks itself up, so that such frames spread over
+    # all tasks instead of meeting under a null key, and then drops what it found.
+    asked = cur
+    for c in ids:
+        asked = asked.withColumn(f"_of_{c}", F.coalesce(f"prev_{c}", c))
+    prev_img = frames.select(*[F.col(c).alias(f"_of_{c}") for c in ids], F.col(image).alias("_found"))
+    found = asked.join(prev_img, [f"_of_{c}" for c in ids], "left")
+    has_prev = reduce(Column.__and__, [F.col(f"prev_{c}").isNotNull() for c in ids])
+    return found.select(*cur.columns, F.when(has_prev, F.col("_found")).alias("prev_image"))
 
 
 def _shape_of(batch: pa.RecordBatch):

@@ -15,7 +15,7 @@ from framewatch.operators import detect as D
 from framewatch.operators import frames as FR
 from framewatch.operators import scan as S
 from framewatch.plans import tables
-from framewatch.sources.archive import ARCHIVE_IDS, ARCHIVE_ORDER, valid_archive
+from framewatch.sources.archive import ARCHIVE_IDS, ARCHIVE_ORDER, valid_archive, valid_rows
 
 FRAME_COLS = ("ts_ms", "rows", "cols", "type", "pixels")
 
@@ -153,8 +153,13 @@ def _frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid_archive(tables.archive(spark, tables_dir), *FRAME_COLS)
 
 
+def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid frames with copies, for jobs that remove those once the pixels are gone."""
+    return valid_rows(tables.archive(spark, tables_dir), *FRAME_COLS)
+
+
 def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    blurred = D.unique_frames(D.blurred_frames(_frames(spark, tables_dir)), ARCHIVE_IDS)
+    blurred = D.unique_frames(D.blurred_frames(_rows(spark, tables_dir)), ARCHIVE_IDS)
     return D.frame_pairs(blurred, ARCHIVE_ORDER, ARCHIVE_IDS)
 
 
@@ -174,24 +179,24 @@ def detect_motion_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gray_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Luma of every valid frame, as sum and checksum."""
-    f = _frames(spark, tables_dir)
+    f = _rows(spark, tables_dir)
     return f.select("camera_id", "seq", "rows", "cols", FR.gray_stats(*FR.frame_args()).alias("g")).select(
         "camera_id", "seq", "rows", "cols", "g.gray_sum", "g.gray_checksum"
-    )
+    ).distinct()
 
 
 def mean_brightness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean, least and greatest gray level of every valid frame."""
-    f = _frames(spark, tables_dir)
+    f = _rows(spark, tables_dir)
     return f.select("camera_id", "seq", "ts_ms", FR.gray_stats(*FR.frame_args()).alias("g")).select(
         "camera_id", "seq", "ts_ms", "g.mean_gray", "g.min_gray", "g.max_gray"
-    )
+    ).distinct()
 
 
 def blur_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checksum of every valid frame's blurred gray image."""
-    f = _frames(spark, tables_dir)
-    return f.select("camera_id", "seq", "rows", "cols", FR.blur_checksum(*FR.frame_args()).alias("blur_checksum"))
+    f = _rows(spark, tables_dir)
+    return f.select("camera_id", "seq", "rows", "cols", FR.blur_checksum(*FR.frame_args()).alias("blur_checksum")).distinct()
 
 
 def frame_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,7 +291,7 @@ def latest_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``max_by`` combines map-side, so a busy camera adds one row per task to
     the shuffle, not all its frames.
     """
-    f = valid_archive(tables.archive(spark, tables_dir), "ts_ms", "rows", "cols", "type", "pixels").select(
+    f = _rows(spark, tables_dir).select(
         "camera_id", "ts_ms", "seq", "rows", "cols", "type", F.octet_length("pixels").cast("bigint").alias("pixel_len")
     )
     last = f.groupBy("camera_id").agg(
@@ -297,7 +302,7 @@ def latest_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resize_frames(spark: SparkSession, tables_dir: str, width: int = 640, height: int = 480) -> DataFrame:
     """Every valid frame resized to width x height, reported by its byte sum."""
-    f = _frames(spark, tables_dir)
+    f = _rows(spark, tables_dir)
     return f.select(
         "camera_id",
         "seq",
@@ -305,7 +310,7 @@ def resize_frames(spark: SparkSession, tables_dir: str, width: int = 640, height
         F.lit(width).alias("cols"),
         "type",
         FR.resized_pixel_sum(height, width)(*FR.frame_args()).alias("pixel_sum"),
-    )
+    ).distinct()
 
 
 def event_json(camera_id, ts_ms, rows, cols, type_, pixels) -> F.Column:

@@ -575,12 +575,11 @@ def unknown_event_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_cameras_hourly(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct cameras with valid frames per UTC hour (HyperLogLog++)."""
-    v = _valid(spark, tables_dir, "camera_id", "ts_ms")
+    """Approximate distinct cameras with valid frames per UTC hour (HyperLogLog++), exact below ten."""
     hour = (F.floor(F.col("ts_ms") / 3_600_000) * 3_600_000).cast("bigint")
-    return v.groupBy(hour.alias("hour_start_ms")).agg(
-        F.approx_count_distinct("camera_id", rsd).cast("bigint").alias("approx_cameras")
-    )
+    seen = _valid(spark, tables_dir, "camera_id", "ts_ms").select(hour.alias("hour_start_ms"), "camera_id").distinct()
+    few = F.when(F.count("*") < 10, F.count("*")).otherwise(F.approx_count_distinct("camera_id", rsd))
+    return seen.groupBy("hour_start_ms").agg(few.cast("bigint").alias("approx_cameras"))
 
 
 def heavy_hitter_cameras(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:

@@ -30,14 +30,23 @@ def archive_frames(archive: DataFrame) -> DataFrame:
     return archive.withColumn("ts_ms", C.epoch_ms(F.col("ts"))).withColumn("reason", reason)
 
 
+def valid_rows(archive: DataFrame, *cols: str) -> DataFrame:
+    """Valid archive rows as they were written, with the ids and ``cols``.
+
+    Jobs that reduce a frame to a few numbers do so on these rows and remove
+    copies afterwards, so no pixels are shuffled.
+    """
+    keep = list(dict.fromkeys(list(ARCHIVE_IDS) + list(cols)))
+    return archive_frames(archive).where(F.col("reason").isNull()).select(*keep)
+
+
 def valid_archive(archive: DataFrame, *cols: str) -> DataFrame:
     """Valid archive frames, one row per (camera_id, seq).
 
     Rows written twice are equal in every column, so a distinct over the kept
     columns removes the copies.
     """
-    keep = list(dict.fromkeys(list(ARCHIVE_IDS) + list(cols)))
-    return archive_frames(archive).where(F.col("reason").isNull()).select(*keep).distinct()
+    return valid_rows(archive, *cols).distinct()
 
 
 def archive_rejects(archive: DataFrame) -> DataFrame:
