@@ -131,6 +131,7 @@ def frame_pairs(
     ids: Sequence[str],
     bucket_ms: int = BUCKET_MS,
     image: str = "blurred",
+    wanted: Column | None = None,
 ) -> DataFrame:
     """Each frame with its comparable predecessor and both images.
 
@@ -139,11 +140,15 @@ def frame_pairs(
     predecessor is used only when its size equals the frame's; otherwise the
     frame starts a new baseline. Output: the key columns, ``prev_<id>`` and
     ``prev_ts_ms`` (null without a comparable predecessor), ``is_last``,
-    ``image`` and ``prev_image``.
+    ``image`` and ``prev_image``. With ``wanted``, a condition on the key
+    columns, predecessors still come from all frames, but only the frames that
+    meet it get images.
     """
     key_cols = list(dict.fromkeys(["camera_id", "ts_ms", *order, *ids, "rows", "cols"]))
     extra = ["_bucket"] if "_bucket" in frames.columns else []
     keyed = with_predecessor(frames.select(*key_cols, *extra), order, ids, bucket_ms)
+    if wanted is not None:
+        keyed = keyed.where(wanted)
     same = (F.col("prev_rows") == F.col("rows")) & (F.col("prev_cols") == F.col("cols"))
     prev_cols = list(dict.fromkeys(["ts_ms", *ids]))
     keyed = keyed.select(
@@ -266,6 +271,29 @@ def compare_pairs(
     return pairs.mapInArrow(run, schema)
 
 
+def boxes_per_setting(settings: Sequence[tuple[int, float]]):
+    """UDF over (image, prev_image, rows, cols): kept boxes under each (threshold, area limit).
+
+    Null without a predecessor. Regions are found once for each threshold.
+    """
+    least = {t: min(a for s, a in settings if s == t) for t, _ in settings}
+
+    @F.pandas_udf("array<int>")
+    def run(image: pd.Series, prev: pd.Series, rows: pd.Series, cols: pd.Series) -> pd.Series:
+        found = []
+        for cur, old, r, c in zip(image, prev, rows, cols):
+            if old is None:
+                found.append(None)
+                continue
+            a, b = (np.frombuffer(x, np.uint8).reshape(int(r), int(c)) for x in (old, cur))
+            d = P.delta(b, a)
+            areas = {t: [x["area"] for x in P.outer_regions(d > t, min_area=least[t])] for t in least}
+            found.append([sum(x > limit for x in areas[t]) for t, limit in settings])
+        return pd.Series(found, dtype=object)
+
+    return run
+
+
 def _arrow_field(f: T.StructField) -> pa.Field:
     from pyspark.sql.pandas.types import to_arrow_type
 
@@ -351,12 +379,14 @@ def detect_motion(
     min_area: float = MIN_AREA,
     bucket_ms: int = BUCKET_MS,
     outputs: Sequence[str] = ("boxes",),
+    wanted: Column | None = None,
 ) -> DataFrame:
     """The whole detector: one row per unique frame with its kept boxes.
 
     ``frames`` holds valid frames with ``camera_id, ts_ms``, the id and order
-    columns, ``rows, cols, type, pixels``; copies of a frame may repeat.
+    columns, ``rows, cols, type, pixels``; copies of a frame may repeat. Only
+    frames that meet ``wanted`` are compared and returned.
     """
     blurred = unique_frames(blurred_frames(frames), ids, bucket_ms)
-    pairs = frame_pairs(blurred, order, ids, bucket_ms)
+    pairs = frame_pairs(blurred, order, ids, bucket_ms, wanted=wanted)
     return compare_pairs(pairs, outputs, threshold, min_area)

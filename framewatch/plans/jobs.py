@@ -8,6 +8,7 @@ Output folders are created under the shared folder named by
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from framewatch.plans import archive as AR
 from framewatch.plans import motion as M
 from framewatch.plans import tables
 from framewatch.plans.topic import VALID_EVENTS_SQL
-from framewatch.session import new_work_dir
+from framewatch.session import checkpoint_root, new_work_dir
 from framewatch.sinks import files as W
 from framewatch.sources.archive import archive_rejects
 from framewatch.sources.messages import MESSAGE_IDS, MESSAGE_ORDER, frame_events, valid_only
@@ -41,7 +42,7 @@ def snapshot_frames(det: DataFrame, messages: DataFrame) -> DataFrame:
     Only the winning motion frame of each file name meets the original
     pixels, so drawing and encoding are done once per written file.
     """
-    named = M.named_snapshots(det).where("is_written")
+    named = M.named_snapshots(M.stored_motion(det)).where("is_written")
     px = valid_only(frame_events(messages)).select(
         *MESSAGE_IDS, "rows", "cols", "type", "pixels"
     ).distinct()
@@ -49,8 +50,8 @@ def snapshot_frames(det: DataFrame, messages: DataFrame) -> DataFrame:
     return j.withColumn("a", FR.annotate(with_png=True)("pixels", "rows", "cols", "type", "boxes"))
 
 
-def export_motion_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write one annotated PNG per motion file name and return what was written."""
+def write_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one annotated PNG per motion file name; returns the list of files with their sizes."""
     out_dir = _out(spark, out_dir, "snapshots")
     msgs = tables.messages(spark, tables_dir)
     snaps = snapshot_frames(M.detections_of(msgs), msgs)
@@ -60,10 +61,23 @@ def export_motion_snapshots(spark: SparkSession, tables_dir: str, out_dir: str |
         F.col("cols").alias("width"), F.col("rows").alias("height"),
         F.col("n_boxes").cast("int").alias("n_boxes"), F.col("a.png").alias("content"),
     )
-    W.write_files(snaps, out_dir).drop("bytes").write.mode("overwrite").parquet(meta_dir)
+    W.write_files(snaps, out_dir).write.mode("overwrite").parquet(meta_dir)
     return spark.read.parquet(meta_dir)
 
 
+def export_motion_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one annotated PNG per motion file name and return what was written."""
+    return write_snapshots(spark, tables_dir, out_dir).drop("bytes")
+
+
+def snapshot_storage_bytes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Space that the snapshots of each camera and day take, from the files written."""
+    files = write_snapshots(spark, tables_dir, out_dir)
+    return files.groupBy("camera_id", W.event_date().alias("day")).agg(
+        F.count("*").alias("n_files"), F.sum("bytes").alias("png_bytes")
+    )
+
+
 def archive_frame_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compact the topic into a decoded frame table partitioned by event date.
 
@@ -124,31 +138,36 @@ def republished_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def write_frame_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Republish valid events keyed by camera id, in time order per camera."""
+def write_frame_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None, topic: dict | None = None) -> DataFrame:
+    """Republish valid events keyed by camera id, in time order per camera.
+
+    They are written as message files and, with the Kafka options ``topic``, sent to that topic.
+    """
     out_dir = _out(spark, out_dir, "republished")
-    ev = republished_events(spark, tables_dir)
-    W.write_messages(ev.withColumn("_order", F.col("order_in_camera")), out_dir)
+    W.write_messages(republished_events(spark, tables_dir), out_dir, ["order_in_camera"], topic)
     return spark.read.parquet(out_dir)
 
 
-def replay_archive_to_topic(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def replay_archive_to_topic(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, topic: dict | None = None
+) -> DataFrame:
     """Publish archived frames as frame events keyed by camera, in (ts, seq) order.
 
+    They go to ``<out>/messages`` and, with the Kafka options ``topic``, to that topic.
     Invalid archive frames are written to ``<out>/rejects`` with a reason.
     """
     out_dir = _out(spark, out_dir, "replay")
     msgs = AR.replay_messages(spark, tables_dir)
-    W.write_messages(msgs.withColumn("_order", F.col("order_in_camera")), os.path.join(out_dir, "messages"))
+    W.write_messages(msgs, os.path.join(out_dir, "messages"), ["order_in_camera"], topic)
     archive_rejects(tables.archive(spark, tables_dir)).write.mode("overwrite").parquet(os.path.join(out_dir, "rejects"))
     return spark.read.parquet(os.path.join(out_dir, "messages")).select(
         "key", "camera_id", "seq", "order_in_camera", "value"
     )
 
 
-def frame_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-frame detection rows keyed by (partition, seq)."""
-    det = M.detections(spark, tables_dir)
+def frame_detections(spark: SparkSession, tables_dir: str, wanted: F.Column | None = None) -> DataFrame:
+    """Per-frame detection rows keyed by (partition, seq), of the ``wanted`` frames."""
+    det = M.detections(spark, tables_dir, wanted=wanted)
     return det.select("partition", "seq", "camera_id", "ts_ms", F.col("n_boxes").cast("int").alias("n_boxes"))
 
 
@@ -165,20 +184,20 @@ def merge_detections(
 ) -> DataFrame:
     """Upsert per-frame detections into a table keyed by (partition, seq).
 
-    Detections are computed over all input, so every frame meets its true
-    predecessor; each ``[start, end)`` offset range is then merged in turn
+    Predecessors come from all input; the frames of the ``[start, end)`` offset
+    ranges are compared with theirs once, and each range is then merged in turn
     (all offsets when no range is given). The table is partitioned by topic
     partition and offset block, and a merge rewrites only the blocks of the
     rows it brings, replacing rows of the same key.
     """
+    checkpoint_root(spark)
     table_path = table_path or os.path.join(new_work_dir(spark, "detections-table"), "detections")
-    det = frame_detections(spark, tables_dir).withColumn(
+    ranges = [(F.col("seq") >= lo) & (F.col("seq") < hi) for lo, hi in offset_ranges or []] or [F.lit(True)]
+    det = frame_detections(spark, tables_dir, reduce(F.Column.__or__, ranges)).withColumn(
         "block", F.floor(F.col("seq") / DETECTION_BLOCK).cast("bigint")
-    )
-    for lo, hi in offset_ranges or [(None, None)]:
-        part = det
-        if lo is not None:
-            part = part.where((F.col("seq") >= lo) & (F.col("seq") < hi))
+    ).checkpoint()
+    for chosen in ranges:
+        part = det.where(chosen)
         W.merge_into_blocks(part, table_path, ["partition", "seq"], ["partition", "block"], new_work_dir(spark, "merge-staging"))
     return spark.read.parquet(table_path).select("partition", "seq", "camera_id", "ts_ms", "n_boxes")
 
@@ -191,16 +210,20 @@ def backfill_detections_by_date(
 ) -> DataFrame:
     """Recompute the detections of chosen UTC dates and overwrite only those partitions.
 
-    Predecessors come from all input, also from other dates; the filter on
-    the date is applied after detection.
+    Predecessors come from all input, also from other dates; only frames of the
+    chosen dates are compared with theirs. A chosen date without frames ends up empty.
     """
+    checkpoint_root(spark)
     table_path = table_path or os.path.join(new_work_dir(spark, "detections-by-day"), "detections")
-    det = M.detections(spark, tables_dir).withColumn("day", W.event_date())
-    chosen = det.where(F.col("day").isin([F.lit(d).cast("date") for d in dates])).select(
-        "day", "camera_id", "ts_ms", "seq", "partition", F.col("n_boxes").cast("int").alias("n_boxes")
-    )
+    days = [F.lit(d).cast("date") for d in dates]
+    chosen = M.detections(spark, tables_dir, wanted=W.event_date().isin(days)).select(
+        W.event_date().alias("day"), "camera_id", "ts_ms", "seq", "partition", F.col("n_boxes").cast("int").alias("n_boxes")
+    ).checkpoint()
     W.overwrite_partitions(chosen, table_path, ["day"])
-    wanted = F.col("day").isin([F.lit(d).cast("date") for d in dates])
+    found = {str(r.day) for r in chosen.select("day").distinct().collect()}  # at most the chosen dates
+    for day in sorted({str(d) for d in dates} - found):
+        chosen.drop("day").limit(0).write.mode("overwrite").parquet(os.path.join(table_path, f"day={day}"))
+    wanted = F.col("day").isin(days)
     return spark.read.parquet(table_path).where(wanted).select(
         "day", "camera_id", "ts_ms", "seq", "partition", "n_boxes"
     )

@@ -6,12 +6,13 @@ event with the kept boxes of its comparison with the camera's previous frame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from framewatch.operators import detect as D
 from framewatch.plans import tables
 from framewatch.plans.topic import VALID_EVENTS_SQL
+from framewatch.session import checkpoint_root
 from framewatch.sources.messages import MESSAGE_IDS, MESSAGE_ORDER, frame_events, valid_only
 
 
@@ -32,15 +33,18 @@ def detections_of(
     bucket_ms: int = D.BUCKET_MS,
     outputs=("boxes",),
     strict: bool = False,
+    wanted: Column | None = None,
 ) -> DataFrame:
     """One row per valid frame event with its kept boxes.
 
     Columns: ``camera_id, ts_ms, topic, partition, seq, rows, cols``, the
     comparable predecessor ``prev_ts_ms, prev_topic, prev_partition,
     prev_seq`` (null for a first frame or after a size change), ``is_last``,
-    ``boxes`` and ``n_boxes``.
+    ``boxes`` and ``n_boxes``. ``wanted`` limits the result, and the comparison
+    of images, to the frames that meet it; predecessors come from all input.
     """
-    det = D.detect_motion(message_frames(messages, strict), MESSAGE_ORDER, MESSAGE_IDS, threshold, min_area, bucket_ms, outputs)
+    frames = message_frames(messages, strict)
+    det = D.detect_motion(frames, MESSAGE_ORDER, MESSAGE_IDS, threshold, min_area, bucket_ms, outputs, wanted)
     if "boxes" in outputs:
         det = det.withColumn("n_boxes", F.size("boxes"))
     return det
@@ -212,15 +216,46 @@ def motion_in_time_range(
 ) -> DataFrame:
     """Motion frames of chosen cameras in [from_ms, to_ms).
 
-    Predecessors are looked up over all input, so the range filter is applied
-    to the detections, not to the frames read (the default range is
-    2026-03-03 00:00 to 2026-03-04 00:00 UTC).
+    Predecessors are looked up over all input; only frames in the range are
+    compared with theirs (the default range is 2026-03-03 00:00 to 2026-03-04
+    00:00 UTC).
     """
-    det = motion_only(detections(spark, tables_dir))
-    det = det.where((F.col("ts_ms") >= from_ms) & (F.col("ts_ms") < to_ms))
+    wanted = (F.col("ts_ms") >= from_ms) & (F.col("ts_ms") < to_ms)
     if cameras is not None:
-        det = det.where(F.col("camera_id").isin(list(cameras)))
-    return det.select("camera_id", "ts_ms", "seq", "partition", F.col("n_boxes").cast("int").alias("n_boxes"))
+        wanted = wanted & F.col("camera_id").isin(list(cameras))
+    return motion_only(detections(spark, tables_dir, wanted=wanted)).select("camera_id", "ts_ms", "seq", "partition", F.col("n_boxes").cast("int").alias("n_boxes"))
+
+
+#: Change thresholds and area limits that a sweep tries, every one with every other.
+SWEEP_THRESHOLDS = (10, 20, 30, 40)
+SWEEP_AREAS = (100, 300, 1000)
+
+
+def motion_setting_sweep(
+    spark: SparkSession, tables_dir: str, thresholds: tuple[int, ...] = SWEEP_THRESHOLDS, min_areas: tuple[int, ...] = SWEEP_AREAS
+) -> DataFrame:
+    """Motion that each camera would report under other change thresholds and area limits.
+
+    Each pair of images is read once for all settings, and a camera's counts
+    are combined where its frames are.
+    """
+    settings = [(t, a) for t in thresholds for a in min_areas]
+    blurred = D.unique_frames(D.blurred_frames(message_frames(tables.messages(spark, tables_dir))), MESSAGE_IDS)
+    pairs = D.frame_pairs(blurred, MESSAGE_ORDER, MESSAGE_IDS)
+    found = pairs.select("camera_id", "prev_seq", D.boxes_per_setting(settings)("image", "prev_image", "rows", "cols").alias("found"))
+    counts = []
+    for i, (threshold, min_area) in enumerate(settings):
+        n = F.get("found", F.lit(i))
+        counts.append(
+            F.struct(
+                F.lit(threshold).alias("threshold"), F.lit(min_area).alias("min_area"),
+                F.count_if(n > 0).alias("n_motion"), F.coalesce(F.sum(n), F.lit(0)).alias("n_boxes"),
+            )
+        )
+    per_camera = found.groupBy("camera_id").agg(F.count("prev_seq").alias("n_compared"), F.array(*counts).alias("counts"))
+    return per_camera.select("camera_id", "n_compared", F.inline("counts")).select(
+        "camera_id", "threshold", "min_area", "n_compared", "n_motion", "n_boxes"
+    )
 
 
 def sample_motion_frames(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
@@ -282,6 +317,12 @@ def camera_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def stored_motion(det: DataFrame) -> DataFrame:
+    """The motion frames of ``det``, written to the shared folder once for all their readers."""
+    checkpoint_root(det.sparkSession)
+    return motion_only(det).select("camera_id", "ts_ms", *MESSAGE_IDS, "rows", "cols", "n_boxes", "boxes").checkpoint()
+
+
 def named_snapshots(det: DataFrame) -> DataFrame:
     """Motion frames with their snapshot file name and whether they win it.
 
@@ -304,13 +345,13 @@ def named_snapshots(det: DataFrame) -> DataFrame:
 
 def snapshot_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot file name of every motion frame, flagging the frame that is written."""
-    s = named_snapshots(detections(spark, tables_dir))
+    s = named_snapshots(stored_motion(detections(spark, tables_dir)))
     return s.select("camera_id", "ts_ms", "seq", "partition", "file_name", "is_written")
 
 
 def snapshot_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot names that more than one motion frame would write, and the kept frame."""
-    s = named_snapshots(detections(spark, tables_dir))
+    s = named_snapshots(stored_motion(detections(spark, tables_dir)))
     return s.where((F.col("n_frames") > 1) & F.col("is_written")).select(
         "file_name", "n_frames", F.col("partition").alias("kept_partition"), F.col("seq").alias("kept_seq")
     )
@@ -326,8 +367,6 @@ def motion_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from framewatch.operators import scan as S
 
-    from framewatch.session import checkpoint_root
-
     checkpoint_root(spark)
     det = detections(spark, tables_dir)
     calm = F.when(F.col("n_boxes") == 0, F.struct("ts_ms", "seq", "partition", "topic"))
@@ -404,7 +443,6 @@ def box_tracks(spark: SparkSession, tables_dir: str, cell: int = TRACK_CELL) ->
     named by its first box in (ts, seq, partition, x, y) order.
     """
     from framewatch.operators.components import connected_components
-    from framewatch.session import checkpoint_root
 
     checkpoint_root(spark)
     det = detections(spark, tables_dir)

@@ -51,19 +51,42 @@ def write_files(df: DataFrame, out_dir: str, name_col: str = "file_name", conten
     return df.mapInPandas(write, out_schema)
 
 
-def write_messages(df: DataFrame, path: str | None = None, fmt: str = "parquet", options: dict | None = None) -> None:
-    """Publish keyed messages in per-key order.
+def in_order(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """``df`` sorted by ``keys`` and ``order`` over all its partitions.
 
-    ``df`` holds ``key, value`` and the ordering columns it is sorted by
-    already (``_order``). All messages of one key go to one output partition
-    and are written in order. ``fmt="kafka"`` publishes to a topic (pass the
-    servers and ``topic`` in ``options``); other formats write message files.
+    A key with a large share of the rows is divided between tasks at places in
+    its order, so files read by name give every key's rows in order.
     """
-    out = df.repartition("key").sortWithinPartitions("key", "_order")
-    if fmt == "kafka":
-        out.select("key", "value").write.format("kafka").options(**(options or {})).save()
-    else:
-        out.drop("_order").write.mode("overwrite").format(fmt).options(**(options or {})).save(path)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
+
+
+def write_messages(df: DataFrame, path: str, order: list[str], topic: dict | None = None) -> None:
+    """Write keyed messages as files, in per-key order, and publish them if ``topic`` is given.
+
+    ``df`` holds ``key, value`` and the ``order`` columns.
+    """
+    in_order(df, ["key"], order).write.mode("overwrite").parquet(path)
+    if topic:
+        publish(df.sparkSession.read.parquet(path), order, topic)
+
+
+def publish(messages: DataFrame, order: list[str], topic: dict) -> None:
+    """Send messages to a Kafka topic; ``topic`` holds the servers and the topic's name.
+
+    A topic takes messages in the order of their arrival, so one task sends all
+    messages of a key.
+    """
+    ordered = messages.repartition("key").sortWithinPartitions("key", *order)
+    ordered.select("key", "value").write.format("kafka").options(**topic).save()
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, so that readers of the target see all its files at once."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(path(source), path(target)):
+        raise OSError(f"cannot move {source} to {target}")
 
 
 def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> None:

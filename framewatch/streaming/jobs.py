@@ -9,25 +9,27 @@ available (``availableNow``) and return what it wrote, read back.
 
 from __future__ import annotations
 
-import logging
 import os
+import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from framewatch.functions import columns as C
 from framewatch.operators import frames as FR
-from framewatch.plans import tables
+from framewatch.operators.scan import running_number
+from framewatch.plans import collector, tables
+from framewatch.plans.motion import named_snapshots
 from framewatch.plans.topic import VALID_EVENTS_SQL
+from framewatch.schemas import MESSAGE_SCHEMA
 from framewatch.session import new_work_dir, ship_package
 from framewatch.sinks import files as W
-from framewatch.sources.messages import first_deliveries, frame_events, read_message_stream
+from framewatch.sources.messages import first_deliveries, frame_events, read_message_stream, valid_events
 from framewatch.streaming import detector as SD
 
-log = logging.getLogger("framewatch.streaming")
-
 # DuckDB statements of the stream jobs' results over the whole topic read in
 # one micro-batch; they equal the batch statements of the same questions.
 FRAME_COUNTS_STREAM_SQL = VALID_EVENTS_SQL + """
@@ -72,9 +74,16 @@ def _run(query_builder, checkpoint: str):
     return q
 
 
-def _printed(df: DataFrame) -> str:
-    """All rows as a text table; one row for each camera."""
-    return df._jdf.showString(df.count(), 0, False)
+def _print(title: str, written: str, spark: SparkSession) -> None:
+    """Print a written table of one row for each camera, apart from the output of the program."""
+    df = spark.read.parquet(written)
+    print(title, df._jdf.showString(df.count(), 0, False), sep="\n", file=sys.stderr)
+
+
+def last_frames(frames: DataFrame) -> DataFrame:
+    """Each camera's last frame of a micro-batch; a busy camera adds one row per task to the shuffle."""
+    frame = F.struct("ts_ms", "seq", "partition", "topic", "rows", "cols", "type")
+    return frames.groupBy("camera_id").agg(F.max(frame).alias("f")).select("camera_id", "f.*").drop("topic")
 
 
 def run_detector(
@@ -130,12 +139,11 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str, snapshots: bool
         batch.where(F.col("kind") == "reject").select("topic", "partition", "seq", "key", "reason").write.mode(
             "overwrite"
         ).parquet(os.path.join(out_dir, "rejects", f"batch={batch_id}"))
-        status = det.where("batch_last").select("camera_id", "ts_ms", "seq", "partition", "rows", "cols", "type")
-        status.write.mode("overwrite").parquet(os.path.join(out_dir, "status", f"batch={batch_id}"))
-        log.info("batch %s camera status:\n%s", batch_id, _printed(status))
+        status = os.path.join(out_dir, "status", f"batch={batch_id}")
+        last_frames(det).write.mode("overwrite").parquet(status)
+        _print(f"camera status, batch {batch_id}", status, batch.sparkSession)
         if snapshots:
-            mot = det.where(F.col("n_boxes") > 0).withColumn("file_name", C.snapshot_name(F.col("camera_id"), F.col("ts_ms")))
-            drawn = mot.withColumn("a", FR.annotate(with_png=True)("pixels", "rows", "cols", "type", "boxes"))
+            drawn = named_snapshots(det).where("is_written").withColumn("a", FR.annotate(with_png=True)("pixels", "rows", "cols", "type", "boxes"))
             written = W.write_files(drawn.select("file_name", F.col("a.png").alias("content")), os.path.join(out_dir, "snapshots"))
             written.write.mode("overwrite").parquet(os.path.join(out_dir, "snapshot-index", f"batch={batch_id}"))
     finally:
@@ -163,13 +171,24 @@ def _processor_stream(messages: DataFrame) -> DataFrame:
     return det.unionByName(rej)
 
 
-def run_processor(messages: DataFrame, out_dir: str, checkpoint: str, snapshots: bool = True) -> None:
-    """The processor job: validate, detect with state, print status, save snapshots."""
-    stream = _processor_stream(messages)
-    writer = stream.writeStream.outputMode("append").foreachBatch(
+def _processor(messages: DataFrame, out_dir: str, snapshots: bool):
+    """Validate, detect with state, print status, save snapshots."""
+    return _processor_stream(messages).writeStream.outputMode("append").foreachBatch(
         lambda df, bid: process_batch(df, bid, out_dir, snapshots)
     )
-    _run(writer, checkpoint)
+
+
+def run_processor(messages: DataFrame, out_dir: str, checkpoint: str, snapshots: bool = True) -> None:
+    """Run the processor over what is available, then return."""
+    _run(_processor(messages, out_dir, snapshots), checkpoint)
+
+
+def start_processor(
+    messages: DataFrame, out_dir: str, checkpoint: str, snapshots: bool = True, every: str = "1 second"
+) -> StreamingQuery:
+    """Start the processor on a live topic; it runs until the returned query is stopped."""
+    writer = _processor(messages, out_dir, snapshots).option("checkpointLocation", checkpoint)
+    return writer.trigger(processingTime=every).start()
 
 
 def process_frame_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,15 +206,15 @@ def camera_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns the frame of the last micro-batch that had any of the camera.
     """
     work = new_work_dir(spark, "status")
-    det = SD.detect_motion_stream(_source(spark, tables_dir)).where("batch_last")
-    status = det.select("camera_id", "ts_ms", "seq", "partition", "rows", "cols", "type")
+    frames = SD.stream_frames(_source(spark, tables_dir)).drop("pixels")
     out = os.path.join(work, "status")
 
     def emit(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
-        log.info("camera status, batch %s:\n%s", batch_id, _printed(df))
+        path = os.path.join(out, f"batch={batch_id}")
+        last_frames(df).write.mode("overwrite").parquet(path)
+        _print(f"camera status, batch {batch_id}", path, df.sparkSession)
 
-    _run(status.writeStream.outputMode("append").foreachBatch(emit), os.path.join(work, "checkpoint"))
+    _run(frames.writeStream.outputMode("append").foreachBatch(emit), os.path.join(work, "checkpoint"))
     frame = F.struct("ts_ms", "seq", "partition", "rows", "cols", "type")
     last = spark.read.parquet(out).groupBy("camera_id").agg(F.max_by(frame, "batch").alias("frame"))
     return last.select("camera_id", "frame.*")
@@ -245,26 +264,84 @@ def read_frame_events(spark: SparkSession, tables_dir: str, max_files: int = 1)
 
 
 def frame_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running count of valid frames per camera, logged per micro-batch.
+    """Count of valid frames per camera, printed for each micro-batch and added up over all.
 
-    The running totals live in Spark's aggregation state; each micro-batch
-    logs its own counts and writes the updated totals, keyed by camera, to a
-    status table where the newest total of a camera wins.
+    A micro-batch's counts are one file set, which a replay of the batch
+    replaces, so every frame counts once.
     """
     work = new_work_dir(spark, "frame-counts")
-    ev = SD.stream_frames(_source(spark, tables_dir)).drop("pixels")
-    totals = ev.groupBy("camera_id").agg(F.count("*").alias("n_frames"), F.max("ts_ms").alias("last_ts_ms"))
-    out = os.path.join(work, "totals")
+    frames = SD.stream_frames(_source(spark, tables_dir)).drop("pixels")
+    out = os.path.join(work, "counts")
 
     def emit(df: DataFrame, batch_id: int) -> None:
-        log.info("frame counts, batch %s:\n%s", batch_id, _printed(df))
-        df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
+        path = os.path.join(out, f"batch={batch_id}")
+        counts = df.groupBy("camera_id").agg(F.count("*").alias("n_frames"), F.max("ts_ms").alias("last_ts_ms"))
+        counts.write.mode("overwrite").parquet(path)
+        _print(f"frame counts, batch {batch_id}", path, df.sparkSession)
+
+    _run(frames.writeStream.outputMode("append").foreachBatch(emit), os.path.join(work, "checkpoint"))
+    return spark.read.parquet(out).groupBy("camera_id").agg(
+        F.sum("n_frames").alias("n_frames"), F.max("last_ts_ms").alias("last_ts_ms")
+    )
+
+
+def stream_state_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detector state of every camera after each day of messages, to size the state store.
+
+    With one micro-batch a day, a camera's state is its last frame of the latest
+    day that had any. That follows from the keys of the frames, without running
+    the detector, and stays until the camera's next day with frames.
+    """
+    messages = tables.messages(spark, tables_dir)
+    day = lambda received: F.date_from_unix_date(F.floor(F.unix_micros(received) / 86_400_000_000).cast("int"))
+    days = messages.select(day(F.col("timestamp")).alias("batch_day")).distinct()
+    frames = valid_events(messages, "camera_id", "ts_ms", "rows", "cols", "msg_ts")
+    frame = F.struct("ts_ms", "seq", "partition", "topic", "rows", "cols")
+    stored = frames.groupBy("camera_id", day(F.col("msg_ts")).alias("day")).agg(F.max(frame).alias("f"))
+    stored = stored.withColumn("next_day", F.lead("day").over(Window.partitionBy("camera_id").orderBy("day")))
+    last = days.agg(F.max("batch_day")).first()[0]
+    image = F.col("f.rows").cast("bigint") * F.col("f.cols")
+    sized = stored.select(
+        "camera_id", "f.ts_ms", image.alias("image_bytes"), SD.state_bytes(F.col("f.topic"), image).alias("state_bytes"),
+        F.sequence("day", F.coalesce(F.date_sub("next_day", 1), F.lit(last).cast("date"))).alias("held"),
+    )
+    each = sized.select(F.explode("held").alias("batch_day"), "camera_id", "ts_ms", "image_bytes", "state_bytes")
+    return each.join(days, "batch_day", "left_semi")
+
+
+def run_collector_and_processor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole application live: clips are published to a topic that the processor watches.
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(emit), os.path.join(work, "checkpoint"))
-    latest = spark.read.parquet(out).groupBy("camera_id").agg(
-        F.max_by(F.struct("n_frames", "last_ts_ms"), "batch_id").alias("t")
+    The processor starts first and runs until all published frames have come
+    out. Frames are published one hour of recorded time after the other; an hour
+    appears in the topic at once, so a camera's frames reach the processor in
+    order whatever the micro-batches. Configurations, sources and clips that
+    can't be used are written to ``rejects`` and stop no other.
+    """
+    work = new_work_dir(spark, "live")
+    topic, staged, out = (os.path.join(work, name) for name in ("topic", "staged", "processed"))
+    spark.createDataFrame([], MESSAGE_SCHEMA).write.parquet(os.path.join(topic, "start"))
+    source = read_message_stream(spark, os.path.join(topic, "*", "*.parquet"), max_per_trigger=None)
+    processor = start_processor(source, out, os.path.join(work, "checkpoint"))
+    try:
+        clips, rejects = collector.clip_sources(spark, tables_dir)
+        rejects.write.parquet(os.path.join(work, "rejects"))
+        collector.recorded_events(clips).select(
+            F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"), F.lit("frames").alias("topic"),
+            F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("timestamp"),
+            F.lit(0).alias("timestampType"), F.floor(F.col("ts_ms") / 3_600_000).alias("hour"),
+        ).write.partitionBy("hour").parquet(staged)
+        hours = [r.hour for r in spark.read.parquet(staged).select("hour").distinct().orderBy("hour").collect()]
+        for hour in hours:
+            W.move_folder(spark, os.path.join(staged, f"hour={hour}"), os.path.join(topic, f"{hour}"))
+        processor.processAllAvailable()
+    finally:
+        processor.stop()
+    frames = spark.read.parquet(os.path.join(out, "detections"))
+    name = F.when(F.col("n_boxes") > 0, C.snapshot_name(F.col("camera_id"), F.col("ts_ms")))
+    return running_number(frames, "camera_id", ["ts_ms", "seq"], "position").select(
+        "camera_id", "position", "ts_ms", "n_boxes", name.alias("file_name")
     )
-    return latest.select("camera_id", "t.n_frames", "t.last_ts_ms")
 
 
 def motion_counts_windowed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

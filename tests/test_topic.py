@@ -251,7 +251,11 @@ def test_camera_downtime_against_walk(spark):
         ids = c["camera_ids"].rstrip(",").split(",")
         listed |= {(c["site"], i.strip(" ")) for i in ids}
     frames = brute.valid_frames(os.path.join(d, "frame_messages.parquet"))
-    lo, hi = min(f["ts_ms"] for f in frames), max(f["ts_ms"] for f in frames)
+    received = lambda f: int(f["msg_ts"].timestamp() * 1000)
+    lo, hi = min(map(received, frames)), max(map(received, frames))
+    for f in frames:
+        if not lo <= f["ts_ms"] <= hi:  # a wrong clock
+            f["ts_ms"] = received(f)
     by_cam = defaultdict(list)
     for f in frames:
         by_cam[f["camera_id"]].append(f)
