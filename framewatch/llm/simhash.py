@@ -118,7 +118,7 @@ def near_duplicates(
     """
     ids = fingerprints(docs, id_col, text_col, shingle).checkpoint()
     nodes = ids.groupBy("fp").agg(F.min("id").alias("least"))
-    groups = connected_components(nodes.select(F.col("fp").alias("id")), links(nodes.select("fp")))
+    groups = connected_components(nodes.select(F.col("fp").alias("id")), links(nodes.select("fp"), max_bits))
     member = groups.select(F.col("id").alias("fp"), "component").join(nodes, "fp")
     least = member.groupBy("component").agg(F.min("least").alias("component_id"))
     of_fp = member.select("fp", "component").join(least, "component").select("fp", "component_id")

@@ -39,6 +39,9 @@ def test_fingerprints_and_groups_equal_all_pairs(spark, made_up_texts):
     fps = [(i, plain_fingerprint(t)) for i, t, _ in rows]
     assert {i: r.fp & (2**64 - 1) for i, r in got.items()} == dict(fps)
     assert {i: r.component_id for i, r in got.items()} == plain_groups(fps, 4)
+    for bits in (1, 9):
+        groups = {r.id: r.component_id for r in simhash.near_duplicates(docs, max_bits=bits).collect()}
+        assert groups == plain_groups(fps, bits)
 
 
 def test_links_lose_no_pair_at_any_distance(spark):
