@@ -9,6 +9,9 @@ deep nodes of each group are found on their own:
 * A group's key is a short word sequence inside the window, the one with the
   least hash, so equal windows have equal keys. Neighbouring suffixes mostly
   have the same key and travel as one row.
+* A common line gives its key to windows of many texts that go on differently.
+  Such crowded keys are counted first and split by the windows' hashes, which
+  equal windows share too.
 * A suffix carries the hash of its window, the label of its node at that depth,
   instead of the words.
 * Copies inside one batch of texts are found at once; the batch sends each
@@ -28,6 +31,8 @@ WINDOW = 35
 ANCHOR = 12
 _LABEL = 6  # bytes of a window's hash that a row carries; its group's key has 8 more
 _PIECE = 1 << 17  # words hashed at once
+GROUP_WINDOWS = 1 << 18  # windows of a group that is not split
+_COUNTERS = 1 << 18  # keys are counted by their last bits
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -82,6 +87,40 @@ def window_keys(text: bytes | None, window: int = WINDOW, anchor: int = ANCHOR)
     return np.concatenate(keys), np.concatenate(labels)
 
 
+def _counter(keys: np.ndarray) -> np.ndarray:
+    return (keys & np.uint64(_COUNTERS - 1)).astype(np.int64)
+
+
+def group_parts(texts: DataFrame, window: int = WINDOW, anchor: int = ANCHOR, group_windows: int = GROUP_WINDOWS) -> dict[int, int]:
+    """Into how many parts the keys of each crowded counter are split.
+
+    ``texts`` has ``doc, text``. Only counters of more than ``group_windows``
+    windows reach the driver.
+    """
+
+    def count(batches):
+        total = np.zeros(_COUNTERS, np.int64)
+        for b in batches:
+            for i, j in slices(b.column(0)):
+                keys = np.concatenate([window_keys(t, window, anchor)[0] for t in b.column(0)[i:j].to_pylist()])
+                total += np.bincount(_counter(keys), minlength=_COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
+
+    counted = texts.select("text").mapInArrow(count, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n"))
+    return {r.counter: -(-r.n // group_windows) for r in counted.where(F.col("n") > group_windows).collect()}
+
+
+def _split_keys(keys: np.ndarray, labels: np.ndarray, parts: dict[int, int]) -> np.ndarray:
+    """``keys`` with those of crowded counters replaced by one key for each part."""
+    if not parts:
+        return keys
+    into = np.ones(_COUNTERS, np.uint64)
+    into[list(parts)] = list(parts.values())
+    into = into[_counter(keys)]
+    return np.where(into > 1, _mixed(keys ^ _mixed((labels >> np.uint64(20)) % into + np.uint64(1))), keys)
+
+
 def _repeated(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which values occur twice or more, and which are the first of their value."""
     _, first, inverse, counts = np.unique(values, return_index=True, return_inverse=True, return_counts=True)
@@ -103,8 +142,11 @@ def _runs(flags: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray
 _SUFFIXES = pa.schema([("key", pa.int64()), ("doc", pa.binary()), ("start", pa.int64()), ("end", pa.int64()), ("labels", pa.binary())])
 
 
-def _suffix_rows(docs: list[bytes], texts: list[bytes | None], window: int, anchor: int):
-    """Rows of one range of a batch: repeats found in it (no labels), and its distinct windows."""
+def _suffix_rows(docs: list[bytes], texts: list[bytes | None], window: int, anchor: int, parts: dict[int, int]):
+    """Rows of one range of a batch: repeats found in it (no labels), and its distinct windows.
+
+    The repeats need no group any more, so their keys only spread them.
+    """
     per_doc = [window_keys(t, window, anchor) for t in texts]
     sizes = np.array([len(k) for k, _ in per_doc], np.int64)
     if not sizes.sum():
@@ -114,11 +156,12 @@ def _suffix_rows(docs: list[bytes], texts: list[bytes | None], window: int, anch
     place = np.arange(len(keys)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     names = pa.array(docs, pa.binary())
     again, leads = _repeated(labels)
+    keys = _split_keys(keys, labels, parts)
 
     first, last = _runs(again, place == 0)
     yield pa.RecordBatch.from_arrays(
         [
-            pa.array(keys[first].view(np.int64)),
+            pa.array(_mixed(labels[first] + owner[first].astype(np.uint64)).view(np.int64)),
             names.take(pa.array(owner[first])),
             pa.array(place[first]),
             pa.array(place[last - 1] + window),
@@ -155,18 +198,31 @@ def _deep_nodes(rows: pa.Table, window: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([docs, pa.array(begin), pa.array(end)], ["doc", "start", "end"])
 
 
-def repeated_spans(docs: DataFrame, text_col: str = "text", window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
-    """``(doc, spans)``: the word ranges of each distinct text that lie in a repeated window.
+def suffix_groups(texts: DataFrame, window: int = WINDOW, anchor: int = ANCHOR, group_windows: int = GROUP_WINDOWS) -> DataFrame:
+    """Suffixes of ``texts`` (``doc, text``) as rows of neighbours, with the key of their group.
 
-    ``doc`` is the MD5 digest of the text; texts without a repeated window have
-    no row. Spans may overlap.
+    A group has about ``group_windows`` windows at most, apart from copies of one
+    window. The texts are read once before, to count the keys.
     """
-    texts = docs.select(F.unhex(F.md5(text_col)).alias("doc"), F.col(text_col).cast("binary").alias("text")).where("text IS NOT NULL")
+    parts = group_parts(texts, window, anchor, group_windows)
 
     def suffixes(batches):
         for b in batches:
             for i, j in slices(b.column(1)):
-                yield from _suffix_rows(b.column(0)[i:j].to_pylist(), b.column(1)[i:j].to_pylist(), window, anchor)
+                yield from _suffix_rows(b.column(0)[i:j].to_pylist(), b.column(1)[i:j].to_pylist(), window, anchor, parts)
+
+    return texts.mapInArrow(suffixes, "key bigint, doc binary, start bigint, end bigint, labels binary")
+
+
+def repeated_spans(
+    docs: DataFrame, text_col: str = "text", window: int = WINDOW, anchor: int = ANCHOR, group_windows: int = GROUP_WINDOWS
+) -> DataFrame:
+    """``(doc, spans)``: the word ranges of each distinct text that lie in a repeated window.
+
+    ``doc`` is the MD5 digest of the text; texts without a repeated window have
+    no row. Spans may overlap.
+    """
+    texts = docs.select(F.unhex(F.md5(text_col)).alias("doc"), F.col(text_col).cast("binary").alias("text")).where("text IS NOT NULL")
 
     def nodes(batches):
         held: list[pa.RecordBatch] = []
@@ -183,8 +239,7 @@ def repeated_spans(docs: DataFrame, text_col: str = "text", window: int = WINDOW
         if sum(map(len, held)):
             yield _deep_nodes(pa.Table.from_batches(held), window)
 
-    rows = texts.mapInArrow(suffixes, "key bigint, doc binary, start bigint, end bigint, labels binary")
-    groups = rows.repartition("key").sortWithinPartitions("key")
+    groups = suffix_groups(texts, window, anchor, group_windows).repartition("key").sortWithinPartitions("key")
     spans = groups.mapInArrow(nodes, "doc binary, start bigint, end bigint")
     return spans.distinct().groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 

@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from framewatch.llm import repeats
 
 
@@ -36,3 +38,18 @@ def test_texts_longer_than_one_piece(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_common_line_is_split_into_small_groups(spark):
+    line = " ".join(f"common{i}" for i in range(30))
+    other = lambda i, side: " ".join(f"{side}{i}x{j}" for j in range(20))
+    texts = [f"{other(i, 'a')} {line} {other(i, 'b')}" for i in range(400)]
+    texts += [f"{other(3, 'a')} {line} tail", f"{line} {other(5, 'b')}"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    rows = docs.select(F.unhex(F.md5("text")).alias("doc"), F.col("text").cast("binary").alias("text"))
+    sizes = repeats.suffix_groups(rows, group_windows=200).groupBy("key").agg((F.sum(F.length("labels")) / 6).alias("n"))
+    assert sizes.agg(F.max("n")).first()[0] < 400
+    spans = lambda **limit: {bytes(r.doc): {tuple(s) for s in r.spans} for r in repeats.repeated_spans(docs, **limit).collect()}
+    words = lambda found: {d: {i for a, b in s for i in range(a, b)} for d, s in found.items()}
+    split = words(spans(group_windows=200))
+    assert split == words(spans()) and len(split) == 4
