@@ -5,8 +5,9 @@ a document (symbols, capitals, repeated lines and words, word length) is compare
 with what is usual for its language and source. What is usual comes from quantile
 sketches, one for each rate and group; sketches of small groups are merged into
 the language's and those into the sketch of everything. A limit's distance from
-the median follows the spread below it, which junk above does not widen, so
-ordinary documents pass however a source writes.
+the median follows the spread of the group's middle, which junk at the edges does
+not widen, so ordinary documents pass however a source writes. Short texts scatter
+more and have wider limits, and a single repeated line condemns no text.
 
 Everything runs as built-in column functions.
 """
@@ -22,11 +23,11 @@ from framewatch.llm.texts import WORD
 
 MIN_WORDS = 50
 MAX_REPEATED = 50  # percent of words
-REACH = 4.0  # a limit's distance from the median, in distances of the low decile from it
+REACH = 4.0  # a limit's distance from the median, in distances of the low decile or the upper quartile from it
 GROUP_DOCS = 300  # documents for limits of a group's own
 
-#: Rates and the least distance of their limits from the median.
-RATES = {"symbol_rate": 0.15, "capital_rate": 0.3, "dup_line_rate": 0.3, "repeat_rate": 0.2, "word_length": 3.0}
+#: Rates and the least distance of their limits from the median, for groups in which most documents have the same rate.
+RATES = {"symbol_rate": 0.15, "capital_rate": 0.05, "dup_line_rate": 0.3, "repeat_rate": 0.2, "word_length": 1.0}
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -93,7 +94,7 @@ def _rates() -> dict[str, Column]:
 
 
 def usual_rates(judged: DataFrame, lang_col: str = "lang", source_col: str = "source") -> DataFrame:
-    """``(_lang, _source, _usual)``: low decile and median of every rate for each language and source.
+    """``(_lang, _source, _usual)``: low decile, median and upper quartile of every rate by language and source.
 
     ``judged`` has the columns ``stats`` and ``base_failed``; texts that fail the fixed
     rules don't count. A group of fewer than ``GROUP_DOCS`` documents has its
@@ -111,7 +112,7 @@ def usual_rates(judged: DataFrame, lang_col: str = "lang", source_col: str = "so
         merged = F.kll_merge_agg_double(rate)
         sketch = F.when(F.col("n") >= GROUP_DOCS, F.col(rate)).when(F.sum("n").over(lang) >= GROUP_DOCS, merged.over(lang))
         some = F.when(F.sum("n").over(everything) > 0, sketch.otherwise(merged.over(everything)))
-        return F.kll_sketch_get_quantile_double(some, F.array(F.lit(0.1), F.lit(0.5))).alias(rate)
+        return F.kll_sketch_get_quantile_double(some, F.array(F.lit(0.1), F.lit(0.5), F.lit(0.75))).alias(rate)
 
     return groups.select("_lang", "_source", F.struct(*map(usual, rates)).alias("_usual"))
 
@@ -130,10 +131,14 @@ def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sourc
     judged = text_statistics(docs, text_col).withColumn("base_failed", failed)
     usual = usual_rates(judged, lang_col, source_col)
     same = F.col(lang_col).eqNullSafe(F.col("_lang")) & F.col(source_col).eqNullSafe(F.col("_source"))
+    scatter = 1 + F.sqrt(F.try_divide(F.lit(MIN_WORDS), stats["n_words"]))
+    one_line = F.when(stats["n_dup_lines"] > 0, F.try_divide(F.lit(1), stats["n_lines"])).otherwise(F.lit(0.0))
+    spared = {"dup_line_rate": one_line, "repeat_rate": 2 * one_line}  # both copies count as repeated words
     outside = []
     for rate, value in _rates().items():
-        low, middle = F.col("_usual")[rate][0], F.col("_usual")[rate][1]
-        outside.append(F.abs(value - middle) > F.greatest(REACH * (middle - low), F.lit(RATES[rate])))
+        low, middle, high = (F.col("_usual")[rate][i] for i in range(3))
+        width = F.greatest(REACH * F.greatest(middle - low, high - middle) * scatter, F.lit(RATES[rate]))
+        outside.append(F.abs(value - middle) > width + spared.get(rate, F.lit(0.0)))
     # One value, not a conjunction: a filter on part of it would compute the statistics a second time.
     kept = F.greatest(F.col("base_failed"), *outside) == F.lit(False)
     return judged.join(usual, same, "left").withColumn("kept", kept).drop("_lang", "_source", "_usual")

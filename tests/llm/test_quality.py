@@ -35,3 +35,16 @@ def test_limits_follow_language_and_source(spark):
     assert got[1000] == (False, False) and got[1001] == (False, True) and got[1002] == (False, False)
     assert got[1003] == got[1004] == got[1005] == (True, False)
     assert quality.judge(docs.limit(0)).count() == 0
+
+
+def test_short_texts_and_scattered_groups(spark):
+    line = lambda i, n: " ".join(f"w{i * 7 + j * 13}x" for j in range(n))
+    rows = [(i, line(i, 80), "en", "news") for i in range(320)]
+    rows += [(i, " ".join(f"{w}#" if j % 10 < i % 5 else w for j, w in enumerate(line(i, 80).split())), "en", "wiki") for i in range(400, 720)]
+    rows += [(1000, "\n".join([line(1, 12), line(1000, 50), line(1, 12)]), "en", "news")]
+    marked = line(2, 60).replace("x", "x#")
+    rows += [(1001, marked, "en", "news"), (1002, marked, "en", "wiki"), (1003, line(3, 60).replace("x", "####"), "en", "wiki")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id: r.kept for r in quality.judge(docs).collect()}
+    assert all(kept[r[0]] for r in rows[:640])
+    assert (kept[1000], kept[1001], kept[1002], kept[1003]) == (True, False, True, False)
