@@ -128,7 +128,9 @@ def mix(
     sources = source_targets(rows.select("source", "size")).collect()
     sources.sort(key=lambda r: (r.source is None, r.source))
     blocks = np.array([-(-r.source_size // block_words) for r in sources], np.int64)
-    slots = np.array([round(r.target / block_words) for r in sources], np.int64)
+    # By the source's own blocks, of which the last may be short: three times the size is three whole passes.
+    passes = [r.target / r.source_size if r.source_size else 0.0 for r in sources]
+    slots = np.array([max(int(p > 0), round(p * n)) for p, n in zip(passes, blocks.tolist())], np.int64)
     shards = -(-int(slots.sum()) // SHARD_BLOCKS)
 
     def draw(batches):

@@ -69,3 +69,11 @@ def test_mixture(spark, made_up_texts):
     key = lambda r: (str(r.doc_id), str(r.text), str(r.takes))
     assert sorted(map(key, again)) == sorted(map(key, got))
     assert mixing.mix(docs.limit(0), ["doc_id"]).count() == 0
+
+
+def test_small_sources_reach_their_targets(spark):
+    sizes = {"a": 21, "b": 50, "c": 257, "d": 513, "e": 40_000, "f": 1}
+    docs = spark.createDataFrame([(i, s, n) for i, (s, n) in enumerate(sizes.items())], "doc_id long, source string, size long")
+    got = {r.source: r for r in mixing.mix(docs, ["doc_id"]).withColumn("taken", mixing.taken_words(F.col("takes"))).collect()}
+    assert all(got[s].taken == got[s].target == 3 * sizes[s] for s in "abcdf")
+    assert abs(got["e"].taken - got["e"].target) <= 128
