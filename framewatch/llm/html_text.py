@@ -7,11 +7,15 @@ article (navigation, footers, forms, adverts, comments) are out. Short blocks
 between such signs, such as headings, stay undecided. In the second pass they
 take the label of the nearest decided neighbours; where an ``article`` or
 ``main`` element begins and ends, it counts as a neighbour that belongs to the text.
+
+A class, id or role such as ``has-sidebar`` only makes an element suspect: one that
+holds the article or most of the page's running text is no furniture.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
@@ -60,6 +64,12 @@ _NAMES = re.compile(
     r"complementary|contentinfo|copyright|legal|disclaimer|hidden|skip)(?=$|[\s_-])",
     re.I,
 )
+#: Names that an element has only for what it is, however much text it holds.
+_NEVER_TEXT = re.compile(
+    r"(?:^|\s)(?:ads?|advert\w*|cookie\w*|consent|comments?|commentlist|respond|replies|reply|disqus\w*|footer|contentinfo|"
+    r"copyright|newsletter|popup|modal)(?=$|[\s_-])",
+    re.I,
+)
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _OFF = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
@@ -73,13 +83,52 @@ class Block:
     links: int
     furniture: bool
     main: int | None  # which article or main element it lies in
+    suspects: tuple = ()  # elements around it with names of furniture, as nested pairs of the outer ones and a number
+
+
+def _around(suspects: tuple) -> list[int]:
+    found = []
+    while suspects:
+        suspects, number = suspects
+        found.append(number)
+    return found
 
 
 def blocks(html: str) -> list[Block]:
     """The page's visible blocks in order, white space collapsed."""
+    found, never = _parsed(html)
+    if any(b.suspects for b in found):
+        _judge_suspects(found, never)
+    return found
+
+
+def _judge_suspects(found: list[Block], never: set[int]) -> None:
+    """Mark the blocks in suspect elements as furniture, except where an element holds the article or most text."""
+    total, in_main = 0, Counter()
+    held, held_main = Counter(), Counter()
+    for b in found:
+        around = _around(b.suspects)
+        if b.furniture or len(b.text) < SHORT or b.links > MAX_LINKS * len(b.text) or not never.isdisjoint(around):
+            continue
+        total += len(b.text)
+        held.update(dict.fromkeys(around, len(b.text)))
+        if b.main is not None:
+            in_main[b.main] += len(b.text)
+            held_main.update({(n, b.main): len(b.text) for n in around})
+    article = max(in_main, key=in_main.get, default=None)
+    most = 2 * in_main[article] > sum(in_main.values())
+    cleared = {n for n, size in held.items() if 2 * size > total or (most and held_main[n, article] == in_main[article])}
+    for b in found:
+        b.furniture |= any(n not in cleared for n in _around(b.suspects))
+
+
+def _parsed(html: str) -> tuple[list[Block], set[int]]:
+    """Blocks with their suspect elements, and which of those are never text."""
+    never: set[int] = set()
+    suspected = 0
     found: list[Block] = []
     parts: list[tuple[str, bool]] = []
-    open_tags: list[tuple[str, bool, int | None]] = []  # name, furniture from here on, main element
+    open_tags: list[tuple[str, bool, int | None, tuple]] = []  # name, furniture from here on, main element, suspects
     hidden: str | None = None
     depth = links = mains = 0
     at = 0
@@ -88,7 +137,7 @@ def blocks(html: str) -> list[Block]:
         text = " ".join(unescape("".join(t for t, _ in parts)).split())
         if text:
             linked = sum(len(" ".join(unescape(t).split())) for t, link in parts if link)
-            found.append(Block(text, linked, *(open_tags[-1][1:] if open_tags else (False, None))))
+            found.append(Block(text, linked, *(open_tags[-1][1:] if open_tags else (False, None, ()))))
         parts.clear()
 
     while m := _TOKEN.search(html, at):
@@ -119,18 +168,23 @@ def blocks(html: str) -> list[Block]:
         elif name not in _VOID and name not in _INLINE and not m[3].endswith("/"):
             if name in _CLOSED_BY_BLOCK and open_tags and open_tags[-1][0] == name:
                 open_tags.pop()
-            _, furniture, main = open_tags[-1] if open_tags else ("", False, None)
+            _, furniture, main, suspects = open_tags[-1] if open_tags else ("", False, None, ())
             names = " ".join(a or b or c for a, b, c in _NAMED.findall(m[3]))
             furniture |= name in _FURNITURE or (name == "header" and main is None)
-            furniture |= name not in ("html", "body", "main") and bool(_NAMES.search(names) or _OFF.search(m[3]))
+            furniture |= name not in ("html", "body", "main") and bool(_OFF.search(m[3]))
+            if name not in ("html", "body", "main", "article") and _NAMES.search(names):
+                suspected += 1
+                suspects = (suspects, suspected)
+                if _NEVER_TEXT.search(names):
+                    never.add(suspected)
             if name in _MAIN and not furniture:
                 mains += main is None
                 main = mains if main is None else main
-            open_tags.append((name, furniture, main))
+            open_tags.append((name, furniture, main, suspects))
     if hidden is None:
         parts.append((html[at:], links > 0))
         end_block()
-    return found
+    return found, never
 
 
 def _first_pass(block: Block) -> bool | None:

@@ -8,6 +8,7 @@ LONG = "This is the story of a town and of the people who live in it, as it was
 AD = "Buy the best of all shoes now, the offer ends for you on Monday and it is not to be missed."
 
 
+
 @pytest.mark.parametrize(
     "html, text",
     [
@@ -21,6 +22,9 @@ AD = "Buy the best of all shoes now, the offer ends for you on Monday and it is
         (f"<script>var t='</p><article>';</script><style>p{{}}</style><div role=complementary>{LONG}</div><p>{LONG}<!-- <p>no</p> --></p>", LONG),
         (f"<header><h1>Site</h1></header><article><header><h1>Title</h1></header><p>{LONG}</p><form><p>{LONG}</p></form></article>", f"Title\n{LONG}"),
         (f"<p>{LONG}</p><ul><li><a href=a>{AD}</a></li><li><a href=b>{AD}</a></li></ul>", LONG),
+        (f"<div class='content has-sidebar'><article><h1>Head</h1><p>{LONG}</p></article></div><div class=sidebar><p>{AD}</p></div>", f"Head\n{LONG}"),
+        (f"<article class='post category-legal'><p>{LONG}</p></article><div id=comments><p>{LONG}</p><p>{LONG}</p></div>", LONG),
+        (f"<div class='page with-menu'><p>{LONG}</p><p>{LONG}</p><div class=related><p>{AD}</p></div></div><p>{AD}</p>", f"{LONG}\n{LONG}\n{AD}"),
         ("<p>unclosed <b>tag", ""),
         ("<article><p>a\n\t b</p>" + "<div>" * 3000 + "deep", "a b\ndeep"),
     ],
