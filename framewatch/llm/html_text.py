@@ -147,8 +147,11 @@ def _parsed(html: str) -> tuple[list[Block], set[int]]:
         name = (m[2] or "").lower()
         if not name:
             continue
+        if hidden == "option" and name != hidden and m[1] and any(t[0] == name for t in open_tags):
+            hidden = None  # an option needs no end tag of its own
         if hidden is not None:
-            depth += (name == hidden) * (-1 if m[1] else 1)
+            if m[1] or not (m[3].endswith("/") or hidden == "option"):
+                depth += (name == hidden) * (-1 if m[1] else 1)
             hidden = hidden if depth else None
             continue
         if name not in _INLINE:
@@ -163,7 +166,7 @@ def _parsed(html: str) -> tuple[list[Block], set[int]]:
             if name in _RAW:  # its content is no markup, whatever it looks like
                 end = re.compile(f"</{name}\\s*>", re.I).search(html, at)
                 at = end.end() if end else len(html)
-            else:
+            elif not m[3].endswith("/"):
                 hidden, depth = name, 1
         elif name not in _VOID and name not in _INLINE and not m[3].endswith("/"):
             if name in _CLOSED_BY_BLOCK and open_tags and open_tags[-1][0] == name:

@@ -25,6 +25,8 @@ AD = "Buy the best of all shoes now, the offer ends for you on Monday and it is
         (f"<div class='content has-sidebar'><article><h1>Head</h1><p>{LONG}</p></article></div><div class=sidebar><p>{AD}</p></div>", f"Head\n{LONG}"),
         (f"<article class='post category-legal'><p>{LONG}</p></article><div id=comments><p>{LONG}</p><p>{LONG}</p></div>", LONG),
         (f"<div class='page with-menu'><p>{LONG}</p><p>{LONG}</p><div class=related><p>{AD}</p></div></div><p>{AD}</p>", f"{LONG}\n{LONG}\n{AD}"),
+        (f"<p>{LONG}</p><svg width='1'/><p>{LONG}</p><svg><svg/><path/></svg><p>{LONG}</p>", f"{LONG}\n{LONG}\n{LONG}"),
+        (f"<p>{LONG}</p><datalist id=x><option value=a>A<option value=b>B</datalist><p>{LONG}</p>", f"{LONG}\n{LONG}"),
         ("<p>unclosed <b>tag", ""),
         ("<article><p>a\n\t b</p>" + "<div>" * 3000 + "deep", "a b\ndeep"),
     ],
