@@ -9,7 +9,8 @@ take the label of the nearest decided neighbours; where an ``article`` or
 ``main`` element begins and ends, it counts as a neighbour that belongs to the text.
 
 A class, id or role such as ``has-sidebar`` only makes an element suspect: one that
-holds the article or most of the page's running text is no furniture.
+holds the article or most of the page's running text is no furniture. Stop words
+decide only on pages whose words show a language that the list knows.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ MAX_LINKS = 0.5  # share of a block's characters inside links
 LONG = 140  # characters of a block that can stand alone
 SHORT = 40
 STOP_WORDS = 0.2  # share of words
+KNOWN = 0.1  # share of stop words in the running text of a page in a listed language
 
 #: Frequent function words of English, German, French, Spanish, Italian, Portuguese and Dutch.
 STOPS = frozenset(
@@ -190,12 +192,36 @@ def _parsed(html: str) -> tuple[list[Block], set[int]]:
     return found, never
 
 
-def _first_pass(block: Block) -> bool | None:
-    """Whether a block is text, or ``None`` where it can't tell by itself."""
-    if block.furniture or block.links > MAX_LINKS * len(block.text):
+def _stop_words(text: str) -> tuple[int, int]:
+    """Number of stop words, and of all words."""
+    words = re.findall(r"[^\W\d_]+", text.lower())
+    return sum(w in STOPS for w in words), len(words)
+
+
+def _is_text(block: Block) -> bool:
+    return not block.furniture and block.links <= MAX_LINKS * len(block.text)
+
+
+def _known_language(page: list[Block]) -> bool:
+    """Whether the stop words are those of the page's language, by its running text."""
+    running = [b.text for b in page if _is_text(b) and len(b.text.encode()) >= 2 * SHORT]
+    stops = sum(_stop_words(t)[0] for t in running)
+    # By characters, as some scripts put no spaces between words; a word of the listed languages has about six.
+    return not running or 6 * stops >= KNOWN * sum(len(t.encode()) for t in running)
+
+
+def _first_pass(block: Block, known: bool = True) -> bool | None:
+    """Whether a block is text, or ``None`` where it can't tell by itself.
+
+    Without a ``known`` language length decides, in bytes, as scripts with more
+    bytes for a character mostly need fewer characters.
+    """
+    if not _is_text(block):
         return False
-    words = re.findall(r"[^\W\d_]+", block.text.lower())
-    stops = sum(w in STOPS for w in words) / max(1, len(words))
+    if not known:
+        return True if len(block.text.encode()) >= 2 * SHORT else None
+    n, words = _stop_words(block.text)
+    stops = n / max(1, words)
     if stops >= STOP_WORDS and len(block.text) >= SHORT:
         return True
     if block.main is None and len(block.text) >= LONG and stops < STOP_WORDS / 4:
@@ -206,7 +232,8 @@ def _first_pass(block: Block) -> bool | None:
 def main_text(html: str | None) -> str:
     """Text blocks of a page joined by line breaks; empty for null and for pages without text."""
     page = blocks(html or "")
-    labels = [_first_pass(b) for b in page]
+    known = _known_language(page)
+    labels = [_first_pass(b, known) for b in page]
     keep = []
     for i, (block, label) in enumerate(zip(page, labels)):
         if label is None:

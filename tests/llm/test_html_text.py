@@ -7,6 +7,8 @@ from framewatch.llm.html_text import main_text, page_text
 LONG = "This is the story of a town and of the people who live in it, as it was told to us by one of them on a long walk to the sea."
 AD = "Buy the best of all shoes now, the offer ends for you on Monday and it is not to be missed."
 
+RUSSIAN = "Это рассказ о маленьком городе и о людях, которые живут в нём, как его услышали от одного из них во время долгой прогулки к морю прошлым летом."
+CHINESE = "这是一个关于小镇和住在那里的人们的故事，是其中一个人在去海边的长途散步中告诉我们的。"
 
 
 @pytest.mark.parametrize(
@@ -27,6 +29,8 @@ AD = "Buy the best of all shoes now, the offer ends for you on Monday and it is
         (f"<div class='page with-menu'><p>{LONG}</p><p>{LONG}</p><div class=related><p>{AD}</p></div></div><p>{AD}</p>", f"{LONG}\n{LONG}\n{AD}"),
         (f"<p>{LONG}</p><svg width='1'/><p>{LONG}</p><svg><svg/><path/></svg><p>{LONG}</p>", f"{LONG}\n{LONG}\n{LONG}"),
         (f"<p>{LONG}</p><datalist id=x><option value=a>A<option value=b>B</datalist><p>{LONG}</p>", f"{LONG}\n{LONG}"),
+        (f"<ul><li><a href=/>Главная</a></ul><h1>Город</h1><p>{RUSSIAN}</p><p>{RUSSIAN}</p><div class=footer>{RUSSIAN}</div>", f"Город\n{RUSSIAN}\n{RUSSIAN}"),
+        (f"<div><p>{CHINESE}</p><p>{CHINESE}</p></div>", f"{CHINESE}\n{CHINESE}"),
         ("<p>unclosed <b>tag", ""),
         ("<article><p>a\n\t b</p>" + "<div>" * 3000 + "deep", "a b\ndeep"),
     ],
