@@ -40,12 +40,13 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates.
 
-    Of rows with the same id one is kept; rows without an id are no copies of
-    anything and stay.
+    Documents are told apart by id and text, so different texts under one id
+    both stay. Rows without an id are no copies of anything and stay.
     """
     _ready(spark)
-    first = simhash.near_duplicates(docs.where("doc_id IS NOT NULL")).where("id = component_id")
-    kept = docs.join(first.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    named = docs.where("doc_id IS NOT NULL").withColumn("_own", F.struct("doc_id", F.xxhash64("text").alias("digest")))
+    first = simhash.near_duplicates(named, id_col="_own").where("id = component_id").select(F.col("id").alias("_own"))
+    kept = named.join(first, "_own", "left_semi").dropDuplicates(["_own"])
     return kept.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 

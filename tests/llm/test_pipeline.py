@@ -31,3 +31,11 @@ def test_every_stage_on_no_documents(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, str(tmp_path)).count() == 0
+
+
+def test_different_texts_under_one_id_stay(spark, made_up_texts):
+    a, b, c = (made_up_texts[i] + " " + made_up_texts[i + 1] for i in (0, 10, 20))
+    rows = [(1, a), (1, b), (1, a), (2, a), (2, c), (3, c), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, a), (1, b), (2, c), (0, a)])
