@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewatch.llm import mixing, packing, quality, repeats, simhash, vectors, warc
+from framewatch.llm import divergence, languages, mixing, packing, phrases, quality, repeats, simhash, vectors, warc
 from framewatch.llm.bpe import Vocabulary, token_count
 from framewatch.llm.html_text import page_text
 from framewatch.plans.tables import table_path
@@ -94,3 +94,21 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     cut = repeats.remove_repeats(docs).select("doc_id", "cut.*")
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most firmly joined phrases of each language."""
+    return phrases.collocations(_table(spark, tables_dir, "documents").select("lang", "text"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language lie from each other, and the terms that set each apart."""
+    return divergence.source_divergence(_table(spark, tables_dir, "documents").select("lang", "source", "text"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learned from four fifths of them."""
+    docs = _table(spark, tables_dir, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
+    labelled = languages.label_languages(docs, languages.learn(docs.where("NOT held_out")))
+    held_out = F.crc32(F.col("id").cast("string")) % 5 == 0
+    return labelled.select(F.col("id").alias("doc_id"), held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score")
