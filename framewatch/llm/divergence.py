@@ -33,7 +33,7 @@ MIN_DOCS = 10
 TOP_TERMS = 10
 SCALE = 1_000_000_000
 #: Bytes of text in one block; its postings take about 15 times as much memory.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: Terms in one row of a run, and numbers in one matrix of a comparison.
 CHUNK_TERMS, MATRIX = 512, 1 << 20
 
@@ -120,12 +120,13 @@ def term_frequencies(docs: DataFrame) -> DataFrame:
         waiting, filled = defaultdict(lambda: ([], [])), 0
 
         def flush():
-            for lang, (sources, texts) in waiting.items():
+            while waiting:
+                lang, (sources, texts) = waiting.popitem()
                 yield from _batches(_runs(lang, sources, texts, shards), run_type, 64)
-            waiting.clear()
 
         for b in batches:
-            for lang, source, text in zip(*(b.column(i).to_pylist() for i in range(3))):
+            for lang, source, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), b.column(2)):
+                text = text.as_py()  # one at a time: a batch may be larger than a block
                 waiting[lang][0].append(source)
                 waiting[lang][1].append(text)
                 filled += len(text)

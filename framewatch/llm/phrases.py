@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 MAX_WORDS = 4
 MIN_COUNT = 30
 #: Bytes of text in one shard; its index takes about 15 times as much memory.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 #: The bit table of frequent parts has two to this power bits.
 MARK_BITS = 27
 
@@ -99,8 +99,9 @@ def _suffix_order(numbers: np.ndarray, depth: int) -> np.ndarray:
     while known < depth:
         step = min(known, depth - known)
         key = rank * (int(rank.max()) + 1) + np.roll(rank, -step)
-        order = np.argsort(key, kind="stable")
-        rank[order] = np.cumsum(np.diff(key[order], prepend=key[order[0]]) != 0)
+        order = np.argsort(key, kind="stable").astype(np.int32)
+        key = key[order]
+        rank[order] = np.cumsum(np.diff(key, prepend=key[0]) != 0)
         known += step
     return np.argsort(rank, kind="stable") if depth == 1 else order
 
@@ -112,15 +113,15 @@ def phrase_intervals(numbers: np.ndarray, depth: int) -> Iterator[tuple[int, np.
     """
     suffixes = _suffix_order(numbers, depth)
     before = numbers[suffixes - 1]
-    by_word = np.argsort(before, kind="stable")  # where a step to the left leads from
+    by_word = np.argsort(before, kind="stable").astype(np.int32)  # where a step to the left leads from
     word = before[by_word]
-    interval, whole = np.zeros(len(numbers), np.int64), np.ones(1, bool)
+    interval, whole = np.zeros(len(numbers), np.int32), np.ones(1, bool)
     for size in range(1, depth + 1):
         origin = interval[by_word]
         first = np.flatnonzero(np.append(True, (np.diff(word) != 0) | (np.diff(origin) != 0)))
         counts = np.diff(first, append=len(numbers))
         whole = whole[origin[first]] & (word[first] > 0)
-        interval = np.repeat(np.arange(len(first)), counts)
+        interval = np.repeat(np.arange(len(first), dtype=np.int32), counts)
         yield size, suffixes[first[whole]], counts[whole]
 
 
@@ -152,16 +153,17 @@ def phrase_counts(docs: DataFrame, sizes: range, frequent: DataFrame | None = No
         waiting, filled = defaultdict(list), 0
 
         def flush():
-            for lang, texts in waiting.items():
+            while waiting:
+                lang, texts = waiting.popitem()
                 for phrases, counts in _shard_counts(texts, sizes, marks.value):
                     for i in range(0, len(phrases), 1 << 16):
                         part = phrases.slice(i, 1 << 16).cast(pa.string())
                         columns = [pa.array([lang] * len(part), pa.string()), part, pa.array(counts[i : i + len(part)], pa.int64())]
                         yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
-            waiting.clear()
 
         for b in batches:
-            for lang, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
+            for lang, text in zip(b.column(0).to_pylist(), b.column(1)):
+                text = text.as_py()  # one at a time: a batch may be larger than a shard
                 waiting[lang].append(text)
                 filled += len(text)
                 if filled >= SHARD_BYTES:
