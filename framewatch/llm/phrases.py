@@ -8,8 +8,8 @@ the left is a step through the transform; one word more on the right is an
 interval inside the phrase's own. Counts of all shards are then summed by phrase.
 
 A phrase is never more frequent than its parts. So words are counted first, then
-pairs of frequent words, then longer phrases made of frequent pairs. Tasks know
-the frequent parts from a bit table of fixed size: a false match costs an extra
+pairs of frequent words, then phrases of three made of frequent pairs, and so on.
+Tasks know the frequent parts from a bit table of fixed size: a false match costs an extra
 row that the sum removes, and no frequent phrase is missed.
 """
 
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -50,20 +51,27 @@ def _hashes(words: pa.Array) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(w, 42) for w in words.cast(pa.large_binary()).to_pylist()], np.uint64)
 
 
-def _pair_hash(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return left ^ (right << np.uint64(21) | right >> np.uint64(43))
+def _turned(value: np.ndarray) -> np.ndarray:
+    return value << np.uint64(21) | value >> np.uint64(43)
 
 
-def part_hash(phrase: Column) -> Column:
-    """Hash of a word or a pair of words, as the tasks compute it."""
-    left, right = F.xxhash64(F.substring_index(phrase, " ", 1)), F.xxhash64(F.substring_index(phrase, " ", -1))
-    turned = F.shiftleft(right, 21).bitwiseOR(F.shiftrightunsigned(right, 43))
-    return F.when(F.instr(phrase, " ") > 0, left.bitwiseXOR(turned)).otherwise(left)
+def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hash of each window of ``size`` words; ``hashes`` has one for each word."""
+    value = hashes
+    for known in range(1, size):
+        value = _turned(value[:-1]) ^ hashes[known:]
+    return value
+
+
+def phrase_hash(phrase: Column) -> Column:
+    """The same hash of a phrase as a column."""
+    turned = lambda h: F.shiftleft(h, 21).bitwiseOR(F.shiftrightunsigned(h, 43))
+    return F.aggregate(F.split(phrase, " "), F.lit(0).cast("bigint"), lambda h, word: turned(h).bitwiseXOR(F.xxhash64(word)))
 
 
 def _marks(phrases: DataFrame) -> np.ndarray:
     """The bit table with a bit set for each phrase; its size does not depend on the data."""
-    place = F.shiftrightunsigned(part_hash(F.col("phrase")), 64 - MARK_BITS)
+    place = F.shiftrightunsigned(phrase_hash(F.col("phrase")), 64 - MARK_BITS)
     bit = F.expr("shiftleft(1L, cast(_place & 63 as int))")
     filled = phrases.select(place.alias("_place")).groupBy(F.shiftright("_place", 6).alias("at")).agg(F.bit_or(bit).alias("bits"))
     rows = filled.toPandas()
@@ -78,19 +86,20 @@ def _marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _only_frequent(numbers: np.ndarray, hashes: np.ndarray, table: np.ndarray, size: int) -> np.ndarray:
-    """The text cut where a part of ``size`` words is not frequent, without pieces that hold no longer phrase."""
-    inside = numbers > 0
-    if size == 1:
-        numbers = np.where(_marked(table, hashes)[numbers] & inside, numbers, 0)
-    else:
-        together = inside[:-1] & inside[1:]
-        together[together] = _marked(table, _pair_hash(hashes[numbers[:-1]], hashes[numbers[1:]])[together])
-        cuts = np.flatnonzero(~together) + 1
-        numbers = np.insert(numbers, cuts, 0)
-    ends = np.flatnonzero(numbers == 0)
-    lengths = np.diff(ends, append=len(numbers)) - 1
-    keep = np.repeat(lengths > size, lengths + 1)
-    return np.append(numbers[ends[0] :][keep], 0)
+    """The pieces in which every window of ``size`` words is frequent, and that hold more than one window."""
+    within = numbers > 0
+    frequent = _marked(table, window_hashes(hashes[numbers], size)) if len(numbers) >= size else np.zeros(0, bool)
+    for i in range(size):
+        frequent &= within[i : i + len(frequent)]
+    edges = np.diff(np.concatenate(([0], frequent.astype(np.int8), [0])))
+    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1) + size - 1
+    starts, ends = starts[ends - starts > size], ends[ends - starts > size]
+    places = np.cumsum(ends - starts + 1)  # where each piece ends in the result, after a zero for each
+    shift = np.repeat(places - ends, ends - starts)
+    kept = np.zeros(places[-1] + 1 if len(places) else 1, numbers.dtype)
+    words = np.arange(len(shift)) + np.repeat(np.arange(1, len(places) + 1), ends - starts)
+    kept[words] = numbers[words - shift]
+    return kept
 
 
 def _suffix_order(numbers: np.ndarray, depth: int) -> np.ndarray:
@@ -125,27 +134,26 @@ def phrase_intervals(numbers: np.ndarray, depth: int) -> Iterator[tuple[int, np.
         yield size, suffixes[first[whole]], counts[whole]
 
 
-def _shard_counts(texts: list[bytes], sizes: range, table: np.ndarray | None) -> Iterator[tuple[pa.Array, np.ndarray]]:
+def _shard_counts(texts: list[bytes], size: int, table: np.ndarray | None) -> Iterator[tuple[pa.Array, np.ndarray]]:
     numbers, words = words_of(texts)
     if table is None:
         counts = np.bincount(numbers, minlength=len(words))[1:]
         yield pa.array([""], pa.large_string()), np.array([counts.sum()])
         yield words.slice(1), counts
         return
-    numbers = _only_frequent(numbers, _hashes(words), table, sizes[0] - 1)
-    for size, places, counts in phrase_intervals(numbers, sizes[-1]) if len(numbers) > 1 else ():
-        if size in sizes:
-            parts = [words.take(pa.array(numbers[places + i])) for i in range(size)]
-            yield pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())), counts
+    numbers = _only_frequent(numbers, _hashes(words), table, size - 1)
+    if len(numbers) > 1:
+        *_, (_, places, counts) = phrase_intervals(numbers, size)
+        parts = [words.take(pa.array(numbers[places + i])) for i in range(size)]
+        yield pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())), counts
 
 
-def phrase_counts(docs: DataFrame, sizes: range, frequent: DataFrame | None = None) -> DataFrame:
-    """``(lang, phrase, n)`` of all phrases with a number of words in ``sizes``.
+def phrase_counts(docs: DataFrame, size: int = 1, frequent: DataFrame | None = None) -> DataFrame:
+    """``(lang, phrase, n)`` of all phrases of ``size`` words in the columns ``lang`` and ``text``.
 
-    ``docs`` has ``lang`` and ``text``. Without ``frequent`` the sizes must be
-    one: the words, and the empty phrase with the number of all words. Else
-    ``frequent`` holds the phrases that are one word shorter than the least size,
-    one or two words, and only phrases made of them are counted.
+    Words come with the empty phrase, which has the number of all words. For longer
+    phrases ``frequent`` holds those that are a word shorter, and only phrases made
+    of them are counted.
     """
     marks = docs.sparkSession.sparkContext.broadcast(None if frequent is None else _marks(frequent))
 
@@ -155,7 +163,7 @@ def phrase_counts(docs: DataFrame, sizes: range, frequent: DataFrame | None = No
         def flush():
             while waiting:
                 lang, texts = waiting.popitem()
-                for phrases, counts in _shard_counts(texts, sizes, marks.value):
+                for phrases, counts in _shard_counts(texts, size, marks.value):
                     for i in range(0, len(phrases), 1 << 16):
                         part = phrases.slice(i, 1 << 16).cast(pa.string())
                         columns = [pa.array([lang] * len(part), pa.string()), part, pa.array(counts[i : i + len(part)], pa.int64())]
@@ -198,11 +206,12 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = 2000, a
     other than ``lang`` and ``text`` are ignored.
     """
     enough = F.col("n") >= min_count
-    words = phrase_counts(docs, range(1, 2)).where(enough | (F.col("phrase") == "")).checkpoint()
-    pairs = phrase_counts(docs, range(2, 3), words.where("phrase != ''")).where(enough).checkpoint()
-    longer = phrase_counts(docs, range(3, MAX_WORDS + 1), pairs).where(enough).checkpoint()
-    found = pairs.unionByName(longer)
-    parts = words.unionByName(found).where("phrase != ''")
+    words = phrase_counts(docs).where(enough | (F.col("phrase") == "")).checkpoint()
+    levels = [words.where("phrase != ''")]
+    for size in range(2, MAX_WORDS + 1):
+        levels.append(phrase_counts(docs, size, levels[-1]).where(enough).checkpoint())
+    found, longer = (reduce(DataFrame.unionByName, levels[i:]) for i in (1, 2))
+    parts = levels[0].unionByName(found)
 
     split = F.split("phrase", " ")
     text = lambda start, length: F.array_join(F.slice("_words", start, length), " ")

@@ -61,9 +61,19 @@ def test_intervals_are_all_phrases():
     assert got == {w: n for w, n in windows.items() if 0 not in w}
 
 
-def test_pairs_are_found_by_the_same_hash_in_tasks_and_queries(spark):
-    words = phrases.words_of(["été old".encode()])[1]
-    left, right = phrases._hashes(words)[1:]
-    want = [left, phrases._pair_hash(np.array([left]), np.array([right]))[0]]
-    got = spark.createDataFrame([("été",), ("été old",)], "phrase string").select(phrases.part_hash(F.col("phrase"))).collect()
-    assert [r[0] & (2**64 - 1) for r in got] == [int(x) for x in want]
+def test_phrases_have_the_same_hash_in_tasks_and_columns(spark):
+    hashes = phrases._hashes(phrases.words_of(["été old barn".encode()])[1])[1:]
+    want = [int(phrases.window_hashes(hashes[:n], n)[0]) for n in (1, 2, 3)]
+    rows = spark.createDataFrame([("été",), ("été old",), ("été old barn",)], "phrase string")
+    assert [r[0] & (2**64 - 1) for r in rows.select(phrases.phrase_hash(F.col("phrase"))).collect()] == want
+
+
+def test_only_pieces_of_frequent_windows_stay():
+    table = np.zeros(1 << phrases.MARK_BITS - 6, np.int64)
+    hashes = phrases._hashes(phrases.words_of([b"a b c d e"])[1])
+    for window in ([1, 2], [2, 3], [4, 5], [5, 1]):
+        place = int(phrases.window_hashes(hashes[window], 2)[0]) >> 64 - phrases.MARK_BITS
+        table.view(np.uint64)[place >> 6] |= np.uint64(1 << (place & 63))
+    cut = lambda *numbers: phrases._only_frequent(np.array(numbers), hashes, table, 2).tolist()
+    assert cut(0, 1, 2, 3, 4, 5, 1, 0, 4, 5, 0, 1, 2, 3, 0) == [0, 1, 2, 3, 0, 4, 5, 1, 0, 1, 2, 3, 0]
+    assert cut(0) == cut(0, 1, 0) == cut(0, 3, 1, 3, 0) == [0]
