@@ -80,15 +80,6 @@ def read_message_stream(
     return reader.schema(MESSAGE_SCHEMA).options(**opts).load(stream_path(path))
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Each (topic, partition, offset) of a message stream once, however late it is read again.
-
-    There is no watermark, so no message is ever dropped as late. The state
-    store keeps one key for every message read.
-    """
-    return messages.dropDuplicates(["topic", "partition", "offset"])
-
-
 def _reason(value_text: Column, keys: Column, e: Column, ts: Column, pixels: Column) -> Column:
     missing = F.lit(False)
     for f in EVENT_FIELDS:

@@ -27,8 +27,9 @@ from framewatch.plans.topic import VALID_EVENTS_SQL
 from framewatch.schemas import MESSAGE_SCHEMA
 from framewatch.session import new_work_dir, ship_package
 from framewatch.sinks import files as W
-from framewatch.sources.messages import first_deliveries, frame_events, read_message_stream, valid_events
+from framewatch.sources.messages import frame_events, read_message_stream, valid_events
 from framewatch.streaming import detector as SD
+from framewatch.streaming.deliveries import first_deliveries
 
 # DuckDB statements of the stream jobs' results over the whole topic read in
 # one micro-batch; they equal the batch statements of the same questions.
@@ -158,7 +159,8 @@ def _processor_stream(messages: DataFrame) -> DataFrame:
         "prev_seq", "n_boxes", "boxes", "batch_last", "pixels",
         F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("reason"),
     )
-    rej = frame_events(first_deliveries(messages)).where(F.col("reason").isNotNull()).select(
+    bad = frame_events(messages).where(F.col("reason").isNotNull()).select("topic", "partition", "seq", "key_text", "reason")
+    rej = first_deliveries(bad, "seq").select(
         F.lit("reject").alias("kind"),
         F.lit(None).cast("string").alias("camera_id"), F.lit(None).cast("bigint").alias("ts_ms"),
         "seq", "partition", "topic",
@@ -206,7 +208,7 @@ def camera_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns the frame of the last micro-batch that had any of the camera.
     """
     work = new_work_dir(spark, "status")
-    frames = SD.stream_frames(_source(spark, tables_dir)).drop("pixels")
+    frames = SD.stream_frames(_source(spark, tables_dir))
     out = os.path.join(work, "status")
 
     def emit(df: DataFrame, batch_id: int) -> None:
@@ -270,7 +272,7 @@ def frame_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     replaces, so every frame counts once.
     """
     work = new_work_dir(spark, "frame-counts")
-    frames = SD.stream_frames(_source(spark, tables_dir)).drop("pixels")
+    frames = SD.stream_frames(_source(spark, tables_dir))
     out = os.path.join(work, "counts")
 
     def emit(df: DataFrame, batch_id: int) -> None:
@@ -402,9 +404,7 @@ def dedupe_events_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     may be late by any time, so the state keeps the key of every frame.
     """
     work = new_work_dir(spark, "dedupe-stream")
-    ev = SD.stream_frames(_source(spark, tables_dir)).select(
-        "camera_id", "ts_ms", "rows", "cols", "type", F.sha2("pixels", 256).alias("digest"), "partition", "seq",
-    )
+    ev = SD.stream_frames(_source(spark, tables_dir), digest=F.sha2("pixels", 256))
     out = ev.groupBy("camera_id", "ts_ms", "rows", "cols", "type", "digest").applyInPandasWithState(
         _first_copy, _FIRST_COPY, _SEEN_STATE, "append", GroupStateTimeout.NoTimeout
     )
@@ -444,7 +444,7 @@ def upsert_camera_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Camera status table kept by merging each micro-batch's latest frame per camera."""
     work = new_work_dir(spark, "status-table")
     table_root = os.path.join(work, "status")
-    ev = SD.stream_frames(_source(spark, tables_dir)).drop("pixels")
+    ev = SD.stream_frames(_source(spark, tables_dir))
     writer = ev.writeStream.outputMode("append").foreachBatch(lambda df, bid: upsert_status_batch(df, bid, table_root))
     _run(writer, os.path.join(work, "checkpoint"))
     return spark.read.parquet(W.current_version(table_root)).select("camera_id", "ts_ms", "seq", "partition", "n_frames")
