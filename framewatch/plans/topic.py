@@ -511,6 +511,9 @@ def key_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("json_keys").isNotNull() & F.col("camera_id").isNotNull() & (F.col("camera_id") != "")
     )
     bad = ev.where(F.col("key_text").isNull() | (F.col("key_text") != F.col("camera_id")))
+    # The parser turns a number or an object into text as well; such an id is not a camera's.
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("value_text"), "$.cameraId", "variant"))
+    bad = bad.where(F.coalesce(kind, F.lit("STRING")) == "STRING")
     return bad.select("topic", "partition", "seq", F.col("key_text").alias("key"), "camera_id").distinct().drop("topic")
 
 

@@ -117,28 +117,15 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
 
 
-def merge_by_key(updates: DataFrame, table_root: str, keys: list[str]) -> str:
-    """Upsert ``updates`` into a versioned table; returns the new version's path.
+def write_version(spark: SparkSession, table_root: str, parts: dict[str, DataFrame]) -> None:
+    """Write the next version of a table that is a folder of versions, on any storage of Spark's.
 
-    The table is a folder of versions. A merge writes the rows of the
-    current version that ``updates`` does not replace, plus ``updates``, as
-    a new version and then points ``_current`` at it; readers always see a
-    complete version.
+    The last of ``parts`` completes the version; until then readers see the one before it.
     """
-    spark = updates.sparkSession
-    current = current_version(table_root)
-    merged = updates
-    if current is not None:
-        old = spark.read.parquet(current)
-        merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    version = os.path.join(table_root, f"v-{uuid.uuid4().hex[:12]}")
-    merged.write.parquet(version)
-    os.makedirs(table_root, exist_ok=True)
-    tmp = os.path.join(table_root, f"._current.{uuid.uuid4().hex}")
-    with open(tmp, "w") as fh:
-        fh.write(version)
-    os.replace(tmp, os.path.join(table_root, "_current"))
-    return version
+    current = current_version(spark, table_root)
+    number = int(current.rpartition("-")[2]) + 1 if current else 0
+    for name, df in parts.items():
+        df.write.mode("overwrite").parquet(os.path.join(table_root, f"v-{number:012d}", name))
 
 
 def merge_into_blocks(updates: DataFrame, table_path: str, keys: list[str], blocks: list[str], staging_dir: str) -> None:
@@ -163,12 +150,12 @@ def merge_into_blocks(updates: DataFrame, table_path: str, keys: list[str], bloc
     overwrite_partitions(spark.read.parquet(staging_dir), table_path, blocks)
 
 
-def current_version(table_root: str) -> str | None:
-    pointer = os.path.join(table_root, "_current")
-    if not os.path.exists(pointer):
-        return None
-    with open(pointer) as fh:
-        return fh.read().strip()
+def current_version(spark: SparkSession, table_root: str, last_part: str = "rows") -> str | None:
+    """Path of the latest complete version, or None."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(table_root, "v-*", last_part, "_SUCCESS"))
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    versions = [f.getPath().getParent().getParent().toString() for f in found]
+    return max(versions, default=None)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

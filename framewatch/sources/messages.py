@@ -80,6 +80,16 @@ def read_message_stream(
     return reader.schema(MESSAGE_SCHEMA).options(**opts).load(stream_path(path))
 
 
+def deal_messages(messages: DataFrame, folder: str, rows: int) -> None:
+    """Store messages as files of at most ``rows`` each, in the order of their offsets.
+
+    :func:`read_message_stream` then takes the files one by one, so a table of any
+    size is read in bounded micro-batches.
+    """
+    in_order = messages.repartitionByRange("offset", "topic", "partition").sortWithinPartitions("offset", "topic", "partition")
+    in_order.write.option("maxRecordsPerFile", rows).parquet(folder)
+
+
 def _reason(value_text: Column, keys: Column, e: Column, ts: Column, pixels: Column) -> Column:
     missing = F.lit(False)
     for f in EVENT_FIELDS:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import sys
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -27,7 +27,7 @@ from framewatch.plans.topic import VALID_EVENTS_SQL
 from framewatch.schemas import MESSAGE_SCHEMA
 from framewatch.session import new_work_dir, ship_package
 from framewatch.sinks import files as W
-from framewatch.sources.messages import frame_events, read_message_stream, valid_events
+from framewatch.sources.messages import deal_messages, frame_events, read_message_stream
 from framewatch.streaming import detector as SD
 from framewatch.streaming.deliveries import first_deliveries
 
@@ -64,14 +64,28 @@ SELECT DISTINCT "key", value, topic, "partition", "offset", CAST("timestamp" AS
 FROM frame_messages
 """
 
+NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
 def _source(spark: SparkSession, tables_dir: str, max_files: int | None = 1) -> DataFrame:
     ship_package(spark)
     return read_message_stream(spark, tables.table_path(tables_dir, "frame_messages"), max_per_trigger=max_files)
 
 
-def _run(query_builder, checkpoint: str):
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+def _run(query_builder, checkpoint: str, spark: SparkSession | None = None):
+    """Run a stream over what is available.
+
+    With ``spark`` there are no micro-batches without data: timers by the clock would call for ever more of them.
+    """
+    if spark:
+        before = spark.conf.get(NO_DATA_BATCHES)
+        spark.conf.set(NO_DATA_BATCHES, "false")
+    try:
+        q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        q.awaitTermination()
+    finally:
+        if spark:
+            spark.conf.set(NO_DATA_BATCHES, before)
     return q
 
 
@@ -101,7 +115,8 @@ def run_detector(
     offsets with each camera's stored frame.
     """
     det = SD.detect_motion_stream(messages, late=late, idle_timeout_ms=idle_timeout_ms).drop("pixels")
-    _run(det.writeStream.format("parquet").option("path", sink_dir).outputMode("append"), checkpoint)
+    timed = messages.sparkSession if idle_timeout_ms else None
+    _run(det.writeStream.format("parquet").option("path", sink_dir).outputMode("append"), checkpoint, timed)
 
 
 def detect_motion_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,10 +128,11 @@ def detect_motion_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def idle_camera_timeout_stream(spark: SparkSession, tables_dir: str, idle_timeout_ms: int = 600_000) -> DataFrame:
-    """Detector that forgets a camera's frame after ``idle_timeout_ms`` without frames.
+    """Detector that removes a camera's stored frame after ``idle_timeout_ms`` without frames.
 
     After such a gap a camera starts a new baseline: its next frame has no
-    predecessor and no boxes.
+    predecessor and no boxes. The gap is one of event time, and on a live topic also
+    one of the clock, so that silent cameras leave the state.
     """
     work = new_work_dir(spark, "idle-stream")
     sink = os.path.join(work, "detections")
@@ -251,16 +267,16 @@ def motion_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(sink)
 
 
-def read_frame_events(spark: SparkSession, tables_dir: str, max_files: int = 1) -> DataFrame:
+def read_frame_events(spark: SparkSession, tables_dir: str, max_rows: int = 1000) -> DataFrame:
     """The topic read as a stream from the earliest offsets, one row per offset.
 
-    Micro-batches are bounded (files per trigger here, offsets per trigger on
-    Kafka). Further copies of an offset are dropped.
+    No micro-batch has more than ``max_rows`` messages, however large the stored
+    files are. Further copies of an offset are dropped.
     """
     work = new_work_dir(spark, "messages")
-    msgs = _source(spark, tables_dir, max_files)
-    uniq = first_deliveries(msgs)
-    sink = os.path.join(work, "messages")
+    dealt, sink = os.path.join(work, "dealt"), os.path.join(work, "messages")
+    deal_messages(tables.messages(spark, tables_dir), dealt, max_rows)
+    uniq = first_deliveries(read_message_stream(spark, dealt, max_per_trigger=1))
     _run(uniq.writeStream.format("parquet").option("path", sink).outputMode("append"), os.path.join(work, "checkpoint"))
     return spark.read.parquet(sink)
 
@@ -290,25 +306,26 @@ def frame_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_state_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detector state of every camera after each day of messages, to size the state store.
 
-    With one micro-batch a day, a camera's state is its last frame of the latest
-    day that had any. That follows from the keys of the frames, without running
-    the detector, and stays until the camera's next day with frames.
+    The detector runs with one micro-batch a day, and its state is read after each.
     """
+    work = new_work_dir(spark, "state-bytes")
+    staged, topic, checkpoint, out = (os.path.join(work, name) for name in ("staged", "topic", "checkpoint", "sizes"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / 86_400_000_000).cast("int"))
     messages = tables.messages(spark, tables_dir)
-    day = lambda received: F.date_from_unix_date(F.floor(F.unix_micros(received) / 86_400_000_000).cast("int"))
-    days = messages.select(day(F.col("timestamp")).alias("batch_day")).distinct()
-    frames = valid_events(messages, "camera_id", "ts_ms", "rows", "cols", "msg_ts")
-    frame = F.struct("ts_ms", "seq", "partition", "topic", "rows", "cols")
-    stored = frames.groupBy("camera_id", day(F.col("msg_ts")).alias("day")).agg(F.max(frame).alias("f"))
-    stored = stored.withColumn("next_day", F.lead("day").over(Window.partitionBy("camera_id").orderBy("day")))
-    last = days.agg(F.max("batch_day")).first()[0]
-    image = F.col("f.rows").cast("bigint") * F.col("f.cols")
-    sized = stored.select(
-        "camera_id", "f.ts_ms", image.alias("image_bytes"), SD.state_bytes(F.col("f.topic"), image).alias("state_bytes"),
-        F.sequence("day", F.coalesce(F.date_sub("next_day", 1), F.lit(last).cast("date"))).alias("held"),
-    )
-    each = sized.select(F.explode("held").alias("batch_day"), "camera_id", "ts_ms", "image_bytes", "state_bytes")
-    return each.join(days, "batch_day", "left_semi")
+    messages.withColumn("batch_day", day).write.partitionBy("batch_day").parquet(staged)
+    days = [r[0] for r in messages.select(day.alias("d")).distinct().orderBy("d").collect()]
+    messages.limit(0).write.parquet(os.path.join(topic, "start"))
+    source = read_message_stream(spark, os.path.join(topic, "*", "*.parquet"), max_per_trigger=None)
+    detector = SD.detect_motion_stream(source).drop("pixels").writeStream.format("noop").option("checkpointLocation", checkpoint).start()
+    try:
+        for d in days:
+            W.move_folder(spark, os.path.join(staged, f"batch_day={d}"), os.path.join(topic, f"{d}"))
+            detector.processAllAvailable()
+            sized = SD.stored_frames(spark, checkpoint).select("camera_id", "ts_ms", F.octet_length("blurred").cast("bigint").alias("image_bytes"), "state_bytes")
+            sized.withColumn("batch_day", F.lit(d)).write.mode("append").parquet(out)
+    finally:
+        detector.stop()
+    return spark.read.parquet(out).select("batch_day", "camera_id", "ts_ms", "image_bytes", "state_bytes")
 
 
 def run_collector_and_processor(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -374,77 +391,78 @@ def motion_counts_windowed_stream(spark: SparkSession, tables_dir: str) -> DataF
     return latest.select("camera_id", "window_start_ms", "c.n_frames", "c.n_motion")
 
 
-_SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
-_FIRST_COPY = T.StructType(
-    [
-        T.StructField("camera_id", T.StringType()),
-        T.StructField("ts_ms", T.LongType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("partition", T.IntegerType()),
-    ]
-)
+_COPY_STATE = T.StructType([T.StructField("times", T.ArrayType(T.LongType())), T.StructField("digests", T.ArrayType(T.StringType()))])
+_FIRST_COPY = "camera_id string, ts_ms bigint, seq bigint, partition int"
+
+
+def first_copies(keep_ms: int):
+    """State function that passes each of a camera's frames once.
 
+    The state holds the digests of frames up to ``keep_ms`` of event time behind the
+    camera's newest. An older frame passes without being remembered.
+    """
+
+    def run(key, batches, state: GroupState):
+        import pandas as pd
 
-def _first_copy(key, batches, state: GroupState):
-    import pandas as pd
+        known = dict(zip(*reversed(state.get))) if state.exists else {}
+        frames = pd.concat(list(batches), ignore_index=True).sort_values(["partition", "seq"], kind="stable").drop_duplicates("digest")
+        new = frames[~frames["digest"].isin(known.keys())]
+        known.update(zip(new["digest"], new["ts_ms"].tolist()))
+        oldest = max(known.values()) - keep_ms
+        held = [(ts, digest) for digest, ts in known.items() if ts >= oldest]
+        state.update(tuple(map(list, zip(*held))))
+        if len(new):
+            yield new[["camera_id", "ts_ms", "seq", "partition"]]
 
-    if state.exists:
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    first = pdf.sort_values(["partition", "seq"], kind="stable").iloc[[0]]
-    state.update((True,))
-    yield first[["camera_id", "ts_ms", "seq", "partition"]]
+    return run
 
 
-def dedupe_events_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dedupe_events_stream(spark: SparkSession, tables_dir: str, keep_ms: int = 600_000) -> DataFrame:
     """Producer-retry copies dropped on the stream: each frame passes once.
 
-    Copies share camera, time, shape and a SHA-256 of the pixels. The first
-    copy to arrive passes (the least (partition, seq) within a micro-batch). Frames
-    may be late by any time, so the state keeps the key of every frame.
+    Copies share camera, time, shape and pixels. The first copy to arrive passes (the
+    least (partition, seq) within a micro-batch). Each camera has its own watermark,
+    ``keep_ms`` behind its newest frame: a late frame is never lost, but copies of
+    older frames may pass again.
     """
     work = new_work_dir(spark, "dedupe-stream")
-    ev = SD.stream_frames(_source(spark, tables_dir), digest=F.sha2("pixels", 256))
-    out = ev.groupBy("camera_id", "ts_ms", "rows", "cols", "type", "digest").applyInPandasWithState(
-        _first_copy, _FIRST_COPY, _SEEN_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    shape = F.concat_ws(",", "ts_ms", "rows", "cols", "type", F.sha2("pixels", 256))
+    ev = SD.stream_frames(_source(spark, tables_dir), digest=shape)
+    out = ev.groupBy("camera_id").applyInPandasWithState(first_copies(keep_ms), _FIRST_COPY, _COPY_STATE, "append", GroupStateTimeout.NoTimeout)
     sink = os.path.join(work, "frames")
     _run(out.writeStream.format("parquet").option("path", sink).outputMode("append"), os.path.join(work, "checkpoint"))
     return spark.read.parquet(sink)
 
 
-def upsert_status_batch(batch: DataFrame, batch_id: int, table_root: str) -> None:
+def upsert_status_batch(batch: DataFrame, batch_id: int, table_root: str, stream: str = "") -> None:
     """Merge one micro-batch's latest frame per camera into the status table.
 
-    A batch id already merged is skipped, so a replayed batch changes
-    nothing; a camera's row only moves forward in (ts, seq, partition).
+    The table remembers the micro-batches of each ``stream``, named by its checkpoint.
+    One that it has is skipped, so they may come in any order and again; a camera's
+    row only moves forward in (ts, seq, partition).
     """
     spark = batch.sparkSession
-    current = W.current_version(table_root)
-    old = spark.read.parquet(current) if current else None
-    if old is not None and old.where(F.col("batch_id") >= batch_id).limit(1).count() > 0:
-        return
-    per_cam = batch.dropDuplicates(["topic", "partition", "seq"]).groupBy("camera_id").agg(
-        F.max(F.struct("ts_ms", "seq", "partition")).alias("k"), F.count("*").alias("n")
-    )
-    if old is None:
-        merged = per_cam.select("camera_id", "k.ts_ms", "k.seq", "k.partition", F.col("n").alias("n_frames"))
-    else:
-        o = old.select("camera_id", F.struct("ts_ms", "seq", "partition").alias("ok"), F.col("n_frames").alias("on"))
-        j = o.join(per_cam, "camera_id", "full")
-        best = F.greatest("ok", "k")
-        merged = j.select(
-            "camera_id", best["ts_ms"].alias("ts_ms"), best["seq"].alias("seq"), best["partition"].alias("partition"),
-            (F.coalesce("on", F.lit(0)) + F.coalesce("n", F.lit(0))).alias("n_frames"),
-        )
-    W.merge_by_key(merged.withColumn("batch_id", F.lit(batch_id)), table_root, ["camera_id"])
+    current = W.current_version(spark, table_root)
+    per_cam = batch.groupBy("camera_id").agg(F.max(F.struct("ts_ms", "seq", "partition")).alias("k"), F.count("*").alias("n"))
+    merged = spark.createDataFrame([(stream, batch_id)], "stream string, batch_id bigint")
+    if current:
+        before = spark.read.parquet(os.path.join(current, "batches"))
+        if before.where((F.col("stream") == stream) & (F.col("batch_id") == batch_id)).count():
+            return
+        merged = before.unionByName(merged).coalesce(1)
+        old = spark.read.parquet(os.path.join(current, "rows"))
+        old = old.select("camera_id", F.struct("ts_ms", "seq", "partition").alias("k"), F.col("n_frames").alias("n"))
+        per_cam = old.unionByName(per_cam).groupBy("camera_id").agg(F.max("k").alias("k"), F.sum("n").alias("n"))
+    status = per_cam.select("camera_id", "k.*", F.col("n").alias("n_frames"))
+    W.write_version(spark, table_root, {"batches": merged, "rows": status})
 
 
 def upsert_camera_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Camera status table kept by merging each micro-batch's latest frame per camera."""
     work = new_work_dir(spark, "status-table")
-    table_root = os.path.join(work, "status")
+    table_root, checkpoint = os.path.join(work, "status"), os.path.join(work, "checkpoint")
     ev = SD.stream_frames(_source(spark, tables_dir))
-    writer = ev.writeStream.outputMode("append").foreachBatch(lambda df, bid: upsert_status_batch(df, bid, table_root))
-    _run(writer, os.path.join(work, "checkpoint"))
-    return spark.read.parquet(W.current_version(table_root)).select("camera_id", "ts_ms", "seq", "partition", "n_frames")
+    writer = ev.writeStream.outputMode("append").foreachBatch(lambda df, bid: upsert_status_batch(df, bid, table_root, checkpoint))
+    _run(writer, checkpoint)
+    return spark.read.parquet(os.path.join(W.current_version(spark, table_root), "rows"))
