@@ -47,15 +47,19 @@ STOPS = frozenset(
 )
 
 #: Elements whose content is markup or never part of the text.
-_HIDDEN = frozenset("script style template noscript iframe object svg math canvas audio video select option textarea button".split())
+_HIDDEN = frozenset("script style template noscript iframe object svg canvas audio video select option textarea button annotation".split())
 _RAW = frozenset("script style textarea title noscript iframe".split())
 _FURNITURE = frozenset("nav footer aside form menu dialog fieldset".split())
 _MAIN = frozenset(("article", "main"))
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that lie within a line of text; those of formulas are in it.
 _INLINE = frozenset(
-    """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike
-    strong sub sup time tt u var wbr""".split()
+    """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark meter nobr output picture
+    progress q rb rp rt rtc ruby s samp slot small source span strike strong sub sup time track tt u var wbr
+    math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms
+    mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics""".split()
 )
+_ITEMS = frozenset(("li", "dd", "dt", "td"))
 _CLOSED_BY_BLOCK = frozenset(("p", "li", "dt", "dd", "tr", "td", "th", "option"))
 
 #: Names in class, id and role that mark page furniture, as whole words of the name.
@@ -72,7 +76,10 @@ _NEVER_TEXT = re.compile(
     r"copyright|newsletter|popup|modal)(?=$|[\s_-])",
     re.I,
 )
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+#: A comment or a tag. A quote counts only where a value begins; nothing is tried twice, so time follows length.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|$)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+)?+)*+)>", re.S
+)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _OFF = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
@@ -85,6 +92,7 @@ class Block:
     links: int
     furniture: bool
     main: int | None  # which article or main element it lies in
+    item: bool = False  # an item of a list or a table
     suspects: tuple = ()  # elements around it with names of furniture, as nested pairs of the outer ones and a number
 
 
@@ -101,6 +109,12 @@ def blocks(html: str) -> list[Block]:
     found, never = _parsed(html)
     if any(b.suspects for b in found):
         _judge_suspects(found, never)
+    # In an article a sentence may be one long link; only neighbouring items full of links are a menu.
+    linked = [b.links > MAX_LINKS * len(b.text) for b in found]
+    menu = [b.item and x for b, x in zip(found, linked)]
+    for i, b in enumerate(found):
+        if b.main is not None and linked[i] and not (menu[i] and (any(menu[max(0, i - 1) : i]) or any(menu[i + 1 : i + 2]))):
+            b.links = 0
     return found
 
 
@@ -133,37 +147,42 @@ def _parsed(html: str) -> tuple[list[Block], set[int]]:
     open_tags: list[tuple[str, bool, int | None, tuple]] = []  # name, furniture from here on, main element, suspects
     hidden: str | None = None
     depth = links = mains = 0
-    at = 0
+    at, last = 0, html.rfind(">") + 1
+    named: Counter = Counter()  # open tags by name
 
     def end_block() -> None:
         text = " ".join(unescape("".join(t for t, _ in parts)).split())
         if text:
             linked = sum(len(" ".join(unescape(t).split())) for t, link in parts if link)
-            found.append(Block(text, linked, *(open_tags[-1][1:] if open_tags else (False, None, ()))))
+            _, furniture, main, suspects = open_tags[-1] if open_tags else ("", False, None, ())
+            item = any(t[0] in _ITEMS for t in open_tags[-3:])
+            found.append(Block(text, linked, furniture, main, item, suspects))
         parts.clear()
 
-    while m := _TOKEN.search(html, at):
+    while m := _TOKEN.search(html, at, last):
         if hidden is None and m.start() > at:
             parts.append((html[at : m.start()], links > 0))
-        at = m.end()
+        at = m.end() if m[2] or not m[0].startswith("<!--") or m[0].endswith("-->") else len(html)
         name = (m[2] or "").lower()
         if not name:
             continue
-        if hidden == "option" and name != hidden and m[1] and any(t[0] == name for t in open_tags):
+        if hidden == "option" and name != hidden and m[1] and named[name]:
             hidden = None  # an option needs no end tag of its own
         if hidden is not None:
             if m[1] or not (m[3].endswith("/") or hidden == "option"):
                 depth += (name == hidden) * (-1 if m[1] else 1)
             hidden = hidden if depth else None
             continue
-        if name not in _INLINE:
+        if name not in _INLINE and name not in _HIDDEN:
             end_block()
         if name == "a":
             links = max(0, links + (-1 if m[1] else 1))
         if m[1]:
-            if any(t[0] == name for t in open_tags):
-                while open_tags.pop()[0] != name:
-                    pass
+            if named[name]:
+                closed = ""
+                while closed != name:
+                    closed = open_tags.pop()[0]
+                    named[closed] -= 1
         elif name in _RAW or name in _HIDDEN:
             if name in _RAW:  # its content is no markup, whatever it looks like
                 end = re.compile(f"</{name}\\s*>", re.I).search(html, at)
@@ -172,7 +191,7 @@ def _parsed(html: str) -> tuple[list[Block], set[int]]:
                 hidden, depth = name, 1
         elif name not in _VOID and name not in _INLINE and not m[3].endswith("/"):
             if name in _CLOSED_BY_BLOCK and open_tags and open_tags[-1][0] == name:
-                open_tags.pop()
+                named[open_tags.pop()[0]] -= 1
             _, furniture, main, suspects = open_tags[-1] if open_tags else ("", False, None, ())
             names = " ".join(a or b or c for a, b, c in _NAMED.findall(m[3]))
             furniture |= name in _FURNITURE or (name == "header" and main is None)
@@ -186,6 +205,7 @@ def _parsed(html: str) -> tuple[list[Block], set[int]]:
                 mains += main is None
                 main = mains if main is None else main
             open_tags.append((name, furniture, main, suspects))
+            named[name] += 1
     if hidden is None:
         parts.append((html[at:], links > 0))
         end_block()
@@ -234,10 +254,10 @@ def main_text(html: str | None) -> str:
     page = blocks(html or "")
     known = _known_language(page)
     labels = [_first_pass(b, known) for b in page]
+    before, after = _nearest(page, labels), _nearest(page[::-1], labels[::-1])[::-1]
     keep = []
-    for i, (block, label) in enumerate(zip(page, labels)):
+    for block, label, *near in zip(page, labels, before, after):
         if label is None:
-            near = [_neighbour(page, labels, i, step) for step in (-1, 1)]
             nearest = min(d for d, _ in near)
             label = any(good for d, good in near if d == nearest)
         if label:
@@ -245,16 +265,20 @@ def main_text(html: str | None) -> str:
     return "\n".join(keep)
 
 
-def _neighbour(page: list[Block], labels: list[bool | None], i: int, step: int) -> tuple[int, bool]:
-    """Distance and label of the next decided block; the end of a main element is a good one."""
-    main, j = page[i].main, i + step
-    while 0 <= j < len(page):
-        if main is not None and page[j].main != main:
-            return abs(j - i), True
-        if labels[j] is not None and not (main is not None and page[j].furniture):
-            return abs(j - i), bool(labels[j])
-        j += step
-    return (abs(j - i), True) if main is not None else (len(page) + 1, False)
+def _nearest(page: list[Block], labels: list[bool | None]) -> list[tuple[int, bool]]:
+    """Distance and label of the last decided block before each; where a main element begins is a good one."""
+    found = []
+    decided = (-len(page) - 1, False)  # place and label
+    inside, main = decided, None  # the same within the main element, without furniture
+    for i, (block, label) in enumerate(zip(page, labels)):
+        if block.main != main:
+            inside, main = (i - 1, True), block.main
+        place, good = decided if main is None else inside
+        found.append((i - place, good))
+        if label is not None:
+            decided = (i, label)
+            inside = inside if block.furniture else decided
+    return found
 
 
 def page_text(html: Column) -> Column:

@@ -1,5 +1,7 @@
 """Main text of small pages written for the test."""
 
+import time
+
 import pytest
 
 from framewatch.llm.html_text import main_text, page_text
@@ -31,6 +33,11 @@ CHINESE = "这是一个关于小镇和住在那里的人们的故事，是其中
         (f"<p>{LONG}</p><datalist id=x><option value=a>A<option value=b>B</datalist><p>{LONG}</p>", f"{LONG}\n{LONG}"),
         (f"<ul><li><a href=/>Главная</a></ul><h1>Город</h1><p>{RUSSIAN}</p><p>{RUSSIAN}</p><div class=footer>{RUSSIAN}</div>", f"Город\n{RUSSIAN}\n{RUSSIAN}"),
         (f"<div><p>{CHINESE}</p><p>{CHINESE}</p></div>", f"{CHINESE}\n{CHINESE}"),
+        (f"<article><p>{LONG}</p><p>See <a href=x>the town</a></p><ul><li><a href=a>One</a></li><li><a href=b>Two</a></li></ul></article>", f"{LONG}\nSee the town"),
+        ("<article><p>Here <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds</p></article>", "Here x=2 holds"),
+        (f"<article><p title=it's>{LONG}</p><p class=\"a>b\" id='c'>Next</p></article>", f"{LONG}\nNext"),
+        ("<article><p>An <svg><path d=1 /></svg> icon, <script>x()</script>a <ruby>漢<rt>kan</rt></ruby> and <picture><source><img></picture>more</p></article>", "An icon, a 漢kan and more"),
+        (f"<p>{LONG}</p><!-- open <p>{LONG}", LONG),
         ("<p>unclosed <b>tag", ""),
         ("<article><p>a\n\t b</p>" + "<div>" * 3000 + "deep", "a b\ndeep"),
     ],
@@ -39,6 +46,13 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("page", ["<table>" + "<tr><td>1</td></tr>" * 100_000, "<p title='x>" * 50_001, "<p title=\"x>'" * 50_001, "<a " * 100_000, "<div><b>x</b>" * 50_000])
+def test_time_follows_the_length_of_a_page(page):
+    began = time.process_time()
+    main_text(page)
+    assert time.process_time() - began < 10
+
+
 def test_column(spark):
     rows = spark.createDataFrame([(1, f"<article><p>{LONG}</article>"), (2, None)], "page_id long, html string")
     assert [r.t for r in rows.orderBy("page_id").select(page_text(rows["html"]).alias("t")).collect()] == [LONG, ""]
