@@ -89,6 +89,12 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, with those above it, on any storage of Spark's."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> None:
     """Append the rows of ``df`` whose key is not in the table at ``path`` yet.
 
@@ -97,7 +103,7 @@ def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str
     """
     spark = df.sparkSession
     new = df
-    if _exists(spark, path):
+    if exists(spark, path):
         have = spark.read.parquet(path).select(*keys).distinct()
         new = df.join(have, keys, "left_anti")
     w = new.write.mode("append")
@@ -141,7 +147,7 @@ def merge_into_blocks(updates: DataFrame, table_path: str, keys: list[str], bloc
     """
     spark = updates.sparkSession
     merged = updates
-    if _exists(spark, table_path):
+    if exists(spark, table_path):
         touched = updates.select(*blocks).distinct()
         old = spark.read.parquet(table_path).join(touched, blocks, "left_semi")
         kept = old.join(updates.select(*keys), keys, "left_anti")
@@ -158,7 +164,8 @@ def current_version(spark: SparkSession, table_root: str, last_part: str = "rows
     return max(versions, default=None)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder, on any storage of Spark's."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

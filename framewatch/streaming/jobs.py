@@ -218,6 +218,23 @@ def process_frame_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def resume_motion_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processor stopped after half of the topic and started again on the same checkpoint.
+
+    The messages arrive in two deliveries, the lower half of each partition's
+    offsets and then the rest. Returns the detections of both runs.
+    """
+    work = new_work_dir(spark, "resume")
+    source, out, checkpoint = (os.path.join(work, name) for name in ("source", "processed", "checkpoint"))
+    messages = tables.messages(spark, tables_dir)
+    middle = messages.groupBy("topic", "partition").agg(((F.min("offset") + F.max("offset")) / 2).alias("middle"))
+    halves = messages.join(F.broadcast(middle), ["topic", "partition"])  # one row for each topic partition
+    for i, half in enumerate(("offset <= middle", "offset > middle")):
+        halves.where(half).select(*messages.columns).write.parquet(os.path.join(source, f"part-{i}"))
+        run_processor(read_message_stream(spark, os.path.join(source, "*", "*.parquet"), max_per_trigger=None), out, checkpoint)
+    return spark.read.parquet(os.path.join(out, "detections")).select("camera_id", "ts_ms", "seq", "partition", "prev_seq", "n_boxes")
+
+
 def camera_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each camera's last processed frame, printed after every micro-batch.
 
