@@ -235,35 +235,43 @@ def resume_motion_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out, "detections")).select("camera_id", "ts_ms", "seq", "partition", "prev_seq", "n_boxes")
 
 
+def status_updates(messages: DataFrame) -> DataFrame:
+    """Each camera's last frame of the latest micro-batch that had any, kept in Spark's aggregation state.
+
+    In update mode a micro-batch gives one row for each camera seen in it.
+    """
+    frame = F.struct("batch", "ts_ms", "seq", "partition", "topic", "rows", "cols", "type")
+    frames = SD.stream_frames(messages).withColumn("batch", F.current_timestamp())  # one time for a whole micro-batch
+    last = frames.groupBy("camera_id").agg(F.max(frame).alias("f"))
+    return last.select("camera_id", *(f"f.{c}" for c in ("ts_ms", "seq", "partition", "rows", "cols", "type")))
+
+
 def camera_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each camera's last processed frame, printed after every micro-batch.
 
     Returns the frame of the last micro-batch that had any of the camera.
     """
     work = new_work_dir(spark, "status")
-    frames = SD.stream_frames(_source(spark, tables_dir))
     out = os.path.join(work, "status")
 
     def emit(df: DataFrame, batch_id: int) -> None:
         path = os.path.join(out, f"batch={batch_id}")
-        last_frames(df).write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").parquet(path)
         _print(f"camera status, batch {batch_id}", path, df.sparkSession)
 
-    _run(frames.writeStream.outputMode("append").foreachBatch(emit), os.path.join(work, "checkpoint"))
+    updates = status_updates(_source(spark, tables_dir))
+    _run(updates.writeStream.outputMode("update").foreachBatch(emit), os.path.join(work, "checkpoint"))
     frame = F.struct("ts_ms", "seq", "partition", "rows", "cols", "type")
     last = spark.read.parquet(out).groupBy("camera_id").agg(F.max_by(frame, "batch").alias("frame"))
     return last.select("camera_id", "frame.*")
 
 
 def start_camera_status_console(messages: DataFrame, checkpoint: str, trigger: str | None = None):
-    """Start printing each camera's last frame of every micro-batch to the console.
+    """Start printing each camera's last frame of every micro-batch on Spark's ``console`` sink.
 
-    The same status as :func:`camera_status`, on Spark's ``console`` sink in
-    append mode. Returns the running ``StreamingQuery``.
+    Returns the running ``StreamingQuery``.
     """
-    det = SD.detect_motion_stream(messages).where("batch_last")
-    status = det.select("camera_id", "ts_ms", "seq", "partition", "rows", "cols", "type")
-    writer = status.writeStream.outputMode("append").format("console").options(
+    writer = status_updates(messages).writeStream.outputMode("update").format("console").options(
         truncate=False, numRows=1_000_000_000, checkpointLocation=checkpoint
     )
     if trigger:

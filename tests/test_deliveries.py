@@ -76,6 +76,15 @@ def test_a_silent_camera_leaves_the_state(spark, work_dir):
     assert held == [[("a", 72), ("b", 72)], [("a", 72)]]
 
 
+def test_status_has_one_row_for_each_camera_of_a_batch(spark, work_dir):
+    source, checkpoint, seen = os.path.join(work_dir, "source"), os.path.join(work_dir, "checkpoint"), []
+    for batch in ([_frame("a", 30, 1), _frame("a", 20, 2), _frame("b", 10, 3)], [_frame("a", 5, 4), _frame("a", 4, 5)]):
+        spark.createDataFrame(batch, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        updates = ST.status_updates(read_message_stream(spark, source, max_per_trigger=None)).writeStream.outputMode("update")
+        ST._run(updates.foreachBatch(lambda df, _: seen.append(sorted((r.camera_id, r.seq) for r in df.collect()))), checkpoint)
+    assert [rows for rows in seen if rows] == [[("a", 1), ("b", 3)], [("a", 4)]]
+
+
 def test_status_batches_come_in_any_order_and_again(spark, work_dir):
     batch = lambda *rows: spark.createDataFrame(rows, "camera_id string, ts_ms long, topic string, partition int, seq long")
     first, second = batch(("a", 5, "t", 0, 1), ("b", 9, "t", 0, 2)), batch(("a", 7, "t", 0, 3), ("a", 6, "t", 0, 4))
