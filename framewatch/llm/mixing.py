@@ -1,9 +1,10 @@
 """A training mixture of sources in given proportions.
 
 The words of each source form one long stream, cut into blocks of equal
-length. The mixture is a row of slots, one block each, divided into output
-shards. How many blocks of each source a shard gets is drawn multinomially, in
-such a way that the shards together get exactly each source's share. A
+length; small sources have shorter blocks. The mixture is a row of slots, one
+block each, divided into output shards. How many blocks of each source a shard
+gets is drawn multinomially, in such a way that the shards together get exactly
+each source's share. A
 source's slots walk through a pseudorandom permutation of its blocks, a new one
 for each pass, so no block comes a second time before all have come once.
 Blocks are then joined to slots by their index.
@@ -22,6 +23,7 @@ from framewatch.llm.order import running_total
 from framewatch.llm.texts import WORD
 
 BLOCK_WORDS = 128
+LEAST_BLOCKS = 32  # a source has at least so many blocks, or one for each word
 SHARD_BLOCKS = 4096
 WEIGHTS = (1, 2, 3)
 MAX_PASSES = 3
@@ -127,7 +129,8 @@ def mix(
     rows = rows.select("*", *[F.col("row")[c].alias(f"_{i}") for i, c in enumerate(order)])
     sources = source_targets(rows.select("source", "size")).collect()
     sources.sort(key=lambda r: (r.source is None, r.source))
-    blocks = np.array([-(-r.source_size // block_words) for r in sources], np.int64)
+    widths = [max(1, min(block_words, r.source_size // LEAST_BLOCKS)) for r in sources]
+    blocks = np.array([-(-r.source_size // w) for r, w in zip(sources, widths)], np.int64)
     # By the source's own blocks, of which the last may be short: three times the size is three whole passes.
     passes = [r.target / r.source_size if r.source_size else 0.0 for r in sources]
     slots = np.array([max(int(p > 0), round(p * n)) for p, n in zip(passes, blocks.tolist())], np.int64)
@@ -146,14 +149,15 @@ def mix(
 
     drawn = spark.range(0, shards, 1, max(1, min(shards, 1000))).mapInArrow(draw, "s bigint, block bigint, epoch bigint")
     numbered = spark.createDataFrame(
-        [(i, r.source, r.source_size, r.target) for i, r in enumerate(sources)], "s long, _source string, source_size long, target double"
+        [(i, r.source, r.source_size, r.target, w) for i, (r, w) in enumerate(zip(sources, widths))],
+        "s long, _source string, source_size long, target double, width long",
     )
     known = rows.join(F.broadcast(numbered), F.col("source").eqNullSafe(F.col("_source")))
     placed = running_total(known, "s", [f"_{i}" for i in range(len(order))], F.col("size"), "at")
-    placed = placed.select("row", "s", "source_size", "target", "size", F.when(F.col("size") > 0, F.col("at")).alias("at"))
+    placed = placed.select("row", "s", "source_size", "target", "width", "size", F.when(F.col("size") > 0, F.col("at")).alias("at"))
 
-    width = F.lit(block_words)
-    spans = placed.where("at IS NOT NULL").select("s", "at", "size")
+    width = F.col("width")
+    spans = placed.where("at IS NOT NULL").select("s", "at", "size", "width")
     first, last = F.floor(F.col("at") / width), F.floor((F.col("at") + F.col("size") - 1) / width)
     pieces = spans.select("*", F.explode(F.sequence(first, last)).alias("block")).join(drawn.hint("merge"), ["s", "block"])
     start = F.greatest(F.col("block") * width - F.col("at"), F.lit(0))

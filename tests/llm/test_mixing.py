@@ -77,3 +77,11 @@ def test_small_sources_reach_their_targets(spark):
     got = {r.source: r for r in mixing.mix(docs, ["doc_id"]).withColumn("taken", mixing.taken_words(F.col("takes"))).collect()}
     assert all(got[s].taken == got[s].target == 3 * sizes[s] for s in "abcdf")
     assert abs(got["e"].taken - got["e"].target) <= 128
+
+
+def test_many_small_sources_come_near_their_targets(spark):
+    docs = spark.range(240).select("id", F.format_string("s%02d", F.col("id") % 60).alias("source"), F.lit(25).alias("size"))
+    mixed = mixing.mix(docs, ["id"]).withColumn("taken", mixing.taken_words(F.col("takes")))
+    got = mixed.groupBy("source").agg(F.first("target").alias("target"), F.sum("taken").alias("taken")).collect()
+    assert {round(r.target) for r in got} == {50, 100, 150}
+    assert all(abs(r.taken - r.target) <= r.target / 10 for r in got)
