@@ -15,9 +15,9 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def messages(spark: SparkSession, tables_dir: str, name: str = "frame_messages") -> DataFrame:
     ship_package(spark)
-    return read_messages(spark, table_path(tables_dir, "frame_messages"))
+    return read_messages(spark, table_path(tables_dir, name))
 
 
 def archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,3 +32,11 @@ def configs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recordings(spark: SparkSession, tables_dir: str) -> DataFrame:
     ship_package(spark)
     return spark.read.parquet(table_path(tables_dir, "recordings"))
+
+
+def incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, "incidents"))
+
+
+def watch_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, "watch_zones"))
