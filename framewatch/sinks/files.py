@@ -11,23 +11,32 @@ import os
 import uuid
 
 import pandas as pd
+from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def storage_of(folder: str) -> tuple[FileSystem, str]:
+    """File system and path of a folder: a URI (``hdfs://``, ``s3a://``, ``gs://``, ``file:``) or a mounted folder."""
+    scheme, colon, rest = folder.partition(":")
+    if not colon or scheme == "file":
+        return LocalFileSystem(), os.path.abspath("/" + rest.lstrip("/") if colon else folder)
+    return FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{rest}")
+
+
 def write_files(df: DataFrame, out_dir: str, name_col: str = "file_name", content_col: str = "content") -> DataFrame:
     """Write one file per row into ``out_dir``; return the other columns plus ``bytes``.
 
-    The folder must be on storage that every executor mounts. Each file is
-    written to a unique temporary name in the same folder and renamed over
-    the final name, so a retried task or a replayed batch leaves one intact
-    file. A failed write raises and fails the task. The returned rows carry
-    every input column except the content, so callers get the index of what
-    was written from the same pass.
+    The folder may be on any storage that PyArrow knows by its URI, or mounted by
+    every executor. Each file is written to a unique temporary name in the same
+    folder and moved over the final name, so a retried task or a replayed batch
+    leaves one intact file. A failed write removes its temporary file and fails
+    the task. The returned rows carry every input column except the content, so
+    callers get the index of what was written from the same pass.
     """
-    os.makedirs(out_dir, exist_ok=True)
-    root = os.path.realpath(out_dir)
+    storage, root = storage_of(out_dir)
+    storage.create_dir(root, recursive=True)
     keep = [f for f in df.schema.fields if f.name != content_col]
     out_schema = T.StructType(keep + [T.StructField("bytes", T.LongType())])
     keep_names = [f.name for f in keep]
@@ -36,13 +45,17 @@ def write_files(df: DataFrame, out_dir: str, name_col: str = "file_name", conten
         for pdf in batches:
             sizes = []
             for name, content in zip(pdf[name_col], pdf[content_col]):
-                final = os.path.realpath(os.path.join(root, name))
-                if os.path.dirname(final) != root:
+                if os.path.basename(name) != name or name in ("", ".", ".."):
                     raise ValueError(f"file name leaves the output folder: {name!r}")
-                tmp = os.path.join(root, f".{name}.{uuid.uuid4().hex}.tmp")
-                with open(tmp, "wb") as fh:
-                    fh.write(content)
-                os.replace(tmp, final)
+                tmp = f"{root}/.{name}.{uuid.uuid4().hex}.tmp"
+                try:
+                    with storage.open_output_stream(tmp) as out:
+                        out.write(content)
+                    storage.move(tmp, f"{root}/{name}")
+                except BaseException:
+                    if storage.get_file_info(tmp).type != FileType.NotFound:
+                        storage.delete_file(tmp)
+                    raise
                 sizes.append(len(content))
             out = pdf[keep_names].copy()
             out["bytes"] = pd.Series(sizes, dtype="int64", index=out.index)

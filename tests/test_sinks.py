@@ -4,6 +4,7 @@ import glob
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import tables_dir
@@ -37,6 +38,22 @@ def test_snapshots_read_back(spark, work_dir):
     assert len([f for f in os.listdir(work_dir) if f.endswith(".png")]) == len(rows)
 
 
+def test_files_reach_storage_named_by_a_uri(spark, work_dir):
+    rows = spark.createDataFrame([("a.png", b"one"), ("b.png", b"")], "file_name string, content binary")
+    for folder in (f"file://{work_dir}/new/deep", f"file:{work_dir}/new/deep", f"{work_dir}/new/deep"):
+        assert sorted(map(tuple, W.write_files(rows, folder).collect())) == [("a.png", 3), ("b.png", 0)]
+    assert sorted(os.listdir(os.path.join(work_dir, "new", "deep"))) == ["a.png", "b.png"]
+    assert os.listdir(work_dir) == ["new"]
+
+
+def test_a_failed_write_leaves_no_file(spark, work_dir):
+    os.makedirs(os.path.join(work_dir, "taken.png", "full"))
+    for name in ("taken.png", "../out.png"):
+        with pytest.raises(Exception):
+            W.write_files(spark.createDataFrame([(name, b"x")], "file_name string, content binary"), work_dir).collect()
+    assert os.listdir(work_dir) == ["taken.png"]
+
+
 def test_snapshot_names_stay_inside_the_folder(spark):
     df = spark.createDataFrame([("../x", 5), ("a b*+é", 7)], "camera_id string, ts_ms long")
     from framewatch.functions import columns as C
