@@ -55,6 +55,16 @@ def test_one_large_file_gives_bounded_batches(spark, work_dir):
     assert sum(sizes) == 950 and max(sizes) <= 200
 
 
+def test_state_is_divided_by_cores_not_by_the_size_of_shuffles(spark, work_dir):
+    source, checkpoint = os.path.join(work_dir, "source"), os.path.join(work_dir, "checkpoint")
+    _messages(spark, range(10)).write.parquet(source)
+    shuffles, cores = int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
+    assert shuffles > cores
+    query = ST._run(D.first_deliveries(read_message_stream(spark, source)).writeStream.format("noop"), checkpoint)
+    assert [state.numShufflePartitions for state in query.lastProgress.stateOperators] == [cores]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == str(shuffles)
+
+
 def _frame(camera, ts_s, offset):
     import base64
 
