@@ -192,3 +192,14 @@ def test_row_order_and_partition_count_do_not_matter(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert shuffled == base
+
+
+def test_images_are_never_broadcast(spark, capsys):
+    from framewatch.operators.detect import attach_images
+
+    # Two frames made up for the test: so small a table would be broadcast.
+    frames = spark.range(1, 3).selectExpr("id", "nullif(id - 1, 0) AS prev_id", "CAST(chr(96 + id) AS BINARY) AS blurred")
+    pairs = attach_images(frames.drop("blurred"), frames, ["id"])
+    pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert sorted((r.id, bytes(r.image), r.prev_image and bytes(r.prev_image)) for r in pairs.collect()) == [(1, b"a", None), (2, b"b", b"a")]
