@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from framewatch.schemas import MESSAGE_SCHEMA
-from framewatch.sources.messages import deal_messages, read_message_stream
+from framewatch.sources.messages import deal_messages, frame_events, read_message_stream, valid_only
 from framewatch.streaming import deliveries as D
 from framewatch.streaming import detector as SD
 from framewatch.streaming import jobs as ST
@@ -65,6 +65,17 @@ def test_state_is_divided_by_cores_not_by_the_size_of_shuffles(spark, work_dir):
     assert spark.conf.get("spark.sql.shuffle.partitions") == str(shuffles)
 
 
+def test_messages_are_parsed_after_they_are_dealt_to_all_tasks(spark, work_dir):
+    source, checkpoint = os.path.join(work_dir, "source"), os.path.join(work_dir, "checkpoint")
+    _messages(spark, range(30)).write.parquet(source)
+    frames = valid_only(frame_events(ST.dealt_to_all(spark.read.schema(MESSAGE_SCHEMA).parquet(source))))
+    above, below = frames._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")
+    assert "Filter" in above and "Filter" not in below
+    stream = ST.dealt_to_all(read_message_stream(spark, source, max_per_trigger=None))
+    query = ST._run(valid_only(frame_events(stream)).writeStream.format("noop"), checkpoint)
+    assert query.lastProgress.observedMetrics["messages"].n_messages == 30
+
+
 def _frame(camera, ts_s, offset):
     import base64
 
