@@ -84,6 +84,16 @@ def _frame(camera, ts_s, offset):
     return (camera.encode(), json.dumps(event).encode(), "t", 0, offset, None, 0)
 
 
+def test_streamed_messages_are_parsed_once_and_moved_once(spark, work_dir):
+    source, checkpoint = os.path.join(work_dir, "source"), os.path.join(work_dir, "checkpoint")
+    spark.createDataFrame([_frame("a", 10, 1), _frame("b", 11, 2), _frame("a", 10, 1)], MESSAGE_SCHEMA).write.parquet(source)
+    frames = SD.stream_frames(ST.dealt_to_all(read_message_stream(spark, source, max_per_trigger=None)))
+    query = ST._run(frames.writeStream.format("noop"), checkpoint)
+    plan = query._jsq.explainInternal(False)
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("from_json(") == 1
+    assert query.lastProgress.observedMetrics["events"].n_parsed == 3
+
+
 def test_a_silent_camera_leaves_the_state(spark, work_dir):
     source, sink, checkpoint = (os.path.join(work_dir, name) for name in ("source", "sink", "checkpoint"))
     held = []
