@@ -94,6 +94,20 @@ def test_streamed_messages_are_parsed_once_and_moved_once(spark, work_dir):
     assert query.lastProgress.observedMetrics["events"].n_parsed == 3
 
 
+def test_a_status_table_is_printed_whole_with_one_job(spark, work_dir, capsys):
+    cameras = spark.range(50).select(F.concat(F.lit("camera-"), "id").alias("camera_id")).repartition(5)
+    spark.sparkContext.setJobGroup(work_dir, "status")
+    try:
+        ST.write_and_print(cameras, "status", os.path.join(work_dir, "status"))
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(work_dir))
+        cameras.write.parquet(os.path.join(work_dir, "only-written"))
+        writing = len(spark.sparkContext.statusTracker().getJobIdsForGroup(work_dir)) - jobs
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs == writing + 1
+    assert sorted(line.strip("| ") for line in capsys.readouterr().err.splitlines() if "camera-" in line) == sorted(f"camera-{i}" for i in range(50))
+
+
 def test_a_silent_camera_leaves_the_state(spark, work_dir):
     source, sink, checkpoint = (os.path.join(work_dir, name) for name in ("source", "sink", "checkpoint"))
     held = []
