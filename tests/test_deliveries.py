@@ -94,6 +94,20 @@ def test_streamed_messages_are_parsed_once_and_moved_once(spark, work_dir):
     assert query.lastProgress.observedMetrics["events"].n_parsed == 3
 
 
+def test_state_is_divided_by_cores_whatever_session_is_active(spark, work_dir):
+    source = os.path.join(work_dir, "source")
+    _messages(spark, range(10)).write.parquet(source)
+    run = lambda name, writer: ST._run(writer, os.path.join(work_dir, name))
+    stream = read_message_stream(spark, source)
+    other = spark.newSession()
+    other.createDataFrame([(1,)], "a int")  # makes the other session the active one
+    try:
+        query = run("state", D.first_deliveries(stream).writeStream.format("noop"))
+    finally:
+        spark.createDataFrame([(1,)], "a int")
+    assert [state.numShufflePartitions for state in query.lastProgress.stateOperators] == [spark.sparkContext.defaultParallelism]
+
+
 def test_a_status_table_is_printed_whole_with_one_job(spark, work_dir, capsys):
     cameras = spark.range(50).select(F.concat(F.lit("camera-"), "id").alias("camera_id")).repartition(5)
     spark.sparkContext.setJobGroup(work_dir, "status")
