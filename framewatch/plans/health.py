@@ -13,11 +13,13 @@ from framewatch.operators import detect as D
 from framewatch.operators import scan as S
 from framewatch.plans import tables
 from framewatch.plans.motion import message_frames
-from framewatch.session import checkpoint_root
-from framewatch.sources.messages import MESSAGE_ORDER
+from framewatch.session import checkpoint_root, one_task_per_executor
+from framewatch.sources.messages import MESSAGE_ORDER, in_passes
 
 MIN_MS = 10_000
 BLANK_RANGE = 20
+#: Passes over the stored full-size messages.
+PASSES = 4
 
 
 @F.pandas_udf(IntegerType())
@@ -30,14 +32,15 @@ def pictures(frames: DataFrame) -> DataFrame:
     """Each frame's place in its camera's order, a digest of its picture and its gray range.
 
     A frame that was sent again with the same time and picture counts once, at
-    its first place. Images are reduced where they are read and never shuffled.
+    its first place. Images are reduced where they are read and never shuffled. A task
+    that reads them may need most of an executor's memory, so it runs alone there.
     """
     shape = ("rows", "cols", "type")
     reduced = frames.select(
         "camera_id", *MESSAGE_ORDER, *shape, F.sha2("pixels", 256).alias("digest"), gray_range("pixels", *shape).alias("gray_range")
     )
     first = F.min(F.struct("seq", "partition", "topic"))
-    once = reduced.groupBy("camera_id", "ts_ms", *shape, "digest").agg(first.alias("at"), F.max("gray_range").alias("gray_range"))
+    once = one_task_per_executor(reduced).groupBy("camera_id", "ts_ms", *shape, "digest").agg(first.alias("at"), F.max("gray_range").alias("gray_range"))
     return once.select("camera_id", "ts_ms", "at.*", "rows", "cols", F.struct("type", "digest").alias("picture"), "gray_range")
 
 
@@ -54,7 +57,8 @@ def blind_stretches(frames: DataFrame, min_ms: int = MIN_MS, blank_range: int =
     Frozen frames are equal to the last bit; blank ones have nearly one shade of
     gray. Frames that are both count for both.
     """
-    known = D.with_predecessor(pictures(frames), MESSAGE_ORDER, ["picture", "gray_range"]).checkpoint()
+    seen = pictures(frames).checkpoint()  # images are read once, whatever follows
+    known = D.with_predecessor(seen, MESSAGE_ORDER, ["picture", "gray_range"]).checkpoint()
     same = (F.col("picture") == F.col("prev_picture")) & (F.col("rows") == F.col("prev_rows")) & (F.col("cols") == F.col("prev_cols"))
     blank, was_blank = F.col("gray_range") <= blank_range, F.coalesce(F.col("prev_gray_range") <= blank_range, F.lit(False))
     frozen = _stretches(known, "frozen", ~F.coalesce(same, F.lit(False)), F.lit(True), min_ms)
@@ -64,4 +68,5 @@ def blind_stretches(frames: DataFrame, min_ms: int = MIN_MS, blank_range: int =
 def blind_cameras(spark: SparkSession, tables_dir: str, table: str = "full_size_messages") -> DataFrame:
     """When each camera of the full-size topics was frozen or covered."""
     checkpoint_root(spark)
-    return blind_stretches(message_frames(tables.messages(spark, tables_dir, table)))
+    messages = in_passes(tables.messages(spark, tables_dir, table), PASSES)
+    return blind_stretches(message_frames(messages, counted="full_size_events"))
